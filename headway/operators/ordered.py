@@ -83,3 +83,33 @@ def next_in_order(
 ) -> DataFrame:
     """Add ``prefix + c`` holding ``c`` of the following row within each partition."""
     return _shift(df, partition_cols, order_col, value_cols, bucket, 1, prefix)
+
+
+def rank_in_order(
+    df: DataFrame,
+    partition_cols: Sequence[str],
+    order_col: str,
+    bucket: Column,
+    name: str = "rank",
+) -> DataFrame:
+    """Add ``name``: the 1-based position of each row in ``order_col`` order within its partition.
+
+    Rows are numbered within buckets, then offset by the row count of all
+    earlier buckets of the partition (a prefix sum over the small per-bucket
+    count table).  Ties are numbered in arbitrary order.
+    """
+    parts = list(partition_cols)
+    staged = df.withColumn(_BUCKET, bucket)
+    within = Window.partitionBy(*parts, _BUCKET).orderBy(order_col)
+    numbered = staged.withColumn("__n", F.row_number().over(within))
+    counts = staged.groupBy(*parts, _BUCKET).agg(F.count(F.lit(1)).alias("__c"))
+    earlier = Window.partitionBy(*parts).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        *[F.col(c).alias(f"__s_{c}") for c in parts],
+        F.col(_BUCKET).alias("__s_bucket"),
+        F.coalesce(F.sum("__c").over(earlier), F.lit(0)).alias("__offset"))
+    cond = [F.col(c).eqNullSafe(F.col(f"__s_{c}")) for c in parts] + [
+        F.col(_BUCKET) == F.col("__s_bucket")]
+    joined = numbered.join(offsets, cond, "inner")
+    return joined.select(
+        *[F.col(c) for c in df.columns], (F.col("__offset") + F.col("__n")).cast("bigint").alias(name))
