@@ -19,17 +19,18 @@ INGEST_COLUMNS = ["update_ts", "data_id", "blob_id", "payload"]
 BATCH_COLUMN = "ingest_batch"
 
 
-def _write(df: DataFrame, path: str, batch_id: str) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: str, partition_cols=("data_id",)) -> None:
+    """Write one batch under ``<partitions>/ingest_batch=<id>/``, replacing only that batch's files."""
     (df.withColumn(BATCH_COLUMN, F.lit(str(batch_id)))
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
-       .partitionBy("data_id", BATCH_COLUMN)
+       .partitionBy(*partition_cols, BATCH_COLUMN)
        .parquet(path))
 
 
 def append_ingest(records: DataFrame, path: str, batch_id: str) -> None:
     """Append one batch of ``(update_ts, data_id, blob_id, payload)`` rows; a retry replaces the batch."""
-    _write(records.select(*INGEST_COLUMNS), path, batch_id)
+    write_batch(records.select(*INGEST_COLUMNS), path, batch_id)
 
 
 def read_ingest(spark: SparkSession, path: str) -> DataFrame:
@@ -40,4 +41,4 @@ def read_ingest(spark: SparkSession, path: str) -> DataFrame:
 
 def write_rejects(rejects: DataFrame, path: str, batch_id: str) -> None:
     """Rejected polls with the failing stage, kept as a table rather than log lines."""
-    _write(rejects, path, batch_id)
+    write_batch(rejects, path, batch_id)
