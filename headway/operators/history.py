@@ -49,6 +49,7 @@ def type2_history(
     except_cols: Sequence[str] = (),
     tie_break: Sequence[Column] | None = None,
     version_col: str = "version",
+    carry_start: str | None = None,
 ) -> DataFrame:
     """History rows: ``feed_cols + key_cols + attr_cols + [__START_AT, __END_AT]``.
 
@@ -59,6 +60,10 @@ def type2_history(
     ``attr_cols`` not in ``except_cols`` are tracked.  When a key occurs twice
     in one version the row that sorts first by ``tie_break`` is kept; without
     a tie-break such a duplicate raises an error.
+
+    ``carry_start`` names a ``TIMESTAMP`` column that, when set on the first
+    row of a run, replaces that run's ``__START_AT``: rows of an existing
+    history fed back in as a snapshot keep their original start.
     """
     feed, keys, attrs = list(feed_cols), list(key_cols), list(attr_cols)
     tracked = [c for c in attrs if c not in set(except_cols)]
@@ -67,7 +72,8 @@ def type2_history(
     order = [F.col(version_col)] + list(tie_break or [])
     ranked = Window.partitionBy(*part).orderBy(*order)
 
-    rows = rows.select(*part, version_col, *attrs)
+    carried = [carry_start] if carry_start else []
+    rows = rows.select(*part, version_col, *attrs, *carried)
     # Keep the first row of each (key, version) in tie-break order.  Both this
     # step and run detection use the same key partitioning: a single shuffle.
     repeat = F.lag(version_col).over(ranked) == F.col(version_col)
@@ -97,11 +103,15 @@ def type2_history(
     intervals = runs.groupBy(*part, "__run").agg(
         F.min(version_col).alias("__start"),
         F.max_by(F.struct(*attrs, "next_version"), F.col(version_col)).alias("__last"),
+        *([F.min_by(carry_start, F.col(version_col)).alias("__carried")] if carry_start else []),
     )
+    start = epoch_to_instant(F.col("__start"))
+    if carry_start:
+        start = F.coalesce(F.col("__carried"), start)
     return intervals.select(
         *part,
         *[F.col("__last")[c].alias(c) for c in attrs],
-        epoch_to_instant(F.col("__start")).alias(START),
+        start.alias(START),
         epoch_to_instant(F.col("__last.next_version")).alias(END),
     )
 

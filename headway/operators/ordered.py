@@ -113,3 +113,34 @@ def rank_in_order(
     joined = numbered.join(offsets, cond, "inner")
     return joined.select(
         *[F.col(c) for c in df.columns], (F.col("__offset") + F.col("__n")).cast("bigint").alias(name))
+
+
+def max_before(
+    df: DataFrame,
+    partition_cols: Sequence[str],
+    order_cols: Sequence[str],
+    value_col: str,
+    bucket: Column,
+    name: str,
+) -> DataFrame:
+    """Add ``name``: the largest ``value_col`` among strictly earlier rows of the partition.
+
+    Running maximum within buckets, patched with the maximum over all earlier
+    buckets from the small per-bucket table.  Null for the first row.
+    """
+    parts = list(partition_cols)
+    staged = df.withColumn(_BUCKET, bucket)
+    within = Window.partitionBy(*parts, _BUCKET).orderBy(*order_cols).rowsBetween(
+        Window.unboundedPreceding, -1)
+    staged = staged.withColumn("__in_max", F.max(value_col).over(within))
+    per_bucket = staged.groupBy(*parts, _BUCKET).agg(F.max(value_col).alias("__bmax"))
+    earlier = Window.partitionBy(*parts).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = per_bucket.select(
+        *[F.col(c).alias(f"__s_{c}") for c in parts],
+        F.col(_BUCKET).alias("__s_bucket"),
+        F.max("__bmax").over(earlier).alias("__earlier_max"))
+    cond = [F.col(c).eqNullSafe(F.col(f"__s_{c}")) for c in parts] + [
+        F.col(_BUCKET) == F.col("__s_bucket")]
+    joined = staged.join(per_bucket, cond, "inner")
+    return joined.select(
+        *[F.col(c) for c in df.columns], F.greatest("__in_max", "__earlier_max").alias(name))
