@@ -74,8 +74,13 @@ def type2_history(
 
     carried = [carry_start] if carry_start else []
     rows = rows.select(*part, version_col, *attrs, *carried)
-    # Keep the first row of each (key, version) in tie-break order.  Both this
-    # step and run detection use the same key partitioning: a single shuffle.
+    # Attach the feed's next version first, so that everything after it runs
+    # on one partitioning by key.
+    with_next = rows.join(
+        versions.select(*feed, F.col("version").alias(version_col), "next_version"),
+        feed + [version_col], "inner")
+    # Keep the first row of each (key, version) in tie-break order.  This step,
+    # run detection and interval assembly share that key partitioning.
     repeat = F.lag(version_col).over(ranked) == F.col(version_col)
     first_only = F.coalesce(~repeat, F.lit(True))
     if tie_break is None:
@@ -83,11 +88,7 @@ def type2_history(
             repeat,
             F.raise_error(F.lit("a key occurs twice in one version; pass a tie_break order")),
         ).otherwise(F.lit(True))
-    deduped = rows.withColumn("__first", first_only).where("__first").drop("__first")
-
-    with_next = deduped.join(
-        versions.select(*feed, F.col("version").alias(version_col), "next_version"),
-        feed + [version_col], "inner")
+    with_next = with_next.withColumn("__first", first_only).where("__first").drop("__first")
 
     w = by_key.orderBy(version_col)
     prev = [F.lag(c).over(w).alias(f"__prev_{c}") for c in tracked]

@@ -34,12 +34,14 @@ def is_valid_version() -> Column:
     """A file is a version when its name has an integer, its header a timestamp and its entity array exists.
 
     Corrupt files parse to a null header and are rejected rather than read as an
-    empty snapshot (which would close every open history row).
+    empty snapshot (which would close every open history row).  The entity
+    test reads only the entity ids, so a scan that needs nothing else from the
+    entities prunes them away.
     """
     return (
         F.col("version").isNotNull()
         & F.col("header.timestamp").isNotNull()
-        & F.col("entity").isNotNull()
+        & F.col("entity.id").isNotNull()
     )
 
 
@@ -74,7 +76,7 @@ def snapshot_verdicts(snapshots: DataFrame) -> DataFrame:
         F.when(F.col("version").isNull(), "bad_name")
         .when(F.col("header").isNull(), "corrupt")
         .when(F.col("header.timestamp").try_cast("bigint").isNull(), "no_timestamp")
-        .when(F.coalesce(F.size("entity"), F.lit(0)) <= 0, "empty")
+        .when(F.coalesce(F.size("entity.id"), F.lit(0)) <= 0, "empty")
         .otherwise("valid")
     )
     files = files.select("path", "data_id", "version", "modified_at", verdict.alias("verdict"))
