@@ -30,16 +30,19 @@ def _shift(
     parts = list(partition_cols)
     within = Window.partitionBy(*parts, _BUCKET).orderBy(order_col)
     shift = F.lag if direction < 0 else F.lead
+    other = F.lead if direction < 0 else F.lag
     staged = df.withColumn(_BUCKET, bucket)
     shifted = staged.select(
         "*",
         shift(F.lit(True)).over(within).isNull().alias("__edge"),
+        other(F.lit(True)).over(within).isNull().alias("__far_edge"),
         *[shift(c).over(within).alias(f"__in_{c}") for c in value_cols],
     )
-    # One row per bucket: its first or last values, carried to the neighbouring bucket.
-    pick = F.max_by if direction < 0 else F.min_by
-    summary = shifted.groupBy(*parts, _BUCKET).agg(
-        pick(F.struct(*value_cols), F.col(order_col)).alias("__edge_values"))
+    # One row per bucket: its last (or first) row, handed to the neighbouring
+    # bucket.  Taken from the windowed rows themselves, so both branches read
+    # the same shuffle output and the input is computed once.
+    summary = shifted.where("__far_edge").select(
+        *parts, _BUCKET, F.struct(*value_cols).alias("__edge_values"))
     across = Window.partitionBy(*parts).orderBy(_BUCKET)
     summary = summary.select(
         *[F.col(c).alias(f"__s_{c}") for c in parts],

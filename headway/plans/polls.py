@@ -56,9 +56,14 @@ def drop_failed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def changed_blobs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Successful polls whose blob id differs from the feed's previous successful poll."""
+    """Successful polls whose blob id differs from the feed's previous successful poll.
+
+    The decoded outcome is checkpointed (narrow columns only) because the
+    ordered comparison reads it twice; decoding runs once.
+    """
     ok = outcomes(spark, tables_dir, distinct=False).where("ok")
-    return ing.changed_blobs(ok.select("poll_id", "data_id", "poll_seq", "blob_id"))
+    narrow = ok.select("poll_id", "data_id", "poll_seq", "blob_id").checkpoint()
+    return ing.changed_blobs(narrow)
 
 
 def _tagged(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,7 +106,10 @@ def ingest_records(polls: DataFrame, bucket_width: int = ing.SEQ_BUCKET_WIDTH):
     test drops a copy (same sequence number and blob id), so the decoded
     payloads are never shuffled for deduplication.
     """
-    staged = ing.with_outcome(polls)
+    # Decoding is the expensive step and its result feeds both the ordered
+    # comparison (twice) and the rejects: materialise it once in the shared
+    # checkpoint folder.  The raw content is not kept.
+    staged = ing.with_outcome(polls).checkpoint()
     ok = staged.where("ok")
     kept = ing.changed_blobs(ok, bucket_width)
     records = ing.ingest_envelope(ing.tag_provenance(kept)).select(
@@ -151,7 +159,8 @@ def poll_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def blob_change_rate(spark: SparkSession, tables_dir: str, bucket_width: int = ing.SEQ_BUCKET_WIDTH) -> DataFrame:
     """Per feed: successful polls, changed blobs, their ratio and the median gap between changes."""
-    ok = outcomes(spark, tables_dir).where("ok").select("poll_id", "data_id", "poll_seq", "polled_at", "blob_id")
+    ok = outcomes(spark, tables_dir).where("ok").select(
+        "poll_id", "data_id", "poll_seq", "polled_at", "blob_id").checkpoint()
     successful = ok.groupBy("data_id").agg(F.count(F.lit(1)).alias("successful"))
     kept = ing.changed_blobs(ok, bucket_width)
     bucket = F.floor(F.col("poll_seq") / F.lit(bucket_width))
