@@ -13,10 +13,12 @@ Every version of a feed is a complete state.  Per key, in version order:
 Intervals are half-open ``[__START_AT, __END_AT)`` with bounds at version
 instants; ``__END_AT`` is null while the row is current.
 
-The plan has one shuffle of the flat rows, by key: duplicate removal, run
-detection and interval assembly all reuse that partitioning.  The version
-table (one row per snapshot) is joined by ``(feed, version)``; adaptive
-execution broadcasts it when its measured size is small.
+Plan: the version table (one row per snapshot) is joined by ``(feed,
+version)`` — adaptive execution broadcasts it when its measured size is
+small; duplicates of a key within a version are removed by an aggregate with
+map-side partial aggregation (so a key that is null in many rows cannot pile
+up in one task); run detection and interval assembly then share one
+partitioning by key, holding at most one row per key and version.
 """
 
 from __future__ import annotations
@@ -47,7 +49,7 @@ def type2_history(
     key_cols: Sequence[str],
     attr_cols: Sequence[str],
     except_cols: Sequence[str] = (),
-    tie_break: Sequence[Column] | None = None,
+    prefer: Column | None = None,
     version_col: str = "version",
     carry_start: str | None = None,
 ) -> DataFrame:
@@ -57,9 +59,11 @@ def type2_history(
     seconds).  ``versions`` holds one row per ``(feed, version)`` with
     ``next_version``, including versions without rows, as built by
     :func:`headway.operators.snapshots.version_table`.  Columns of
-    ``attr_cols`` not in ``except_cols`` are tracked.  When a key occurs twice
-    in one version the row that sorts first by ``tie_break`` is kept; without
-    a tie-break such a duplicate raises an error.
+    ``attr_cols`` not in ``except_cols`` are tracked.
+
+    When a key occurs more than once in a version, the row with the greatest
+    ``prefer`` value is kept (a struct compares field by field, nulls lowest);
+    without ``prefer`` such a duplicate raises an error.
 
     ``carry_start`` names a ``TIMESTAMP`` column that, when set on the first
     row of a run, replaces that run's ``__START_AT``: rows of an existing
@@ -68,32 +72,34 @@ def type2_history(
     feed, keys, attrs = list(feed_cols), list(key_cols), list(attr_cols)
     tracked = [c for c in attrs if c not in set(except_cols)]
     part = feed + keys
-    by_key = Window.partitionBy(*part)
-    order = [F.col(version_col)] + list(tie_break or [])
-    ranked = Window.partitionBy(*part).orderBy(*order)
-
     carried = [carry_start] if carry_start else []
-    rows = rows.select(*part, version_col, *attrs, *carried)
-    # Attach the feed's next version first, so that everything after it runs
-    # on one partitioning by key.
-    with_next = rows.join(
+    payload = attrs + carried
+
+    with_next = rows.select(*part, version_col, *payload, *([prefer.alias("__prefer")] if prefer is not None else [])).join(
         versions.select(*feed, F.col("version").alias(version_col), "next_version"),
         feed + [version_col], "inner")
-    # Keep the first row of each (key, version) in tie-break order.  This step,
-    # run detection and interval assembly share that key partitioning.
-    repeat = F.lag(version_col).over(ranked) == F.col(version_col)
-    first_only = F.coalesce(~repeat, F.lit(True))
-    if tie_break is None:
-        first_only = F.when(
-            repeat,
-            F.raise_error(F.lit("a key occurs twice in one version; pass a tie_break order")),
-        ).otherwise(F.lit(True))
-    with_next = with_next.withColumn("__first", first_only).where("__first").drop("__first")
-
-    w = by_key.orderBy(version_col)
+    # One row per (key, version).  An aggregate, so copies and repeated keys
+    # collapse map-side before any shuffle: a key that is null in many rows
+    # of a large feed never reaches one task with more than one row per version.
+    if prefer is not None:
+        picked = F.max_by(F.struct(*payload, "next_version"), F.col("__prefer"))
+        per_version = with_next.groupBy(*part, version_col).agg(picked.alias("__row"))
+    else:
+        per_version = with_next.groupBy(*part, version_col).agg(
+            F.first(F.struct(*payload, "next_version")).alias("__row"),
+            F.count(F.lit(1)).alias("__n"),
+        ).withColumn("__row", F.when(
+            F.col("__n") > 1,
+            F.raise_error(F.lit("a key occurs twice in one version; pass a prefer order")),
+        ).otherwise(F.col("__row")))
+    flat = per_version.select(
+        *part, version_col, *[F.col("__row")[c].alias(c) for c in payload + ["next_version"]])
+
+    # Runs of consecutive versions with equal tracked values; one partitioning
+    # by key serves run detection and interval assembly.
+    w = Window.partitionBy(*part).orderBy(version_col)
     prev = [F.lag(c).over(w).alias(f"__prev_{c}") for c in tracked]
-    staged = with_next.select(
-        "*", F.lag("next_version").over(w).alias("__prev_next"), *prev)
+    staged = flat.select("*", F.lag("next_version").over(w).alias("__prev_next"), *prev)
     opens = (
         F.col("__prev_next").isNull()
         | (F.col("__prev_next") != F.col(version_col))

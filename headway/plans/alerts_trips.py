@@ -141,9 +141,9 @@ def alert_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     out = hist.type2_history(
         rows, version_table(valid), key_cols=["alert_id"],
-        attr_cols=["alert", "period_count", "informed_count", "header_en", "pos"],
-        tie_break=[F.col("pos").asc()],
-        except_cols=["period_count", "informed_count", "header_en", "pos"],
+        attr_cols=["alert", "period_count", "informed_count", "header_en"],
+        prefer=-F.col("pos"),  # the first in array order
+        except_cols=["period_count", "informed_count", "header_en"],
     )
     return out.select(
         "data_id", "alert_id", "period_count", "informed_count", "header_en", hist.START, hist.END)
@@ -159,8 +159,7 @@ def trip_update_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = hist.type2_history(
         rows,
         version_table(valid), key_cols=["trip_id", "stop_sequence"],
-        attr_cols=attrs + ["entity_pos", "stop_pos"],
-        except_cols=["entity_pos", "stop_pos"],
-        tie_break=[F.col("entity_pos").asc(), F.col("stop_pos").asc()],
+        attr_cols=attrs,
+        prefer=F.struct(-F.col("entity_pos"), -F.col("stop_pos")),  # the first in array order
     )
     return out.select("data_id", "trip_id", "stop_sequence", *attrs, hist.START, hist.END)

@@ -67,7 +67,13 @@ def changed_blobs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _tagged(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ing.tag_provenance(outcomes(spark, tables_dir).where("ok"))
+    """Distinct polls whose content decodes and whose metadata gave a blob id, tagged."""
+    polls = read_table(spark, tables_dir, "feed_polls").select(
+        "poll_id", "data_id", "poll_seq", "meta_status", "meta_body", "content"
+    ).where(F.col("content").isNotNull()).dropDuplicates(["poll_id"])
+    with_blob = polls.withColumn("blob_id", ing.resolve_blob_id()).drop("meta_body")
+    decoded = ing.decode_feed(with_blob, only_where=F.col("blob_id").isNotNull())
+    return ing.tag_provenance(decoded.where(F.col("decoded") & F.col("blob_id").isNotNull()))
 
 
 def tag_provenance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -158,10 +164,14 @@ def poll_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def blob_change_rate(spark: SparkSession, tables_dir: str, bucket_width: int = ing.SEQ_BUCKET_WIDTH) -> DataFrame:
-    """Per feed: successful polls, changed blobs, their ratio and the median gap between changes."""
-    ok = outcomes(spark, tables_dir).where("ok").select(
-        "poll_id", "data_id", "poll_seq", "polled_at", "blob_id").checkpoint()
-    successful = ok.groupBy("data_id").agg(F.count(F.lit(1)).alias("successful"))
+    """Per feed: successful polls, changed blobs, their ratio and the lower median gap between changes.
+
+    Every polled feed has a row; a feed without successful polls has a null ratio.
+    """
+    staged = outcomes(spark, tables_dir).select(
+        "poll_id", "data_id", "poll_seq", "polled_at", "blob_id", "ok").checkpoint()
+    ok = staged.where("ok")
+    successful = staged.groupBy("data_id").agg(F.count_if("ok").alias("successful"))
     kept = ing.changed_blobs(ok, bucket_width)
     bucket = F.floor(F.col("poll_seq") / F.lit(bucket_width))
     gaps = previous_in_order(kept, ["data_id"], "poll_seq", ["polled_at"], bucket).select(
@@ -169,12 +179,13 @@ def blob_change_rate(spark: SparkSession, tables_dir: str, bucket_width: int = i
         ((F.unix_micros("polled_at") - F.unix_micros("prev_polled_at")) / 1_000_000).cast("bigint").alias("gap"))
     changes = gaps.groupBy("data_id").agg(
         F.count(F.lit(1)).alias("changes"),
+        # The lower median: the smallest gap whose cumulative share reaches one half.
         F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY gap)").alias("median_gap_s"),
     )
     out = successful.join(changes, "data_id", "left").fillna({"changes": 0})
     return out.select(
         "data_id", "successful", "changes",
-        (F.col("changes") / F.col("successful")).alias("ratio"),
+        F.try_divide(F.col("changes").cast("double"), F.col("successful").cast("double")).alias("ratio"),
         F.col("median_gap_s").cast("bigint").alias("median_gap_s"),
     )
 

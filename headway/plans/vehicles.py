@@ -20,10 +20,9 @@ EARTH_RADIUS_M = 6_371_008.8
 STALE_AFTER_S = 120
 
 
-def _pos_tie_break():
-    # Greatest (position time, entity id, latitude, longitude) first; nulls lowest.
-    return [F.col(c).desc_nulls_last() for c in
-            ("position_update_ts", "entity_id", "vehicle_latitude", "vehicle_longitude")]
+def _prefer_latest_position():
+    # Greatest (position time, entity id, latitude, longitude) wins; nulls lowest.
+    return F.struct("position_update_ts", "entity_id", "vehicle_latitude", "vehicle_longitude")
 
 
 def flatten_vehicle_positions(
@@ -62,13 +61,29 @@ def vehicle_history(
     except_cols = [] if track == "all" else ["entity_id", "snapshot_ts", "position_update_ts"]
     out = hist.type2_history(
         rows, versions, key_cols=VEHICLE_KEYS, attr_cols=attrs, except_cols=except_cols,
-        tie_break=_pos_tie_break())
+        prefer=_prefer_latest_position())
     return out.select("data_id", *FLAT_POSITION_COLUMNS, hist.START, hist.END)
 
 
-def vehicle_position_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """History with every column tracked (the default of the feed's history table)."""
-    return vehicle_history(spark, tables_dir, "all")
+def vehicle_position_history(
+    spark: SparkSession, tables_dir: str, table: str | None = "vehicle_position_history",
+    location: str | None = None,
+) -> DataFrame:
+    """History with every column tracked, written to the declared history table and read back.
+
+    The table is declared with an explicit schema and column comments at
+    ``location`` (default: a fresh folder under ``spark.checkpoint.dir``).
+    With ``table=None`` the history is returned without writing.
+    """
+    history = vehicle_history(spark, tables_dir, "all")
+    if table is None:
+        return history
+    from headway.sources.history_table import create_history_table, write_history
+    from headway.sources.tables import run_dir
+
+    create_history_table(spark, table, location or run_dir(spark, "vehicle_position_history"))
+    write_history(history, table)
+    return spark.read.table(table)
 
 
 def vehicle_position_history_compact(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,16 +96,18 @@ def scd2_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows, versions = valid_vehicle_rows(spark, tables_dir)
     attrs = ["trip_id", "entity_id", "snapshot_ts", "position_update_ts",
              "vehicle_latitude", "vehicle_longitude"]
-    tie = [F.col("position_update_ts").desc_nulls_last(), F.col("trip_id").desc_nulls_last()]
+    # Greatest (position time, trip id) wins, nulls lowest; the remaining
+    # columns only make the choice deterministic when those two tie.
+    prefer = F.struct("position_update_ts", "trip_id", "entity_id", "vehicle_latitude", "vehicle_longitude")
     out = hist.type2_history(
         rows, versions, key_cols=["vehicle_id"], attr_cols=attrs,
-        except_cols=["trip_id", "entity_id"], tie_break=tie)
+        except_cols=["trip_id", "entity_id"], prefer=prefer)
     return out.select("data_id", "vehicle_id", *attrs, hist.START, hist.END)
 
 
 def history_as_of(spark: SparkSession, tables_dir: str, instant: str | None = None) -> DataFrame:
     """State of every vehicle key at ``instant`` (default: the latest version of any feed)."""
-    history = vehicle_position_history(spark, tables_dir)
+    history = vehicle_history(spark, tables_dir, "all")
     if instant is None:
         valid = valid_snapshots(read_snapshots(spark, tables_dir, "vehicle"), distinct=False)
         t = valid.agg(epoch_to_instant(F.max("version")).alias("t"))

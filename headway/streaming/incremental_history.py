@@ -36,9 +36,8 @@ KEYS = ["trip_id", "vehicle_id"]
 ATTRS = ["entity_id", "snapshot_ts", "position_update_ts", "vehicle_latitude", "vehicle_longitude"]
 
 
-def _tie_break():
-    return [F.col(c).desc_nulls_last() for c in
-            ("position_update_ts", "entity_id", "vehicle_latitude", "vehicle_longitude")]
+def _prefer():
+    return F.struct("position_update_ts", "entity_id", "vehicle_latitude", "vehicle_longitude")
 
 
 def accepted_files(landed: DataFrame) -> DataFrame:
@@ -125,7 +124,7 @@ def apply_landed(spark: SparkSession, landed: DataFrame, state: str, zone: str =
             rows = rows.unionByName(seed_rows)
     versions = version_table(version_rows)
     history = hist.type2_history(
-        rows, versions, key_cols=KEYS, attr_cols=ATTRS, tie_break=_tie_break(), carry_start="__orig_start",
+        rows, versions, key_cols=KEYS, attr_cols=ATTRS, prefer=_prefer(), carry_start="__orig_start",
     ).select("data_id", *FLAT_POSITION_COLUMNS, hist.START, hist.END)
 
     new_cursor = version_rows.groupBy("data_id").agg(F.max("version").alias("cursor"))

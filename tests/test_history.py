@@ -59,10 +59,10 @@ def run_history(spark, feeds: dict, tracked_idx: list[int], n_attrs: int = 2):
         f"{a} STRING" for a in attr_names)
     df = spark.createDataFrame(rows, schema)
     vt = version_table(spark.createDataFrame(versions, "data_id STRING, version BIGINT"))
-    except_cols = [a for i, a in enumerate(attr_names) if i not in tracked_idx] + ["pos"]
+    except_cols = [a for i, a in enumerate(attr_names) if i not in tracked_idx]
     out = type2_history(
-        df, vt, key_cols=["k1", "k2"], attr_cols=attr_names + ["pos"], except_cols=except_cols,
-        tie_break=[F.col("pos").asc()])
+        df, vt, key_cols=["k1", "k2"], attr_cols=attr_names, except_cols=except_cols,
+        prefer=-F.col("pos"))
     got = set()
     for r in out.collect():
         got.add((r.data_id, (r.k1, r.k2), tuple(r[a] for a in attr_names), r[START], r[END]))
@@ -91,7 +91,7 @@ def test_empty_version_closes_everything_and_nulls_match(spark):
     assert len(got) == 5
 
 
-def test_duplicate_key_without_tie_break_raises(spark):
+def test_duplicate_key_without_preference_raises(spark):
     df = spark.createDataFrame(
         [("f", 1, "k", "a"), ("f", 1, "k", "b")], "data_id STRING, version BIGINT, k STRING, a STRING")
     vt = version_table(df.select("data_id", "version"))
