@@ -18,7 +18,7 @@ from headway.operators.flatten import vehicle_position_columns
 from headway.operators.ordered import previous_in_order
 from headway.schemas import snapshot_schema
 from headway.sources.ingest_table import append_ingest as _append, read_ingest, write_rejects
-from headway.sources.tables import read_table, run_dir
+from headway.sources.tables import materialize, read_table, run_dir
 
 POLL_COLUMNS = [
     "poll_id", "data_id", "poll_seq", "polled_at", "meta_status", "meta_body", "status", "content", "error",
@@ -62,7 +62,7 @@ def changed_blobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     ordered comparison reads it twice; decoding runs once.
     """
     ok = outcomes(spark, tables_dir, distinct=False).where("ok")
-    narrow = ok.select("poll_id", "data_id", "poll_seq", "blob_id").checkpoint()
+    narrow = materialize(ok.select("poll_id", "data_id", "poll_seq", "blob_id"), "changed_blobs")
     return ing.changed_blobs(narrow)
 
 
@@ -115,7 +115,7 @@ def ingest_records(polls: DataFrame, bucket_width: int = ing.SEQ_BUCKET_WIDTH):
     # Decoding is the expensive step and its result feeds both the ordered
     # comparison (twice) and the rejects: materialise it once in the shared
     # checkpoint folder.  The raw content is not kept.
-    staged = ing.with_outcome(polls).checkpoint()
+    staged = materialize(ing.with_outcome(polls), "decoded_polls")
     ok = staged.where("ok")
     kept = ing.changed_blobs(ok, bucket_width)
     records = ing.ingest_envelope(ing.tag_provenance(kept)).select(
@@ -168,8 +168,8 @@ def blob_change_rate(spark: SparkSession, tables_dir: str, bucket_width: int = i
 
     Every polled feed has a row; a feed without successful polls has a null ratio.
     """
-    staged = outcomes(spark, tables_dir).select(
-        "poll_id", "data_id", "poll_seq", "polled_at", "blob_id", "ok").checkpoint()
+    staged = materialize(outcomes(spark, tables_dir).select(
+        "poll_id", "data_id", "poll_seq", "polled_at", "blob_id", "ok"), "blob_change_rate")
     ok = staged.where("ok")
     successful = staged.groupBy("data_id").agg(F.count_if("ok").alias("successful"))
     kept = ing.changed_blobs(ok, bucket_width)

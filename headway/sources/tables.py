@@ -21,16 +21,34 @@ def read_snapshots(spark: SparkSession, tables_dir: str, kind: str = "vehicle")
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``; jobs keep their tables under it."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    """The cluster-wide folder jobs keep their tables under.
+
+    ``spark.checkpoint.dir`` when the session names one, else the session's
+    table warehouse (``spark.sql.warehouse.dir``), which every executor can
+    also reach.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+        configured = spark.conf.get("spark.sql.warehouse.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; it must name a folder shared by all executors")
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     return configured
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return os.path.join(shared_dir(spark), "headway", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Compute ``df`` once and cut its lineage, so several branches can read it without recomputing.
+
+    Uses a reliable checkpoint when the session has a checkpoint folder, else
+    writes a Parquet table under :func:`shared_dir` and reads it back.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint()
+    path = run_dir(spark, job)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
