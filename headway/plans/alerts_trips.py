@@ -163,3 +163,22 @@ def trip_update_history(spark: SparkSession, tables_dir: str) -> DataFrame:
         prefer=F.struct(-F.col("entity_pos"), -F.col("stop_pos")),  # the first in array order
     )
     return out.select("data_id", "trip_id", "stop_sequence", *attrs, hist.START, hist.END)
+
+
+def alert_lifetimes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each alert stayed published: first and last version, versions present, still current.
+
+    ``current`` is true when the alert is in the feed's latest valid version.
+    """
+    valid = _valid(spark, tables_dir, "alert")
+    latest = valid.groupBy("data_id").agg(F.max("version").alias("__latest"))
+    seen = valid.select("data_id", "version", F.explode("entity.id").alias("alert_id")).where(
+        F.col("alert_id").isNotNull())
+    spans = seen.groupBy("data_id", "alert_id").agg(
+        F.min("version").alias("first_version"),
+        F.max("version").alias("last_version"),
+        F.count_distinct("version").alias("versions"),
+    )
+    return spans.join(latest, "data_id").select(
+        "data_id", "alert_id", "first_version", "last_version", "versions",
+        (F.col("last_version") == F.col("__latest")).alias("current"))

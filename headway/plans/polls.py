@@ -209,3 +209,20 @@ def positions_from_payload(records: DataFrame, zone: str = DEFAULT_ZONE) -> Data
         "data_id", "blob_id", F.col("m.header.timestamp").alias("__ts"), F.explode("m.entity").alias("__e"))
     return exploded.select(
         "data_id", "blob_id", *vehicle_position_columns(F.col("__e"), F.col("__ts"), zone))
+
+
+def feed_ingest_lag(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """How old a feed's message is when it is polled: poll time minus header time, per feed and UTC day.
+
+    Over successful polls whose message has a header timestamp; ``p95_lag_s``
+    is approximate (rank error 1/accuracy).
+    """
+    ok = outcomes(spark, tables_dir).where(F.col("ok") & F.col("header_timestamp").isNotNull())
+    lag = F.unix_seconds("polled_at") - F.col("header_timestamp")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("polled_at") / 86_400).cast("int"))
+    return ok.select("data_id", day.alias("day"), lag.alias("lag")).groupBy("data_id", "day").agg(
+        F.count(F.lit(1)).alias("polls"),
+        F.avg("lag").alias("mean_lag_s"),
+        F.max("lag").alias("max_lag_s"),
+        F.percentile_approx("lag", 0.95, accuracy).alias("p95_lag_s"),
+    )

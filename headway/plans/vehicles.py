@@ -153,13 +153,18 @@ def _great_circle_m(lat1, lon1, lat2, lon2):
     return F.lit(2 * EARTH_RADIUS_M) * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
 
 
-def vehicle_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distance (haversine) and speed of each vehicle between consecutive observed positions."""
+def _position_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One position per (feed, vehicle, position epoch); the greatest latitude, then longitude, wins."""
     rows = _distinct_vehicle_rows(spark, tables_dir).where(
         F.col("vehicle_id").isNotNull() & F.col("position_epoch").isNotNull()
         & F.col("vehicle_latitude").isNotNull() & F.col("vehicle_longitude").isNotNull())
-    points = rows.groupBy("data_id", "vehicle_id", "position_epoch").agg(
+    return rows.groupBy("data_id", "vehicle_id", "position_epoch").agg(
         F.max(F.struct("vehicle_latitude", "vehicle_longitude")).alias("p"))
+
+
+def vehicle_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distance (haversine) and speed of each vehicle between consecutive observed positions."""
+    points = _position_points(spark, tables_dir)
     w = Window.partitionBy("data_id", "vehicle_id").orderBy("position_epoch")
     pairs = points.select(
         "data_id", "vehicle_id",
@@ -243,3 +248,19 @@ def duplicate_keys_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     return grouped.where("copies > 1").select(
         "data_id", "version", "trip_id", "vehicle_id", "copies", "identical")
+
+
+def vehicle_reporting_gaps(spark: SparkSession, tables_dir: str, min_gap_s: int = 300) -> DataFrame:
+    """Silences: consecutive position reports of a vehicle more than ``min_gap_s`` seconds apart.
+
+    Uses the same deduplicated positions as the segments; one row per gap with
+    its bounds and length.
+    """
+    points = _position_points(spark, tables_dir)
+    w = Window.partitionBy("data_id", "vehicle_id").orderBy("position_epoch")
+    pairs = points.select(
+        "data_id", "vehicle_id", F.col("position_epoch").alias("from_epoch"),
+        F.lead("position_epoch").over(w).alias("to_epoch"))
+    return pairs.where(F.col("to_epoch") - F.col("from_epoch") > min_gap_s).select(
+        "data_id", "vehicle_id", "from_epoch", "to_epoch",
+        (F.col("to_epoch") - F.col("from_epoch")).alias("gap_s"))

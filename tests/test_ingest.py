@@ -141,3 +141,27 @@ def test_one_feed_failing_does_not_stop_others(spark):
     assert [r.data_id for r in records.collect()] == ["good-0001"]
     assert sorted(r.stage for r in rejects.collect()) == ["decode", "download"]
     assert records.select(F.col("payload").isNotNull()).first()[0]
+
+
+def test_feed_ingest_lag_matches_brute_force(spark, tmp_path):
+    from headway.plans.polls import feed_ingest_lag
+
+    rows = [
+        poll(0, 0, "A", message(ts=1704067200)),
+        poll(1, 5, "B", message(ts=1704067100)),
+        poll(2, 9, "C", message(ts=None)),                   # header without timestamp: skipped
+        poll(3, 12, "D", b"<html/>"),                        # undecodable: skipped
+        poll(4, 20, "E", message(ts=1704060000), data_id="wxyz-0001"),
+    ]
+    df = spark.createDataFrame(rows, POLL_SCHEMA)
+    df.write.parquet(str(tmp_path / "feed_polls.parquet"))
+    out = {r.data_id: r for r in feed_ingest_lag(spark, str(tmp_path)).collect()}
+    # polled_at is 2024-01-01 00:00:<seq> UTC = 1704067200 + seq
+    lags = {"abcd-1234": [1704067200 + 0 - 1704067200, 1704067200 + 5 - 1704067100],
+            "wxyz-0001": [1704067200 + 20 - 1704060000]}
+    for feed, values in lags.items():
+        assert out[feed].polls == len(values)
+        assert out[feed].max_lag_s == max(values)
+        assert out[feed].mean_lag_s == sum(values) / len(values)
+        assert out[feed].p95_lag_s == max(values)
+        assert out[feed].day == dt.date(2024, 1, 1)
