@@ -21,14 +21,15 @@ _BUCKET = "__bucket"
 def _shift(
     df: DataFrame,
     partition_cols: Sequence[str],
-    order_col: str,
+    order_col: str | Sequence[str],
     value_cols: Sequence[str],
     bucket: Column,
     direction: int,
     prefix: str,
 ) -> DataFrame:
     parts = list(partition_cols)
-    within = Window.partitionBy(*parts, _BUCKET).orderBy(order_col)
+    order = [order_col] if isinstance(order_col, str) else list(order_col)
+    within = Window.partitionBy(*parts, _BUCKET).orderBy(*order)
     shift = F.lag if direction < 0 else F.lead
     other = F.lead if direction < 0 else F.lag
     staged = df.withColumn(_BUCKET, bucket)
@@ -62,16 +63,16 @@ def _shift(
 def previous_in_order(
     df: DataFrame,
     partition_cols: Sequence[str],
-    order_col: str,
+    order_col: str | Sequence[str],
     value_cols: Sequence[str],
     bucket: Column,
     prefix: str = "prev_",
 ) -> DataFrame:
     """Add ``prefix + c`` holding ``c`` of the preceding row within each partition.
 
-    ``bucket`` must be non-decreasing in ``order_col`` (for example
-    ``floor(order_col / width)``).  Rows that tie on ``order_col`` must be equal
-    in ``value_cols``.
+    ``order_col`` is a column name or a list of them.  ``bucket`` must be
+    non-decreasing in that order (for example ``floor(order_col / width)``).
+    Rows that tie on the order must be equal in ``value_cols``.
     """
     return _shift(df, partition_cols, order_col, value_cols, bucket, -1, prefix)
 
@@ -79,7 +80,7 @@ def previous_in_order(
 def next_in_order(
     df: DataFrame,
     partition_cols: Sequence[str],
-    order_col: str,
+    order_col: str | Sequence[str],
     value_cols: Sequence[str],
     bucket: Column,
     prefix: str = "next_",

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from headway.functions.time import epoch_to_instant
 from headway.operators import flatten as fl
 from headway.operators import history as hist
+from headway.operators.ordered import previous_in_order
 from headway.operators.snapshots import valid_snapshots, version_table
 from headway.sources.tables import read_snapshots, read_table
 
@@ -64,17 +65,24 @@ def latest_stop_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def prediction_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How often and how far each stop's predicted arrival moved across snapshots."""
+    """How often and how far each stop's predicted arrival moved across snapshots.
+
+    The previous prediction of a stop comes from an ordered-neighbour lookup in
+    day buckets of versions, and the counts from a pre-aggregated groupBy, so a
+    stop key shared by many rows (a missing trip id, say) is never ordered in one task.
+    """
     rows = fl.flatten_trip_updates(_valid(spark, tables_dir, "trip"), with_positions=True).where(
         F.col("arrival_time").isNotNull())
     key = ["data_id", "trip_id", "stop_sequence"]
-    w = Window.partitionBy(*key).orderBy("version", "entity_pos", "stop_pos")
-    shift = F.col("arrival_time") - F.lag("arrival_time").over(w)
-    staged = rows.select(*key, shift.alias("shift"))
+    bucket = F.floor(F.col("version") / 86_400)
+    staged = previous_in_order(
+        rows.select(*key, "version", "entity_pos", "stop_pos", "arrival_time"),
+        key, ["version", "entity_pos", "stop_pos"], ["arrival_time"], bucket)
+    shift = F.col("arrival_time") - F.col("prev_arrival_time")
     return staged.groupBy(*key).agg(
         F.count(F.lit(1)).alias("observations"),
-        F.count_if(F.col("shift") != 0).alias("revisions"),
-        F.coalesce(F.max(F.abs("shift")), F.lit(0)).cast("bigint").alias("max_shift"),
+        F.count_if(shift != 0).alias("revisions"),
+        F.coalesce(F.max(F.abs(shift)), F.lit(0)).cast("bigint").alias("max_shift"),
     )
 
 
