@@ -30,6 +30,7 @@ from headway.operators.flatten import FLAT_POSITION_COLUMNS, vehicle_observation
 from headway.operators.ordered import max_before
 from headway.operators.snapshots import DAY_SECONDS, valid_snapshots, version_table
 from headway.schemas import VEHICLE_HISTORY_DDL
+from headway.sources.tables import materialize
 
 RUN = "run"
 KEYS = ["trip_id", "vehicle_id"]
@@ -129,6 +130,8 @@ def apply_landed(spark: SparkSession, landed: DataFrame, state: str, zone: str =
 
     new_cursor = version_rows.groupBy("data_id").agg(F.max("version").alias("cursor"))
     nxt = 0 if run is None else run + 1
+    # Computed once, then split into the closed and open tables.
+    history = materialize(history, "vehicle_history_run")
     _write_run(history.where(F.col(hist.END).isNotNull()), closed_p, nxt)
     _write_run(history.where(F.col(hist.END).isNull()), open_p, nxt)
     _write_run(new_cursor, cursor_p, nxt)

@@ -31,12 +31,19 @@ POLL_SCHEMA = (
 
 
 def keep_changed(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per feed: keep polls whose blob id differs from the previous successful poll's.
+    """Per feed: keep successful polls whose blob id differs from the previous successful poll's.
 
-    Polls at or below the stored ``poll_seq`` are ignored (already seen, or a
-    copy), so replays and copies never emit twice.
+    Failed polls (``ok`` false, when the column is present) pass through
+    untouched and leave the state alone.  Successful polls at or below the
+    stored ``poll_seq`` are ignored (already seen, or a copy), so replays and
+    copies never emit twice.
     """
     batch = pd.concat(list(frames), ignore_index=True)
+    failed = batch[~batch["ok"].astype(bool)] if "ok" in batch.columns else batch.iloc[0:0]
+    if "ok" in batch.columns:
+        batch = batch[batch["ok"].astype(bool)]
+    if not failed.empty:
+        yield failed
     last_blob, last_seq = (state.get if state.exists else (None, None))
     batch = batch.sort_values("poll_seq", kind="stable").drop_duplicates("poll_seq", keep="first")
     if last_seq is not None:
@@ -85,37 +92,26 @@ def start_ingest(
     spark: SparkSession, landing: str, ingest_path: str, rejects_path: str, checkpoint: str,
     files_per_batch: int | None = None, trigger: dict | None = None,
 ) -> StreamingQuery:
-    """The continuous ingest: landed polls to ingest-table rows, rejects kept per batch.
+    """The continuous ingest: landed polls to ingest-table rows, with rejects, in one query.
 
+    Failed polls ride through the per-feed state step without touching it and
+    are written to the rejects table; accepted polls become ingest records.
+    Both writes of a micro-batch use its batch id, so a replay rewrites them.
     The default trigger processes everything available and stops; pass
     ``{"processingTime": "10 seconds"}`` to run on the poll cadence.
     """
     staged = ing.with_outcome(read_polls_stream(spark, landing, files_per_batch))
-    columns = ["poll_id", "data_id", "poll_seq", "polled_at", "blob_id", "json", "stage", "decode_error", "error"]
-    kept = changed_blob_stream(staged.where("ok").select(*columns))
-    records = ing.ingest_envelope(ing.tag_provenance(kept)).select(
-        "update_ts", F.col("__payload_data_id").alias("data_id"), "blob_id", "payload")
+    columns = ["poll_id", "data_id", "poll_seq", "polled_at", "blob_id", "json", "stage", "ok",
+               F.coalesce("decode_error", "error").alias("detail")]
+    routed = changed_blob_stream(staged.select(*columns))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_ingest(batch, ingest_path, str(batch_id))
-
-    query = (records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-             .trigger(**(trigger or {"availableNow": True})).start())
-    return query
-
-
-def start_rejects(
-    spark: SparkSession, landing: str, rejects_path: str, checkpoint: str,
-    files_per_batch: int | None = None, trigger: dict | None = None,
-) -> StreamingQuery:
-    """Failed polls with their stage, appended per micro-batch (a stateless companion query)."""
-    staged = ing.with_outcome(read_polls_stream(spark, landing, files_per_batch))
-    rejects = staged.where(~F.col("ok")).select(
-        "poll_id", "data_id", "poll_seq", "polled_at", "stage",
-        F.coalesce("decode_error", "error").alias("detail"))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_rejects(batch, rejects_path, str(batch_id))
-
-    return (rejects.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+        records = ing.ingest_envelope(ing.tag_provenance(batch.where("ok"))).select(
+            "update_ts", F.col("__payload_data_id").alias("data_id"), "blob_id", "payload")
+        append_ingest(records, ingest_path, str(batch_id))
+        rejects = batch.where(~F.col("ok")).select(
+            "poll_id", "data_id", "poll_seq", "polled_at", "stage", "detail").dropDuplicates(["poll_id"])
+        write_rejects(rejects, rejects_path, str(batch_id))
+
+    return (routed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
