@@ -184,3 +184,71 @@ def feed_message_class(descriptor_set: bytes | None = None, message_name: str =
     for fdp in fds.file:
         pool.Add(fdp)
     return message_factory.GetMessageClass(pool.FindMessageTypeByName(message_name))
+
+
+def message_to_dict(message) -> dict:
+    """The message as the JSON object of the protobuf JSON mapping.
+
+    Same result as ``google.protobuf.json_format.MessageToDict`` with default
+    options for these (extension-free) messages — camelCase names, 64-bit
+    integers as strings, enums by name, set fields only, float32 in shortest
+    form — without its general-purpose machinery, so decoding stays cheap on
+    executors.
+    """
+    return _convert_message(message)
+
+
+_FIELD_HANDLERS: dict = {}
+
+
+def _handler(field):
+    from google.protobuf.descriptor import FieldDescriptor as FD
+    from google.protobuf.internal.type_checkers import ToShortestFloat
+
+    def special(value):
+        if value != value:
+            return "NaN"
+        if value in (float("inf"), float("-inf")):
+            return "Infinity" if value > 0 else "-Infinity"
+        return None
+
+    def as_float(value):
+        s = special(value)
+        return s if s is not None else ToShortestFloat(value)
+
+    def as_double(value):
+        s = special(value)
+        return s if s is not None else value
+
+    def as_enum(value, values=field.enum_type.values_by_number if field.enum_type else None):
+        enum_value = values.get(value) if values is not None else None
+        return enum_value.name if enum_value is not None else value
+
+    def as_bytes(value):
+        import base64
+
+        return base64.b64encode(value).decode("utf-8")
+
+    kinds = {
+        FD.TYPE_MESSAGE: _convert_message, FD.TYPE_GROUP: _convert_message,
+        FD.TYPE_ENUM: as_enum, FD.TYPE_FLOAT: as_float, FD.TYPE_DOUBLE: as_double,
+        FD.TYPE_INT64: str, FD.TYPE_UINT64: str, FD.TYPE_SINT64: str,
+        FD.TYPE_FIXED64: str, FD.TYPE_SFIXED64: str, FD.TYPE_BYTES: as_bytes,
+    }
+    return kinds.get(field.type)
+
+
+def _convert_message(message) -> dict:
+    out = {}
+    for field, value in message.ListFields():
+        handler = _FIELD_HANDLERS.get(field)
+        if handler is None and field not in _FIELD_HANDLERS:
+            handler = _FIELD_HANDLERS[field] = _handler(field)
+        repeated = field.is_repeated
+        if handler is None:
+            out[field.json_name] = list(value) if repeated else value
+        elif repeated:
+            out[field.json_name] = [handler(v) for v in value]
+        else:
+            out[field.json_name] = handler(value)
+    return out

@@ -67,38 +67,55 @@ def pre_decode_stage() -> Column:
     )
 
 
+# Decoded results kept per task: consecutive polls often fetch the same blob.
+DECODE_CACHE_ENTRIES = 64
+
+
 def _decode_batches(descriptor_set: bytes | None, flag: str | None, keep_content: bool):
     # The descriptor travels with the closure, so executors need google.protobuf only.
     layout = descriptor_set or file_descriptor_set()
 
     def decode(batches: Iterator) -> Iterator:
         import json
+        from collections import OrderedDict
 
         import pyarrow as pa
-        from google.protobuf import descriptor_pb2, descriptor_pool, json_format, message_factory
+        from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
+
+        from headway.functions.gtfs_realtime import message_to_dict
 
         pool = descriptor_pool.DescriptorPool()
         for fdp in descriptor_pb2.FileDescriptorSet.FromString(layout).file:
             pool.Add(fdp)
         message_class = message_factory.GetMessageClass(pool.FindMessageTypeByName(f"{PACKAGE}.FeedMessage"))
+        cache: OrderedDict = OrderedDict()
+
+        def parse(content: bytes):
+            hit = cache.get(content)
+            if hit is not None:
+                cache.move_to_end(content)
+                return hit
+            message = message_class()
+            try:
+                message.ParseFromString(content)
+            except Exception as exc:  # any parse failure marks the row undecodable
+                result = (False, None, None, None, f"{type(exc).__name__}: {exc}"[:500])
+            else:
+                ts = None
+                if message.HasField("header") and message.header.HasField("timestamp"):
+                    ts = message.header.timestamp if message.header.timestamp <= _INT64_MAX else None
+                result = (True, ts, len(message.entity), json.dumps(message_to_dict(message)), None)
+            cache[content] = result
+            if len(cache) > DECODE_CACHE_ENTRIES:
+                cache.popitem(last=False)
+            return result
+
         for batch in batches:
             contents = batch.column("content").to_pylist()
             wanted = batch.column(flag).to_pylist() if flag else [True] * batch.num_rows
             out = {f.name: [] for f in DECODE_FIELDS}
             for content, want in zip(contents, wanted):
-                result = (None, None, None, None, None)
-                if content is not None and want:
-                    message = message_class()
-                    try:
-                        message.ParseFromString(content)
-                    except Exception as exc:  # any parse failure marks the row undecodable
-                        result = (False, None, None, None, f"{type(exc).__name__}: {exc}"[:500])
-                    else:
-                        ts = None
-                        if message.HasField("header") and message.header.HasField("timestamp"):
-                            ts = message.header.timestamp if message.header.timestamp <= _INT64_MAX else None
-                        result = (True, ts, len(message.entity),
-                                  json.dumps(json_format.MessageToDict(message)), None)
+                result = parse(content) if content is not None and want else (None,) * 5
                 for field, value in zip(DECODE_FIELDS, result):
                     out[field.name].append(value)
             names = [n for n in batch.schema.names if keep_content or n != "content"]

@@ -165,3 +165,23 @@ def test_feed_ingest_lag_matches_brute_force(spark, tmp_path):
         assert out[feed].mean_lag_s == sum(values) / len(values)
         assert out[feed].p95_lag_s == max(values)
         assert out[feed].day == dt.date(2024, 1, 1)
+
+
+def test_fast_json_equals_protobuf_json_format():
+    from google.protobuf import json_format
+
+    from headway.functions.gtfs_realtime import message_to_dict
+
+    m = feed_message_class()()
+    m.header.timestamp = 2**63 + 5          # past the signed 64-bit range: still a string
+    e = m.entity.add()
+    e.id = "é-1"
+    e.vehicle.position.latitude = float("nan")
+    e.vehicle.position.longitude = 0.1
+    e.vehicle.position.odometer = 0.1
+    e.vehicle.current_status = 0             # set to the default value: still printed
+    e.trip_update.trip.schedule_relationship = 3
+    e.trip_update.stop_time_update.add().arrival.time = -5
+    a = e.alert.active_period.add()
+    a.start = 1
+    assert message_to_dict(m) == json_format.MessageToDict(m)
