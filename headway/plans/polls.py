@@ -50,9 +50,18 @@ def outcomes(spark: SparkSession, tables_dir: str, distinct: bool = True) -> Dat
     return ing.with_outcome(_polls(spark, tables_dir, distinct))
 
 
-def drop_failed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each poll marked ok, or with the first failing stage."""
-    return outcomes(spark, tables_dir).select("poll_id", "data_id", "ok", "stage")
+def drop_failed(spark: SparkSession, tables_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """Each poll marked ok, or with the first failing stage; the failed ones are kept as a rejects table.
+
+    The rejects go to ``rejects_path`` (default: a fresh folder under the
+    shared folder), partitioned by feed.
+    """
+    staged = materialize(outcomes(spark, tables_dir).select(
+        "poll_id", "data_id", "poll_seq", "polled_at", "ok", "stage",
+        F.coalesce("decode_error", "error").alias("detail")), "drop_failed")
+    rejects_path = rejects_path or os.path.join(run_dir(spark, "drop_failed"), "rejects")
+    write_rejects(staged.where(~F.col("ok")).drop("ok"), rejects_path, "full")
+    return staged.select("poll_id", "data_id", "ok", "stage")
 
 
 def changed_blobs(spark: SparkSession, tables_dir: str) -> DataFrame:
