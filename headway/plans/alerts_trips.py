@@ -97,34 +97,42 @@ def cancelled_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _match_keys(stop_col: str, route_col: str):
+    """A stop and a route as two (kind, value) match keys; nulls dropped later."""
+    return F.explode(F.array(
+        F.struct(F.lit("stop").alias("kind"), F.col(stop_col).alias("value")),
+        F.struct(F.lit("route").alias("kind"), F.col(route_col).alias("value")),
+    )).alias("__m")
+
+
 def alerted_stop_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted stop visits at stops or routes under an alert of the same agency active at the version.
 
-    The stop match and the route match are two equi-joins on ``(agency, stop)``
-    and ``(agency, route)`` (never an OR join), unioned and made distinct.
+    Each visit and each informed entity is expanded into (kind, value) match
+    keys, so "same stop or same route" is one equi-join on ``(agency, kind,
+    value)``: the visits are read once and no OR join is needed.
     """
     catalog = read_table(spark, tables_dir, "feed_catalog").select("data_id", "agency_id", "feed_name")
     trip_feeds = catalog.where(F.col("feed_name") == "trip_updates").select("data_id", "agency_id")
     alert_feeds = catalog.where(F.col("feed_name") == "service_alerts").select(
         F.col("data_id").alias("alert_data_id"), "agency_id")
 
-    visits = fl.flatten_trip_updates(_valid(spark, tables_dir, "trip")).select(
-        "data_id", "version", "trip_id", "stop_sequence", "stop_id", "route_id")
-    visits = visits.join(trip_feeds, "data_id", "inner")
-
-    informed = fl.flatten_service_alerts(_valid(spark, tables_dir, "alert")).select(
-        F.col("data_id").alias("alert_data_id"), "alert_id", "stop_id", "route_id")
-    informed = informed.join(alert_feeds, "alert_data_id", "inner")
-    by_stop = informed.where(F.col("stop_id").isNotNull()).select(
-        "agency_id", "alert_data_id", "alert_id", "stop_id").distinct()
-    by_route = informed.where(F.col("route_id").isNotNull()).select(
-        "agency_id", "alert_data_id", "alert_id", "route_id").distinct()
-
     key = ["data_id", "version", "trip_id", "stop_sequence"]
-    stop_hits = visits.join(by_stop, ["agency_id", "stop_id"]).select(*key, "alert_data_id", "alert_id")
-    route_hits = visits.join(by_route, ["agency_id", "route_id"]).select(*key, "alert_data_id", "alert_id")
-    hits = stop_hits.unionByName(route_hits).distinct()
+    visits = fl.flatten_trip_updates(_valid(spark, tables_dir, "trip")).join(trip_feeds, "data_id", "inner")
+    visit_keys = visits.select(*key, "agency_id", _match_keys("stop_id", "route_id")).select(
+        *key, "agency_id", F.col("__m.kind").alias("kind"), F.col("__m.value").alias("value"),
+    ).where(F.col("value").isNotNull())
 
+    informed = fl.flatten_service_alerts(_valid(spark, tables_dir, "alert")).select(
+        F.col("data_id").alias("alert_data_id"), "alert_id", "stop_id", "route_id",
+    ).join(alert_feeds, "alert_data_id", "inner")
+    alert_keys = informed.select(
+        "agency_id", "alert_data_id", "alert_id", _match_keys("stop_id", "route_id"),
+    ).select(
+        "agency_id", "alert_data_id", "alert_id", F.col("__m.kind").alias("kind"), F.col("__m.value").alias("value"),
+    ).where(F.col("value").isNotNull()).distinct()
+
+    hits = visit_keys.join(alert_keys, ["agency_id", "kind", "value"]).select(*key, "alert_data_id", "alert_id")
     periods = _active_periods(spark, tables_dir).withColumnRenamed("data_id", "alert_data_id")
     at = epoch_to_instant(F.col("version"))
     active = (
