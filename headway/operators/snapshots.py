@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headway.functions.paths import directory_name_of, file_version
+from headway.operators.copies import drop_copies
 from headway.operators.ordered import next_in_order, previous_in_order
 
 DAY_SECONDS = 86_400
@@ -26,8 +27,8 @@ def with_file_info(snapshots: DataFrame) -> DataFrame:
 
 
 def distinct_files(snapshots: DataFrame) -> DataFrame:
-    """One row per path: listed copies of a file are dropped."""
-    return snapshots.dropDuplicates(["path"])
+    """One row per path: listed copies of a file are dropped (the wide rows are not shuffled)."""
+    return drop_copies(snapshots, ["path"])
 
 
 def is_valid_version() -> Column:

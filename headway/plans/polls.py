@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from headway.functions.time import DEFAULT_ZONE
 from headway.operators import ingest as ing
+from headway.operators.copies import drop_copies
 from headway.operators.flatten import vehicle_position_columns
 from headway.operators.ordered import previous_in_order
 from headway.schemas import snapshot_schema
@@ -27,20 +28,20 @@ POLL_COLUMNS = [
 
 def _polls(spark: SparkSession, tables_dir: str, distinct: bool = True) -> DataFrame:
     polls = read_table(spark, tables_dir, "feed_polls").select(*POLL_COLUMNS)
-    return polls.dropDuplicates(["poll_id"]) if distinct else polls
+    return drop_copies(polls, ["poll_id"]) if distinct else polls
 
 
 def resolve_blob(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current blob id of every landed metadata response; null on any failure."""
-    polls = read_table(spark, tables_dir, "feed_polls").select(
-        "poll_id", "data_id", "poll_seq", "meta_status", "meta_body").dropDuplicates(["poll_id"])
+    polls = drop_copies(read_table(spark, tables_dir, "feed_polls").select(
+        "poll_id", "data_id", "poll_seq", "meta_status", "meta_body"), ["poll_id"])
     return polls.select("poll_id", "data_id", "poll_seq", ing.resolve_blob_id().alias("blob_id"))
 
 
 def decode_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode every landed blob; undecodable bytes give ``decoded = false`` and nulls."""
-    polls = read_table(spark, tables_dir, "feed_polls").select(
-        "poll_id", "data_id", "content").where(F.col("content").isNotNull()).dropDuplicates(["poll_id"])
+    polls = drop_copies(read_table(spark, tables_dir, "feed_polls").select(
+        "poll_id", "data_id", "content").where(F.col("content").isNotNull()), ["poll_id"])
     return ing.decode_feed(polls).select(
         "poll_id", "data_id", "decoded", "header_timestamp", "entity_count", "json")
 
@@ -79,7 +80,8 @@ def _tagged(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct polls whose content decodes and whose metadata gave a blob id, tagged."""
     polls = read_table(spark, tables_dir, "feed_polls").select(
         "poll_id", "data_id", "poll_seq", "meta_status", "meta_body", "content"
-    ).where(F.col("content").isNotNull()).dropDuplicates(["poll_id"])
+    ).where(F.col("content").isNotNull())
+    polls = drop_copies(polls, ["poll_id"])
     with_blob = polls.withColumn("blob_id", ing.resolve_blob_id()).drop("meta_body")
     decoded = ing.decode_feed(with_blob, only_where=F.col("blob_id").isNotNull())
     return ing.tag_provenance(decoded.where(F.col("decoded") & F.col("blob_id").isNotNull()))
@@ -98,8 +100,8 @@ def tag_provenance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def require_header(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each decoded message has a header timestamp (``0`` counts)."""
-    polls = read_table(spark, tables_dir, "feed_polls").select(
-        "poll_id", "data_id", "content").where(F.col("content").isNotNull()).dropDuplicates(["poll_id"])
+    polls = drop_copies(read_table(spark, tables_dir, "feed_polls").select(
+        "poll_id", "data_id", "content").where(F.col("content").isNotNull()), ["poll_id"])
     decoded = ing.decode_feed(polls).where("decoded")
     return decoded.select("poll_id", "data_id", ing.has_header_timestamp("json").alias("has_header"))
 
