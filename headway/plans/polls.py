@@ -212,10 +212,10 @@ def payload_to_positions(spark: SparkSession, tables_dir: str, zone: str = DEFAU
 
 def positions_from_payload(records: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Read ingest payloads with the vehicle layout and flatten them as the snapshot files are."""
-    layout = snapshot_schema("vehicle")
-    parsed = records.select(
-        "data_id", "blob_id",
-        F.from_json(F.to_json("payload"), layout).alias("m"))
+    # The payload is read straight from its VARIANT encoding as the vehicle layout;
+    # keys outside the layout (such as blob_id) are ignored.
+    layout = snapshot_schema("vehicle").simpleString()
+    parsed = records.select("data_id", "blob_id", F.try_variant_get("payload", "$", layout).alias("m"))
     exploded = parsed.select(
         "data_id", "blob_id", F.col("m.header.timestamp").alias("__ts"), F.explode("m.entity").alias("__e"))
     return exploded.select(
