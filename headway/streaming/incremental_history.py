@@ -29,7 +29,7 @@ from headway.operators import history as hist
 from headway.operators.flatten import FLAT_POSITION_COLUMNS, vehicle_observations
 from headway.operators.ordered import max_before
 from headway.operators.snapshots import DAY_SECONDS, valid_snapshots, version_table
-from headway.schemas import VEHICLE_HISTORY_DDL
+from headway.schemas import VEHICLE_HISTORY_DDL, snapshot_schema
 from headway.sources.tables import materialize
 
 RUN = "run"
@@ -141,3 +141,30 @@ def apply_landed(spark: SparkSession, landed: DataFrame, state: str, zone: str =
 def _write_run(df: DataFrame, path: str, run: int) -> None:
     (df.withColumn(RUN, F.lit(run)).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic").partitionBy(RUN).parquet(path))
+
+
+def start_incremental_history(
+    spark: SparkSession, storage_root: str, state: str, checkpoint: str,
+    trigger: dict | None = None, zone: str = DEFAULT_ZONE,
+):
+    """Keep the vehicle history up to date from snapshot files as they land (a file stream).
+
+    Each micro-batch holds the files landed since the previous one; they are
+    applied with :func:`apply_landed`, whose stored cursor stands for every
+    earlier batch.  A replayed micro-batch finds its versions at or below the
+    committed cursor and changes nothing.
+    """
+    from headway.sources.landing import register
+
+    register(spark)
+    files = spark.readStream.format("landing_files").option("depth", "2").load(storage_root)
+    snapshots = files.select(
+        "path", "file_name", "modified_at",
+        F.from_json("text", snapshot_schema("vehicle")).alias("__s"),
+    ).select("path", "file_name", "modified_at", "__s.header", "__s.entity")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        apply_landed(batch.sparkSession, batch, state, zone)
+
+    return (snapshots.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
