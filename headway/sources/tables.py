@@ -43,12 +43,11 @@ def run_dir(spark: SparkSession, job: str) -> str:
 def materialize(df: DataFrame, job: str) -> DataFrame:
     """Compute ``df`` once and cut its lineage, so several branches can read it without recomputing.
 
-    Uses a reliable checkpoint when the session has a checkpoint folder, else
-    writes a Parquet table under :func:`shared_dir` and reads it back.
+    The rows are written as a Parquet table in a fresh folder under
+    :func:`shared_dir` and read back: later scans prune columns and nested
+    fields, and adaptive execution sees real sizes.
     """
     spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint()
     path = run_dir(spark, job)
     df.write.parquet(path)
     return spark.read.parquet(path)

@@ -164,7 +164,8 @@ def start_incremental_history(
     ).select("path", "file_name", "modified_at", "__s.header", "__s.entity")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        apply_landed(batch.sparkSession, batch, state, zone)
+        # The batch feeds several steps of the run: read the landed files once.
+        apply_landed(batch.sparkSession, materialize(batch, "landed_snapshots"), state, zone)
 
     return (snapshots.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
