@@ -71,7 +71,7 @@ def pre_decode_stage() -> Column:
 DECODE_CACHE_ENTRIES = 64
 
 
-def _decode_batches(descriptor_set: bytes | None, flag: str | None, keep_content: bool):
+def _decode_batches(descriptor_set: bytes | None, flag: str | None, keep_content: bool, with_json: bool = True):
     # The descriptor travels with the closure, so executors need google.protobuf only.
     layout = descriptor_set or file_descriptor_set()
 
@@ -104,7 +104,8 @@ def _decode_batches(descriptor_set: bytes | None, flag: str | None, keep_content
                 ts = None
                 if message.HasField("header") and message.header.HasField("timestamp"):
                     ts = message.header.timestamp if message.header.timestamp <= _INT64_MAX else None
-                result = (True, ts, len(message.entity), json.dumps(message_to_dict(message)), None)
+                text = json.dumps(message_to_dict(message)) if with_json else None
+                result = (True, ts, len(message.entity), text, None)
             cache[content] = result
             if len(cache) > DECODE_CACHE_ENTRIES:
                 cache.popitem(last=False)
@@ -132,6 +133,7 @@ def decode_feed(
     descriptor_set: bytes | None = None,
     only_where: Column | None = None,
     keep_content: bool = False,
+    with_json: bool = True,
 ) -> DataFrame:
     """Decode ``content`` as GTFS-Realtime ``FeedMessage`` on executors (Arrow batches).
 
@@ -140,7 +142,10 @@ def decode_feed(
     message as proto3 JSON: camelCase names, 64-bit integers as strings, enums
     by name, unset fields omitted) and ``decode_error``.  Rows with null
     content, or where ``only_where`` is false, get nulls and are not parsed.
-    ``content`` is dropped from the output unless ``keep_content``.
+    ``content`` is dropped from the output unless ``keep_content``.  With
+    ``with_json=False`` the message is only parsed (``json`` stays null): most
+    of the cost of decoding is building the JSON, which jobs that only need
+    the outcome or the header time can skip.
     """
     flag = None
     if only_where is not None:
@@ -148,18 +153,18 @@ def decode_feed(
         polls = polls.withColumn(flag, F.coalesce(only_where, F.lit(False)))
     fields = [f for f in polls.schema.fields if keep_content or f.name != "content"]
     schema = StructType(fields + DECODE_FIELDS)
-    out = polls.mapInArrow(_decode_batches(descriptor_set, flag, keep_content), schema)
+    out = polls.mapInArrow(_decode_batches(descriptor_set, flag, keep_content, with_json), schema)
     return out.drop(flag) if flag else out
 
 
-def with_outcome(polls: DataFrame, descriptor_set: bytes | None = None) -> DataFrame:
+def with_outcome(polls: DataFrame, descriptor_set: bytes | None = None, with_json: bool = True) -> DataFrame:
     """Resolve the blob id, decode where the earlier stages passed, and name the failing stage.
 
     ``stage`` is null for a successful poll, else ``metadata``, ``blob_id``,
     ``download`` or ``decode``; ``ok`` is ``stage IS NULL``.
     """
     staged = polls.withColumn("blob_id", resolve_blob_id()).withColumn("__pre", pre_decode_stage())
-    decoded = decode_feed(staged, descriptor_set, only_where=F.col("__pre").isNull())
+    decoded = decode_feed(staged, descriptor_set, only_where=F.col("__pre").isNull(), with_json=with_json)
     stage = F.coalesce(F.col("__pre"), F.when(~F.col("decoded"), F.lit("decode")))
     return decoded.withColumn("stage", stage).withColumn("ok", F.col("stage").isNull()).drop("__pre")
 

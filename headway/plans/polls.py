@@ -46,9 +46,12 @@ def decode_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
         "poll_id", "data_id", "decoded", "header_timestamp", "entity_count", "json")
 
 
-def outcomes(spark: SparkSession, tables_dir: str, distinct: bool = True) -> DataFrame:
-    """Every poll with its blob id, decode result and failing ``stage`` (null when ``ok``)."""
-    return ing.with_outcome(_polls(spark, tables_dir, distinct))
+def outcomes(spark: SparkSession, tables_dir: str, distinct: bool = True, with_json: bool = False) -> DataFrame:
+    """Every poll with its blob id, decode result and failing ``stage`` (null when ``ok``).
+
+    The message JSON is built only when ``with_json``.
+    """
+    return ing.with_outcome(_polls(spark, tables_dir, distinct), with_json=with_json)
 
 
 def drop_failed(spark: SparkSession, tables_dir: str, rejects_path: str | None = None) -> DataFrame:
@@ -102,8 +105,8 @@ def require_header(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each decoded message has a header timestamp (``0`` counts)."""
     polls = drop_copies(read_table(spark, tables_dir, "feed_polls").select(
         "poll_id", "data_id", "content").where(F.col("content").isNotNull()), ["poll_id"])
-    decoded = ing.decode_feed(polls).where("decoded")
-    return decoded.select("poll_id", "data_id", ing.has_header_timestamp("json").alias("has_header"))
+    decoded = ing.decode_feed(polls, with_json=False).where("decoded")
+    return decoded.select("poll_id", "data_id", F.col("header_timestamp").isNotNull().alias("has_header"))
 
 
 def ingest_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:

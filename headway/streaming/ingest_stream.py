@@ -78,7 +78,7 @@ def start_changed_blobs(
     files_per_batch: int | None = None, trigger: dict | None = None,
 ) -> StreamingQuery:
     """Stream the consecutive blob-id dedup into ``output`` (one write per micro-batch)."""
-    ok = ing.with_outcome(read_polls_stream(spark, landing, files_per_batch)).where("ok")
+    ok = ing.with_outcome(read_polls_stream(spark, landing, files_per_batch), with_json=False).where("ok")
     kept = changed_blob_stream(ok.select("poll_id", "data_id", "poll_seq", "blob_id"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
