@@ -198,3 +198,37 @@ def alert_lifetimes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spans.join(latest, "data_id").select(
         "data_id", "alert_id", "first_version", "last_version", "versions",
         (F.col("last_version") == F.col("__latest")).alias("current"))
+
+
+def prediction_accuracy_by_horizon(spark: SparkSession, tables_dir: str, bucket_minutes: int = 5) -> DataFrame:
+    """How far earlier arrival predictions were from the last one, by how long before arrival they were made.
+
+    For each (trip, stop) the prediction of the highest version is taken as
+    final.  Every earlier prediction (version strictly lower) gives an error
+    ``arrival_time - final_arrival`` and a horizon ``final_arrival - version``;
+    predictions made after the final arrival time are left out.  One row per
+    feed and horizon bucket of ``bucket_minutes``: predictions, mean absolute
+    error, the 90th percentile of the absolute error (the smallest value whose
+    cumulative share reaches 0.9; exact, with memory bounded by the distinct
+    error values of a bucket), and the share predicted earlier than the final time.
+    """
+    rows = fl.flatten_trip_updates(_valid(spark, tables_dir, "trip"), with_positions=True).where(
+        F.col("arrival_time").isNotNull())
+    key = ["data_id", "trip_id", "stop_sequence"]
+    order = F.struct(F.col("version"), -F.col("entity_pos"), -F.col("stop_pos"))
+    final = rows.groupBy(*key).agg(
+        F.max_by(F.struct("version", "arrival_time"), order).alias("__final"))
+    joined = rows.join(final, key).where(F.col("version") < F.col("__final.version"))
+    horizon = F.col("__final.arrival_time") - F.col("version")
+    error = F.col("arrival_time") - F.col("__final.arrival_time")
+    staged = joined.where(horizon >= 0).select(
+        "data_id",
+        (F.floor(horizon / (60 * bucket_minutes)) * bucket_minutes).cast("int").alias("horizon_min"),
+        error.alias("error_s"),
+    )
+    return staged.groupBy("data_id", "horizon_min").agg(
+        F.count(F.lit(1)).alias("predictions"),
+        F.avg(F.abs("error_s")).alias("mean_abs_error_s"),
+        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY abs(error_s))").cast("bigint").alias("p90_abs_error_s"),
+        F.avg((F.col("error_s") < 0).cast("double")).alias("early_share"),
+    )

@@ -240,3 +240,20 @@ def feed_ingest_lag(spark: SparkSession, tables_dir: str, accuracy: int = 10_000
         F.max("lag").alias("max_lag_s"),
         F.percentile_approx("lag", 0.95, accuracy).alias("p95_lag_s"),
     )
+
+
+def feed_outages(spark: SparkSession, tables_dir: str, min_gap_s: int = 300,
+                 bucket_width: int = ing.SEQ_BUCKET_WIDTH) -> DataFrame:
+    """Stretches without a successful poll: consecutive successful polls of a feed more than ``min_gap_s`` apart.
+
+    Successful as in the ingest (all stages passed); order by poll sequence.
+    One row per outage with the last good poll before it, the first after it
+    and the seconds between them.
+    """
+    ok = outcomes(spark, tables_dir).where("ok").select("data_id", "poll_seq", "polled_at")
+    bucket = F.floor(F.col("poll_seq") / F.lit(bucket_width))
+    pairs = previous_in_order(ok, ["data_id"], "poll_seq", ["polled_at"], bucket)
+    gap = F.unix_seconds("polled_at") - F.unix_seconds("prev_polled_at")
+    return pairs.where(gap > min_gap_s).select(
+        "data_id", F.col("prev_polled_at").alias("last_ok_at"), F.col("polled_at").alias("next_ok_at"),
+        gap.alias("gap_s"))

@@ -112,3 +112,18 @@ def test_poll_outcomes_and_change_rate_equal_brute_force(spark, data_dir, datase
     got = {r.data_id: (r.successful, r.changes, r.ratio, r.median_gap_s)
            for r in polls.blob_change_rate(spark, tables_dir).collect()}
     assert got == rates
+
+
+@pytest.mark.parametrize("dataset", ["sf0.1", "odd"])
+def test_feed_outages_equal_brute_force(spark, data_dir, dataset):
+    tables_dir = os.path.join(data_dir, dataset)
+    walk = poll_walk(os.path.join(tables_dir, "feed_polls.parquet"))
+    expected = set()
+    for feed in {d for d, *_ in walk}:
+        ok = sorted((seq, t) for d, t, seq, stage, _ in walk if d == feed and stage == "ok")
+        for (_, a), (_, b) in zip(ok, ok[1:]):
+            gap = int(b.timestamp()) - int(a.timestamp())
+            if gap > 300:
+                expected.add((feed, a.replace(tzinfo=None), b.replace(tzinfo=None), gap))
+    got = {(r.data_id, r.last_ok_at, r.next_ok_at, r.gap_s) for r in polls.feed_outages(spark, tables_dir).collect()}
+    assert got == expected
