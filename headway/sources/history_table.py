@@ -31,5 +31,5 @@ def create_history_table(spark: SparkSession, name: str, location: str) -> None:
 
 
 def write_history(history: DataFrame, name: str) -> None:
-    """Replace the table's contents with ``history`` (a retry writes the same rows again)."""
-    history.write.mode("overwrite").insertInto(name, overwrite=True)
+    """Fill the freshly declared table with ``history``."""
+    history.write.insertInto(name)
