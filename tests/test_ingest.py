@@ -185,3 +185,32 @@ def test_fast_json_equals_protobuf_json_format():
     a = e.alert.active_period.add()
     a.start = 1
     assert message_to_dict(m) == json_format.MessageToDict(m)
+
+
+def test_changed_blobs_random_feeds_match_model(spark):
+    import random
+
+    rng = random.Random(5)
+    rows, expected = [], set()
+    pid = 0
+    for f in range(20):
+        feed = f"feed-{f:04d}"
+        seqs = sorted(rng.sample(range(0, 200), rng.randint(1, 25)))
+        previous = None
+        for seq in seqs:
+            ok = rng.random() > 0.2
+            blob = rng.choice(["A", "B", "a"])
+            copies = 2 if rng.random() < 0.1 else 1
+            for _ in range(copies):
+                rows.append((pid, feed, seq, blob, ok))
+            if ok and blob != previous:
+                expected.add((pid, feed, seq, blob))
+            if ok:
+                previous = blob
+            pid += 1
+    df = spark.createDataFrame(rows, "poll_id BIGINT, data_id STRING, poll_seq BIGINT, blob_id STRING, ok BOOLEAN")
+    successful = df.where("ok").drop("ok")
+    for width in (1, 3, 50, ing.SEQ_BUCKET_WIDTH):
+        got = ing.changed_blobs(successful, width).collect()
+        assert len(got) == len(expected)
+        assert {tuple(r) for r in got} == expected
