@@ -148,3 +148,34 @@ def max_before(
     joined = staged.join(per_bucket, cond, "inner")
     return joined.select(
         *[F.col(c) for c in df.columns], F.greatest("__in_max", "__earlier_max").alias(name))
+
+
+def running_sum_in_order(
+    df: DataFrame,
+    partition_cols: Sequence[str],
+    order_cols: Sequence[str],
+    value_col: str,
+    bucket: Column,
+    name: str,
+) -> DataFrame:
+    """Add ``name``: the sum of ``value_col`` over the row and all earlier rows of its partition.
+
+    Running sum within buckets plus the total of all earlier buckets (a prefix
+    sum over the small per-bucket table).  With a 0/1 column this numbers runs
+    (gaps and islands) without ordering a whole partition in one task.
+    """
+    parts = list(partition_cols)
+    staged = df.withColumn(_BUCKET, bucket)
+    within = Window.partitionBy(*parts, _BUCKET).orderBy(*order_cols).rowsBetween(
+        Window.unboundedPreceding, 0)
+    staged = staged.withColumn("__in_sum", F.sum(value_col).over(within))
+    totals = staged.groupBy(*parts, _BUCKET).agg(F.sum(value_col).alias("__total"))
+    earlier = Window.partitionBy(*parts).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *[F.col(c).alias(f"__s_{c}") for c in parts],
+        F.col(_BUCKET).alias("__s_bucket"),
+        F.coalesce(F.sum("__total").over(earlier), F.lit(0)).alias("__offset"))
+    cond = [F.col(c).eqNullSafe(F.col(f"__s_{c}")) for c in parts] + [
+        F.col(_BUCKET) == F.col("__s_bucket")]
+    joined = staged.join(offsets, cond, "inner")
+    return joined.select(*[F.col(c) for c in df.columns], (F.col("__offset") + F.col("__in_sum")).alias(name))

@@ -5,14 +5,15 @@ Each public function takes ``(spark, tables_dir)`` and returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.functions.time import DEFAULT_ZONE, epoch_to_instant
 from headway.operators import history as hist
 from headway.operators.flatten import FLAT_POSITION_COLUMNS, flatten_vehicle_positions as _flatten
 from headway.operators.flatten import vehicle_observations
-from headway.operators.snapshots import valid_snapshots, version_table
+from headway.operators.ordered import next_in_order, previous_in_order, running_sum_in_order
+from headway.operators.snapshots import DAY_SECONDS, valid_snapshots, version_table
 from headway.sources.tables import read_snapshots
 
 VEHICLE_KEYS = ["trip_id", "vehicle_id"]
@@ -162,15 +163,21 @@ def _position_points(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max(F.struct("vehicle_latitude", "vehicle_longitude")).alias("p"))
 
 
-def vehicle_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distance (haversine) and speed of each vehicle between consecutive observed positions."""
+def _consecutive_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each position with the vehicle's next one (ordered per vehicle in day buckets of epochs)."""
     points = _position_points(spark, tables_dir)
-    w = Window.partitionBy("data_id", "vehicle_id").orderBy("position_epoch")
-    pairs = points.select(
+    bucket = F.floor(F.col("position_epoch") / DAY_SECONDS)
+    pairs = next_in_order(
+        points, ["data_id", "vehicle_id"], "position_epoch", ["position_epoch", "p"], bucket)
+    return pairs.where(F.col("next_position_epoch").isNotNull()).select(
         "data_id", "vehicle_id",
-        F.col("position_epoch").alias("from_epoch"), F.col("p").alias("a"),
-        F.lead("position_epoch").over(w).alias("to_epoch"), F.lead("p").over(w).alias("b"),
-    ).where(F.col("to_epoch").isNotNull())
+        F.col("position_epoch").alias("from_epoch"), F.col("next_position_epoch").alias("to_epoch"),
+        F.col("p").alias("a"), F.col("next_p").alias("b"))
+
+
+def vehicle_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distance (haversine) and speed of each vehicle between consecutive observed positions."""
+    pairs = _consecutive_points(spark, tables_dir)
     meters = _great_circle_m(
         F.col("a.vehicle_latitude"), F.col("a.vehicle_longitude"),
         F.col("b.vehicle_latitude"), F.col("b.vehicle_longitude"))
@@ -180,19 +187,29 @@ def vehicle_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def vehicle_trip_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Runs of consecutive feed versions in which a vehicle served the same trip."""
+    """Runs of consecutive feed versions in which a vehicle served the same trip.
+
+    Gaps and islands per vehicle, ordered in day buckets of versions: the
+    previous observation comes from a bucketed neighbour lookup and the run
+    number from a bucketed running sum, so a vehicle's whole history is never
+    sorted in one task.
+    """
     valid = valid_snapshots(read_snapshots(spark, tables_dir, "vehicle"))
     versions = version_table(valid).select("data_id", "version", "prev_version")
     rows = vehicle_observations(valid).where(F.col("vehicle_id").isNotNull()).select(
         "data_id", "vehicle_id", "trip_id", "version", "pos")
     rows = rows.join(versions, ["data_id", "version"], "inner")
-    w = Window.partitionBy("data_id", "vehicle_id").orderBy("version", "pos")
-    prev_version = F.lag("version").over(w)
-    prev_trip = F.lag("trip_id").over(w)
-    consecutive = (prev_version == F.col("version")) | (prev_version == F.col("prev_version"))
-    opens = prev_version.isNull() | ~consecutive | ~prev_trip.eqNullSafe(F.col("trip_id"))
-    runs = rows.withColumn("__opens", opens.cast("int")).withColumn(
-        "__run", F.sum("__opens").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    key, order = ["data_id", "vehicle_id"], ["version", "pos"]
+    bucket = F.floor(F.col("version") / DAY_SECONDS)
+    staged = previous_in_order(rows, key, order, ["version", "trip_id"], bucket, prefix="__last_")
+    consecutive = (F.col("__last_version") == F.col("version")) | (
+        F.col("__last_version") == F.col("prev_version"))
+    opens = (
+        F.col("__last_version").isNull() | ~consecutive
+        | ~F.col("__last_trip_id").eqNullSafe(F.col("trip_id"))
+    )
+    staged = staged.withColumn("__opens", opens.cast("int"))
+    runs = running_sum_in_order(staged, key, order, "__opens", bucket, "__run")
     return runs.groupBy("data_id", "vehicle_id", "__run").agg(
         F.first("trip_id").alias("trip_id"),
         F.min("version").alias("first_version"),
@@ -256,11 +273,7 @@ def vehicle_reporting_gaps(spark: SparkSession, tables_dir: str, min_gap_s: int
     Uses the same deduplicated positions as the segments; one row per gap with
     its bounds and length.
     """
-    points = _position_points(spark, tables_dir)
-    w = Window.partitionBy("data_id", "vehicle_id").orderBy("position_epoch")
-    pairs = points.select(
-        "data_id", "vehicle_id", F.col("position_epoch").alias("from_epoch"),
-        F.lead("position_epoch").over(w).alias("to_epoch"))
+    pairs = _consecutive_points(spark, tables_dir)
     return pairs.where(F.col("to_epoch") - F.col("from_epoch") > min_gap_s).select(
         "data_id", "vehicle_id", "from_epoch", "to_epoch",
         (F.col("to_epoch") - F.col("from_epoch")).alias("gap_s"))

@@ -8,7 +8,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from headway.operators.ordered import max_before, next_in_order, previous_in_order, rank_in_order
+from headway.operators.ordered import (
+    max_before,
+    next_in_order,
+    previous_in_order,
+    rank_in_order,
+    running_sum_in_order,
+)
 
 
 @pytest.fixture(scope="module")
@@ -40,11 +46,13 @@ def test_rank_and_running_max(spark, sequence, width):
     w = Window.partitionBy("feed").orderBy("o")
     expected = sequence.select(
         "feed", "o", F.row_number().over(w).cast("bigint").alias("rank"),
-        F.max("n").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("before"))
+        F.max("n").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
+        F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("total"))
     bucket = F.floor(F.col("o") / width)
     ranked = rank_in_order(sequence, ["feed"], "o", bucket)
     got = max_before(ranked, ["feed"], ["o"], "n", bucket, "before")
+    got = running_sum_in_order(got, ["feed"], ["o"], "n", bucket, "total")
     def key(r):
         return (r.feed or "", r.o)
-    assert sorted(got.select("feed", "o", "rank", "before").collect(), key=key) == sorted(
+    assert sorted(got.select("feed", "o", "rank", "before", "total").collect(), key=key) == sorted(
         expected.collect(), key=key)
