@@ -65,8 +65,13 @@ def changed_blob_stream(successful: DataFrame) -> DataFrame:
         keep_changed, schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
-def read_polls_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
-    """Landed poll files (Parquet, the ``feed_polls`` layout) as a stream."""
+# Landed files per micro-batch: bounds the rows one feed brings into the
+# per-feed state step when a backlog is replayed (a poll cycle lands one file).
+FILES_PER_BATCH = 64
+
+
+def read_polls_stream(spark: SparkSession, landing: str, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
+    """Landed poll files (Parquet, the ``feed_polls`` layout) as a stream, at most ``files_per_batch`` at a time."""
     reader = spark.readStream.schema(POLL_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -75,7 +80,7 @@ def read_polls_stream(spark: SparkSession, landing: str, files_per_batch: int |
 
 def start_changed_blobs(
     spark: SparkSession, landing: str, output: str, checkpoint: str,
-    files_per_batch: int | None = None, trigger: dict | None = None,
+    files_per_batch: int | None = FILES_PER_BATCH, trigger: dict | None = None,
 ) -> StreamingQuery:
     """Stream the consecutive blob-id dedup into ``output`` (one write per micro-batch)."""
     ok = ing.with_outcome(read_polls_stream(spark, landing, files_per_batch), with_json=False).where("ok")
@@ -90,7 +95,7 @@ def start_changed_blobs(
 
 def start_ingest(
     spark: SparkSession, landing: str, ingest_path: str, rejects_path: str, checkpoint: str,
-    files_per_batch: int | None = None, trigger: dict | None = None,
+    files_per_batch: int | None = FILES_PER_BATCH, trigger: dict | None = None,
 ) -> StreamingQuery:
     """The continuous ingest: landed polls to ingest-table rows, with rejects, in one query.
 
