@@ -128,6 +128,20 @@ def _decode_batches(descriptor_set: bytes | None, flag: str | None, keep_content
     return decode
 
 
+def spread_for_python(df: DataFrame) -> DataFrame:
+    """Spread rows over at least twice the cluster's cores before a Python-heavy step.
+
+    Decoding in Python costs far more per byte than moving the bytes, and a
+    landed table can arrive as a few large row groups that would otherwise
+    decode in a few tasks.  Inputs that already have enough partitions are
+    left alone.
+    """
+    wanted = 2 * df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= wanted:
+        return df
+    return df.repartition(wanted)
+
+
 def decode_feed(
     polls: DataFrame,
     descriptor_set: bytes | None = None,
@@ -151,6 +165,7 @@ def decode_feed(
     if only_where is not None:
         flag = "__decode"
         polls = polls.withColumn(flag, F.coalesce(only_where, F.lit(False)))
+    polls = spread_for_python(polls)
     fields = [f for f in polls.schema.fields if keep_content or f.name != "content"]
     schema = StructType(fields + DECODE_FIELDS)
     out = polls.mapInArrow(_decode_batches(descriptor_set, flag, keep_content, with_json), schema)
@@ -215,14 +230,25 @@ def ingest_envelope(tagged: DataFrame, json_col: str = "tagged_json") -> DataFra
     """The ingest record of each tagged message that has a header timestamp.
 
     ``update_ts`` is the header timestamp as an unshifted instant,
-    ``update_micros`` the same in microseconds, ``data_id`` is read from the
-    payload (``<unknown>`` when missing) and ``payload`` is the tagged JSON as VARIANT.
+    ``update_micros`` the same in microseconds, ``data_id`` is the payload's
+    (``<unknown>`` when missing) and ``payload`` is the tagged JSON as VARIANT.
+    When the decoded ``header_timestamp`` and ``data_id`` columns are present
+    they are used instead of searching the JSON text (the tagged payload holds
+    the same values).
     """
-    header_ts = F.get_json_object(F.col(json_col), "$.header.timestamp")
+    text = F.col(json_col)
+    if "header_timestamp" in tagged.columns:
+        header_ts = F.col("header_timestamp")
+    else:
+        header_ts = F.get_json_object(text, "$.header.timestamp")
+    if "data_id" in tagged.columns:
+        data_id = F.col("data_id")
+    else:
+        data_id = F.get_json_object(text, "$.data_id")
     return tagged.where(header_ts.isNotNull()).select(
         "*",
         epoch_to_instant(header_ts).alias("update_ts"),
         epoch_to_micros(header_ts).alias("update_micros"),
-        F.coalesce(F.get_json_object(F.col(json_col), "$.data_id"), F.lit("<unknown>")).alias("__payload_data_id"),
-        F.parse_json(F.col(json_col)).alias("payload"),
+        F.coalesce(data_id, F.lit("<unknown>")).alias("__payload_data_id"),
+        F.parse_json(text).alias("payload"),
     )

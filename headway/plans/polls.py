@@ -121,22 +121,26 @@ def ingest_records(polls: DataFrame, bucket_width: int = ing.SEQ_BUCKET_WIDTH):
     """The whole live chain over landed polls: ``(records, rejects)``.
 
     ``records`` has one row per accepted changed blob with a header timestamp;
-    ``rejects`` one row per failed poll with its stage.  Copies of a landed
-    poll are removed on narrow columns only: among successes the changed-blob
-    test drops a copy (same sequence number and blob id), so the decoded
-    payloads are never shuffled for deduplication.
+    ``rejects`` one row per failed poll with its stage.
+
+    Building the message JSON is most of the cost of decoding, and only
+    changed blobs need it.  So the first pass only parses, and its narrow
+    outcome (ids, blob id, stage) is written once to the shared folder; the
+    consecutive-blob test runs on those narrow rows; then only the kept polls'
+    bytes are decoded to JSON.  Copies of a landed poll share sequence number
+    and blob id, so the test keeps at most one of them.
     """
-    # Decoding is the expensive step and its result feeds both the ordered
-    # comparison (twice) and the rejects: materialise it once in the shared
-    # checkpoint folder.  The raw content is not kept.
-    staged = materialize(ing.with_outcome(polls), "decoded_polls")
-    ok = staged.where("ok")
-    kept = ing.changed_blobs(ok, bucket_width)
-    records = ing.ingest_envelope(ing.tag_provenance(kept)).select(
+    outcome = materialize(ing.with_outcome(polls, with_json=False).select(
+        "poll_id", "data_id", "poll_seq", "polled_at", "blob_id", "stage", "ok",
+        F.coalesce("decode_error", "error").alias("detail")), "poll_outcomes")
+    kept = ing.changed_blobs(
+        outcome.where("ok").select("poll_id", "data_id", "poll_seq", "blob_id"), bucket_width)
+    contents = drop_copies(polls.select("poll_id", "content"), ["poll_id"]).join(kept, "poll_id", "inner")
+    decoded = ing.decode_feed(contents)
+    records = ing.ingest_envelope(ing.tag_provenance(decoded)).select(
         "update_ts", F.col("__payload_data_id").alias("data_id"), "blob_id", "payload")
-    rejects = staged.where(~F.col("ok")).select(
-        "poll_id", "data_id", "poll_seq", "polled_at", "stage",
-        F.coalesce("decode_error", "error").alias("detail")).dropDuplicates(["poll_id"])
+    rejects = outcome.where(~F.col("ok")).select(
+        "poll_id", "data_id", "poll_seq", "polled_at", "stage", "detail").dropDuplicates(["poll_id"])
     return records, rejects
 
 
