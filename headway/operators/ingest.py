@@ -133,9 +133,11 @@ def spread_for_python(df: DataFrame) -> DataFrame:
 
     Decoding in Python costs far more per byte than moving the bytes, and a
     landed table can arrive as a few large row groups that would otherwise
-    decode in a few tasks.  Inputs that already have enough partitions are
-    left alone.
+    decode in a few tasks.  Inputs that already have enough partitions, and
+    streams (whose micro-batches are small), are left alone.
     """
+    if df.isStreaming:
+        return df
     wanted = 2 * df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= wanted:
         return df
