@@ -5,14 +5,14 @@ Each public function takes ``(spark, tables_dir)`` and returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from headway.functions.time import DEFAULT_ZONE, epoch_to_instant
 from headway.operators import history as hist
 from headway.operators.flatten import FLAT_POSITION_COLUMNS, flatten_vehicle_positions as _flatten
 from headway.operators.flatten import vehicle_observations
-from headway.operators.ordered import next_in_order, previous_in_order, running_sum_in_order
+from headway.operators.ordered import next_in_order
 from headway.operators.snapshots import DAY_SECONDS, valid_snapshots, version_table
 from headway.sources.tables import read_snapshots
 
@@ -189,27 +189,22 @@ def vehicle_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vehicle_trip_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of consecutive feed versions in which a vehicle served the same trip.
 
-    Gaps and islands per vehicle, ordered in day buckets of versions: the
-    previous observation comes from a bucketed neighbour lookup and the run
-    number from a bucketed running sum, so a vehicle's whole history is never
-    sorted in one task.
+    Gaps and islands per vehicle.  A vehicle has about one row per snapshot of
+    its feed, so its window partition holds only its own observations (a small
+    share of the feed's rows, however large the feed); rows without a vehicle
+    id are left out before the shuffle.
     """
     valid = valid_snapshots(read_snapshots(spark, tables_dir, "vehicle"))
     versions = version_table(valid).select("data_id", "version", "prev_version")
     rows = vehicle_observations(valid).where(F.col("vehicle_id").isNotNull()).select(
         "data_id", "vehicle_id", "trip_id", "version", "pos")
     rows = rows.join(versions, ["data_id", "version"], "inner")
-    key, order = ["data_id", "vehicle_id"], ["version", "pos"]
-    bucket = F.floor(F.col("version") / DAY_SECONDS)
-    staged = previous_in_order(rows, key, order, ["version", "trip_id"], bucket, prefix="__last_")
-    consecutive = (F.col("__last_version") == F.col("version")) | (
-        F.col("__last_version") == F.col("prev_version"))
-    opens = (
-        F.col("__last_version").isNull() | ~consecutive
-        | ~F.col("__last_trip_id").eqNullSafe(F.col("trip_id"))
-    )
-    staged = staged.withColumn("__opens", opens.cast("int"))
-    runs = running_sum_in_order(staged, key, order, "__opens", bucket, "__run")
+    w = Window.partitionBy("data_id", "vehicle_id").orderBy("version", "pos")
+    last_version = F.lag("version").over(w)
+    consecutive = (last_version == F.col("version")) | (last_version == F.col("prev_version"))
+    opens = last_version.isNull() | ~consecutive | ~F.lag("trip_id").over(w).eqNullSafe(F.col("trip_id"))
+    runs = rows.withColumn("__opens", opens.cast("int")).withColumn(
+        "__run", F.sum("__opens").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     return runs.groupBy("data_id", "vehicle_id", "__run").agg(
         F.first("trip_id").alias("trip_id"),
         F.min("version").alias("first_version"),
