@@ -129,19 +129,21 @@ def _decode_batches(descriptor_set: bytes | None, flag: str | None, keep_content
 
 
 def spread_for_python(df: DataFrame) -> DataFrame:
-    """Spread rows over at least twice the cluster's cores before a Python-heavy step.
-
-    Decoding in Python costs far more per byte than moving the bytes, and a
-    landed table can arrive as a few large row groups that would otherwise
-    decode in a few tasks.  Inputs that already have enough partitions, and
-    streams (whose micro-batches are small), are left alone.
+    """Spread rows evenly over shuffle partitions before a Python-heavy step.
+
+    Decoding in Python costs far more per byte than moving the bytes (roughly
+    2 MB/s per core against the shuffle's hundreds), and a landed table can
+    arrive as a few large row groups that would otherwise decode in a few
+    tasks.  Hashing on the poll id (unique per landed poll) over
+    ``spark.sql.shuffle.partitions`` partitions evens the work out (the
+    setting is sized to the data, as for any shuffle).  Streams are left
+    alone: their micro-batches are small.
     """
     if df.isStreaming:
         return df
-    wanted = 2 * df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= wanted:
-        return df
-    return df.repartition(wanted)
+    key = "poll_id" if "poll_id" in df.columns else df.columns[0]
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(partitions, F.col(key))
 
 
 def decode_feed(

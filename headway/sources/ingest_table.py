@@ -10,6 +10,8 @@ pruning.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,13 +21,34 @@ INGEST_COLUMNS = ["update_ts", "data_id", "blob_id", "payload"]
 BATCH_COLUMN = "ingest_batch"
 
 
+@contextmanager
+def unshredded_variants(spark: SparkSession):
+    """Write VARIANT columns whole rather than shredded into typed sub-columns.
+
+    Feed messages are large documents with hundreds of entities that are read
+    whole; shredding them costs several times the write and read time and
+    saves nothing.  The session setting is restored afterwards.
+    """
+    key = "spark.sql.variant.writeShredding.enabled"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
 def write_batch(df: DataFrame, path: str, batch_id: str, partition_cols=("data_id",)) -> None:
     """Write one batch under ``<partitions>/ingest_batch=<id>/``, replacing only that batch's files."""
-    (df.withColumn(BATCH_COLUMN, F.lit(str(batch_id)))
-       .write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_cols, BATCH_COLUMN)
-       .parquet(path))
+    with unshredded_variants(df.sparkSession):
+        (df.withColumn(BATCH_COLUMN, F.lit(str(batch_id)))
+           .write.mode("overwrite")
+           .option("partitionOverwriteMode", "dynamic")
+           .partitionBy(*partition_cols, BATCH_COLUMN)
+           .parquet(path))
 
 
 def append_ingest(records: DataFrame, path: str, batch_id: str) -> None:

@@ -47,7 +47,10 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
     :func:`shared_dir` and read back: later scans prune columns and nested
     fields, and adaptive execution sees real sizes.
     """
+    from headway.sources.ingest_table import unshredded_variants
+
     spark = df.sparkSession
     path = run_dir(spark, job)
-    df.write.parquet(path)
+    with unshredded_variants(spark):
+        df.write.parquet(path)
     return spark.read.parquet(path)
