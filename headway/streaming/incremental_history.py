@@ -8,12 +8,14 @@ open history rows are fed back in as a snapshot at the cursor version
 (keeping their original ``__START_AT``), followed by the new snapshots, and
 the type-2 rules run over that sequence.
 
-State lives in three tables partitioned by run number: ``closed`` rows
-(append-only), ``open`` rows and the per-feed ``cursor`` (both complete per
-run).  A run writes ``closed``, then ``open``, then ``cursor``; a run counts
-as committed once its cursor partition exists.  A retried run rewrites its
-own partitions (dynamic partition overwrite), so a crash at any point leaves
-the last committed run intact and the retry is idempotent.
+State lives in two tables partitioned by run number: ``rows`` (the rows a
+run closed, and the complete set of rows open after it, told apart by an
+``is_open`` partition) and the per-feed ``cursor``.  A run writes its rows,
+then its cursor; a run counts as committed once its cursor partition exists.
+The history as of run n is every closed row of runs up to n plus the open
+rows of run n.  A retried run rewrites its own partitions (dynamic partition
+overwrite), so a crash at any point leaves the last committed run intact and
+the retry is idempotent.
 """
 
 from __future__ import annotations
@@ -60,8 +62,11 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
         return None
 
 
+OPEN = "is_open"
+
+
 def _paths(state: str):
-    return (os.path.join(state, name) for name in ("closed", "open", "cursor"))
+    return os.path.join(state, "rows"), os.path.join(state, "cursor")
 
 
 def committed_run(spark: SparkSession, state: str) -> int | None:
@@ -72,43 +77,48 @@ def committed_run(spark: SparkSession, state: str) -> int | None:
     return cursor.agg(F.max(RUN)).collect()[0][0]
 
 
+def _rows(spark: SparkSession, state: str) -> DataFrame | None:
+    return _read(spark, os.path.join(state, "rows"), f"{VEHICLE_HISTORY_DDL}, {RUN} INT, {OPEN} BOOLEAN")
+
+
+def _as_of_run(rows: DataFrame, run: int) -> DataFrame:
+    """Closed rows of every run up to ``run`` and the open rows written by ``run``."""
+    return rows.where(
+        (~F.col(OPEN) & (F.col(RUN) <= run)) | (F.col(OPEN) & (F.col(RUN) == run))
+    )
+
+
 def read_history(spark: SparkSession, state: str) -> DataFrame:
     """The history as of the last committed run."""
-    closed_p, open_p, _ = _paths(state)
     run = committed_run(spark, state)
-    schema = f"{VEHICLE_HISTORY_DDL}, {RUN} INT"
-    if run is None:
+    rows = _rows(spark, state)
+    if run is None or rows is None:
         return spark.createDataFrame([], VEHICLE_HISTORY_DDL)
-    closed = _read(spark, closed_p, schema)
-    opened = _read(spark, open_p, schema)
-    parts = []
-    if closed is not None:
-        parts.append(closed.where(F.col(RUN) <= run))
-    if opened is not None:
-        parts.append(opened.where(F.col(RUN) == run))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.drop(RUN)
+    return _as_of_run(rows, run).drop(RUN, OPEN)
 
 
 def apply_landed(spark: SparkSession, landed: DataFrame, state: str, zone: str = DEFAULT_ZONE) -> int | None:
-    """Apply every newly accepted version among ``landed`` snapshot rows; returns the committed run."""
-    closed_p, open_p, cursor_p = _paths(state)
+    """Apply every newly accepted version among ``landed`` snapshot rows; returns the committed run.
+
+    Each run writes its closed and open rows in one go (partitioned by run
+    and open flag), then the cursor; the cursor partition commits the run.
+    """
+    rows_p, cursor_p = _paths(state)
     run = committed_run(spark, state)
     cursor = None
     seeds = None
     if run is not None:
         cursor = _read(spark, cursor_p, f"data_id STRING, cursor BIGINT, {RUN} INT").where(
             F.col(RUN) == run).drop(RUN)
-        opened = _read(spark, open_p, f"{VEHICLE_HISTORY_DDL}, {RUN} INT")
-        if opened is not None:
-            seeds = opened.where(F.col(RUN) == run).drop(RUN)
+        stored = _rows(spark, state)
+        if stored is not None:
+            seeds = stored.where(F.col(OPEN) & (F.col(RUN) == run)).drop(RUN, OPEN)
 
     accepted = accepted_files(landed)
     if cursor is not None:
         accepted = accepted.join(cursor, "data_id", "left").where(
             F.col("cursor").isNull() | (F.col("version") > F.col("cursor"))).drop("cursor")
+    accepted = materialize(accepted.select("data_id", "path", "version"), "accepted_versions")
     if accepted.isEmpty():
         return run
 
@@ -130,17 +140,14 @@ def apply_landed(spark: SparkSession, landed: DataFrame, state: str, zone: str =
 
     new_cursor = version_rows.groupBy("data_id").agg(F.max("version").alias("cursor"))
     nxt = 0 if run is None else run + 1
-    # Computed once, then split into the closed and open tables.
-    history = materialize(history, "vehicle_history_run")
-    _write_run(history.where(F.col(hist.END).isNotNull()), closed_p, nxt)
-    _write_run(history.where(F.col(hist.END).isNull()), open_p, nxt)
+    _write_run(history.withColumn(OPEN, F.col(hist.END).isNull()), rows_p, nxt, [OPEN])
     _write_run(new_cursor, cursor_p, nxt)
     return nxt
 
 
-def _write_run(df: DataFrame, path: str, run: int) -> None:
+def _write_run(df: DataFrame, path: str, run: int, extra_partitions=()) -> None:
     (df.withColumn(RUN, F.lit(run)).write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic").partitionBy(RUN).parquet(path))
+       .option("partitionOverwriteMode", "dynamic").partitionBy(RUN, *extra_partitions).parquet(path))
 
 
 def start_incremental_history(
