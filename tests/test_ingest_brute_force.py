@@ -127,3 +127,34 @@ def test_feed_outages_equal_brute_force(spark, data_dir, dataset):
                 expected.add((feed, a.replace(tzinfo=None), b.replace(tzinfo=None), gap))
     got = {(r.data_id, r.last_ok_at, r.next_ok_at, r.gap_s) for r in polls.feed_outages(spark, tables_dir).collect()}
     assert got == expected
+
+
+def test_payload_positions_equal_flattened_brute_force(spark, data_dir):
+    tables_dir = os.path.join(data_dir, "sf0.01")
+    catalog = duckdb.sql(
+        f"SELECT data_id FROM read_parquet('{os.path.join(tables_dir, 'feed_catalog.parquet')}') "
+        f"WHERE feed_name = 'vehicle_positions'").fetchall()
+    vehicle_feeds = {r[0] for r in catalog}
+
+    def local(epoch):
+        if epoch is None:
+            return None
+        from zoneinfo import ZoneInfo
+
+        instant = dt.datetime.fromtimestamp(int(epoch), tz=dt.timezone.utc)
+        return instant.astimezone(ZoneInfo("America/Edmonton")).replace(tzinfo=None)
+
+    expected = []
+    for _, data_id, blob, payload in brute_force(os.path.join(tables_dir, "feed_polls.parquet")):
+        if data_id not in vehicle_feeds:
+            continue
+        message = json.loads(payload)
+        for e in message.get("entity", []):
+            v = e.get("vehicle", {})
+            expected.append((
+                data_id, blob, e.get("id"), v.get("trip", {}).get("tripId"), v.get("vehicle", {}).get("id"),
+                local(message["header"].get("timestamp")), local(v.get("timestamp")),
+                v.get("position", {}).get("latitude"), v.get("position", {}).get("longitude"),
+            ))
+    got = [tuple(r) for r in polls.payload_to_positions(spark, tables_dir).collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
