@@ -179,3 +179,50 @@ def running_sum_in_order(
         F.col(_BUCKET) == F.col("__s_bucket")]
     joined = staged.join(offsets, cond, "inner")
     return joined.select(*[F.col(c) for c in df.columns], (F.col("__offset") + F.col("__in_sum")).alias(name))
+
+
+def neighbours_in_order(
+    df: DataFrame,
+    partition_cols: Sequence[str],
+    order_col: str | Sequence[str],
+    value_cols: Sequence[str],
+    bucket: Column,
+) -> DataFrame:
+    """Add ``prev_<c>`` and ``next_<c>`` for each value column in one pass.
+
+    Same result as :func:`previous_in_order` followed by :func:`next_in_order`,
+    with one window over the buckets and one small per-bucket table carrying
+    each bucket's first and last values to its neighbours.
+    """
+    parts = list(partition_cols)
+    order = [order_col] if isinstance(order_col, str) else list(order_col)
+    within = Window.partitionBy(*parts, _BUCKET).orderBy(*order)
+    staged = df.withColumn(_BUCKET, bucket).select(
+        "*",
+        F.lag(F.lit(True)).over(within).isNull().alias("__first"),
+        F.lead(F.lit(True)).over(within).isNull().alias("__last"),
+        *[F.lag(c).over(within).alias(f"__lag_{c}") for c in value_cols],
+        *[F.lead(c).over(within).alias(f"__lead_{c}") for c in value_cols],
+    )
+    values = F.struct(*value_cols)
+    edges = staged.where(F.col("__first") | F.col("__last")).groupBy(*parts, _BUCKET).agg(
+        F.max_by(F.when(F.col("__first"), values), F.col("__first").cast("int")).alias("__head"),
+        F.max_by(F.when(F.col("__last"), values), F.col("__last").cast("int")).alias("__tail"),
+    )
+    across = Window.partitionBy(*parts).orderBy(_BUCKET)
+    edges = edges.select(
+        *[F.col(c).alias(f"__s_{c}") for c in parts],
+        F.col(_BUCKET).alias("__s_bucket"),
+        F.lag("__tail").over(across).alias("__before"),
+        F.lead("__head").over(across).alias("__after"),
+    )
+    cond = [F.col(c).eqNullSafe(F.col(f"__s_{c}")) for c in parts] + [
+        F.col(_BUCKET) == F.col("__s_bucket")]
+    joined = staged.join(edges, cond, "left")
+    return joined.select(
+        *[F.col(c) for c in df.columns],
+        *[F.when(F.col("__first"), F.col("__before")[c]).otherwise(F.col(f"__lag_{c}")).alias(f"prev_{c}")
+          for c in value_cols],
+        *[F.when(F.col("__last"), F.col("__after")[c]).otherwise(F.col(f"__lead_{c}")).alias(f"next_{c}")
+          for c in value_cols],
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from headway.functions.paths import directory_name_of, file_version
 from headway.operators.copies import drop_copies
-from headway.operators.ordered import next_in_order, previous_in_order
+from headway.operators.ordered import neighbours_in_order
 
 DAY_SECONDS = 86_400
 
@@ -62,8 +62,7 @@ def version_table(valid: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFr
     """
     versions = valid.select("data_id", "version").distinct()
     bucket = F.floor(F.col("version") / bucket_seconds)
-    with_next = next_in_order(versions, ["data_id"], "version", ["version"], bucket)
-    return previous_in_order(with_next, ["data_id"], "version", ["version"], bucket)
+    return neighbours_in_order(versions, ["data_id"], "version", ["version"], bucket)
 
 
 def snapshot_verdicts(snapshots: DataFrame) -> DataFrame:

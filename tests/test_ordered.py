@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from headway.operators.ordered import (
     max_before,
+    neighbours_in_order,
     next_in_order,
     previous_in_order,
     rank_in_order,
@@ -35,10 +36,14 @@ def test_previous_and_next_equal_lag_and_lead(spark, sequence, width):
         "feed", "o", F.lag("v").over(w).alias("prev_v"), F.lead("v").over(w).alias("next_v"))
     bucket = F.floor(F.col("o") / width)
     got = next_in_order(previous_in_order(sequence, ["feed"], "o", ["v"], bucket), ["feed"], "o", ["v"], bucket)
+    both = neighbours_in_order(sequence, ["feed"], "o", ["v"], bucket)
+
     def key(r):
         return (r.feed or "", r.o)
     assert sorted(got.select("feed", "o", "prev_v", "next_v").collect(), key=key) == sorted(
         expected.collect(), key=key)
+    assert sorted(both.select("feed", "o", "prev_v", "next_v").collect(), key=key) == sorted(
+        expected.collect(), key=key)
 
 
 @pytest.mark.parametrize("width", [1, 13, 100_000])
