@@ -232,3 +232,21 @@ def prediction_accuracy_by_horizon(spark: SparkSession, tables_dir: str, bucket_
         F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY abs(error_s))").cast("bigint").alias("p90_abs_error_s"),
         F.avg((F.col("error_s") < 0).cast("double")).alias("early_share"),
     )
+
+
+def alert_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of predicted stop visits under an active alert, per agency and UTC day of the snapshot.
+
+    A visit is one (feed, version, trip, stop sequence); it is covered when
+    :func:`alerted_stop_visits` lists it for at least one alert.
+    """
+    key = ["data_id", "version", "trip_id", "stop_sequence"]
+    catalog = read_table(spark, tables_dir, "feed_catalog").select("data_id", "agency_id")
+    visits = fl.flatten_trip_updates(_valid(spark, tables_dir, "trip")).select(*key).distinct()
+    covered = alerted_stop_visits(spark, tables_dir).select(*key).distinct().withColumn("__covered", F.lit(1))
+    marked = visits.join(covered, key, "left").join(catalog, "data_id", "inner")
+    day = F.date_from_unix_date(F.floor(F.col("version") / 86_400).cast("int"))
+    return marked.groupBy("agency_id", day.alias("day")).agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.count("__covered").alias("alerted_visits"),
+    ).withColumn("share", F.col("alerted_visits") / F.col("visits"))

@@ -40,3 +40,24 @@ def test_prediction_accuracy_by_horizon(spark, data_dir, dataset):
                                         round(r.early_share, 6))
            for r in alerts_trips.prediction_accuracy_by_horizon(spark, tables_dir).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("dataset", ["sf0.1"])
+def test_alert_coverage_counts_visits_and_covered_ones(spark, data_dir, dataset):
+    import datetime as dt
+
+    tables_dir = os.path.join(data_dir, dataset)
+    visits = {(r.data_id, r.version, r.trip_id, r.stop_sequence)
+              for r in alerts_trips.flatten_trip_updates(spark, tables_dir).collect()}
+    covered = {(r.data_id, r.version, r.trip_id, r.stop_sequence)
+               for r in alerts_trips.alerted_stop_visits(spark, tables_dir).collect()}
+    agency = {r.data_id: r.agency_id for r in spark.read.parquet(
+        os.path.join(tables_dir, "feed_catalog.parquet")).collect()}
+    expected = defaultdict(lambda: [0, 0])
+    for v in visits:
+        k = (agency[v[0]], dt.date(1970, 1, 1) + dt.timedelta(days=v[1] // 86_400))
+        expected[k][0] += 1
+        expected[k][1] += v in covered
+    got = {(r.agency_id, r.day): [r.visits, r.alerted_visits] for r in
+           alerts_trips.alert_coverage(spark, tables_dir).collect()}
+    assert got == dict(expected)
