@@ -121,6 +121,14 @@ def test_tag_provenance_and_envelope(spark):
     assert tagged[1] == '{"blob_id": "B", "data_id": "abcd-1234"}'
     full = json.loads(tagged[0])
     assert list(full)[-2:] == ["blob_id", "data_id"] and full["blob_id"] == "A"
+    # Exactly the text of the message JSON with the two keys appended.
+    from google.protobuf import json_format
+
+    parsed = feed_message_class()()
+    parsed.ParseFromString(message())
+    appended = json_format.MessageToDict(parsed)
+    appended["blob_id"], appended["data_id"] = "A", "abcd-1234"
+    assert tagged[0] == json.dumps(appended)
     assert tagged[0].startswith('{"header": {"gtfsRealtimeVersion": "2.0"')
     env = ing.ingest_envelope(ing.tag_provenance(ok)).collect()
     assert len(env) == 1 and env[0].update_micros == 1704067200 * 1_000_000
