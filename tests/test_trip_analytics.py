@@ -61,3 +61,27 @@ def test_alert_coverage_counts_visits_and_covered_ones(spark, data_dir, dataset)
     got = {(r.agency_id, r.day): [r.visits, r.alerted_visits] for r in
            alerts_trips.alert_coverage(spark, tables_dir).collect()}
     assert got == dict(expected)
+
+
+def test_prediction_accuracy_on_built_snapshots(spark, tmp_path):
+    # Made-up trip updates: one stop predicted at three versions, one late prediction left out.
+    def snap(version, arrival):
+        stop = ((str(arrival),), None, "SCHEDULED", "S1", 5)
+        trip = ("R1", "SCHEDULED", "T1")
+        return (f"/landing/trip-0001/{version}.json", f"{version}.json", None,
+                ("2.0", "FULL_DATASET", str(version)), [("T1", (trip, [stop]))])
+
+    schema = (
+        "path STRING, file_name STRING, modified_at TIMESTAMP, "
+        "header STRUCT<gtfsRealtimeVersion: STRING, incrementality: STRING, timestamp: STRING>, "
+        "entity ARRAY<STRUCT<id: STRING, tripUpdate: STRUCT<"
+        "trip: STRUCT<routeId: STRING, scheduleRelationship: STRING, tripId: STRING>, "
+        "stopTimeUpdate: ARRAY<STRUCT<arrival: STRUCT<time: STRING>, departure: STRUCT<time: STRING>, "
+        "scheduleRelationship: STRING, stopId: STRING, stopSequence: BIGINT>>>>>")
+    rows = [snap(1000, 2000), snap(1400, 2100), snap(1800, 2200)]
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "trip_snapshots.parquet"))
+    got = {r.horizon_min: (r.predictions, r.mean_abs_error_s, r.p90_abs_error_s, r.early_share)
+           for r in alerts_trips.prediction_accuracy_by_horizon(spark, str(tmp_path)).collect()}
+    # Final arrival 2200 (version 1800).  Version 1000: horizon 1200 s (20 min), error -200;
+    # version 1400: horizon 800 s (bucket 10 min), error -100.
+    assert got == {20: (1, 200.0, 200, 1.0), 10: (1, 100.0, 100, 1.0)}
