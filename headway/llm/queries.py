@@ -11,6 +11,7 @@ from headway.llm import sharding
 from headway.llm.decontamination import find_contamination
 from headway.llm.jaccard_join import near_duplicates
 from headway.llm.lines import drop_common_lines
+from headway.llm.neighbours import nearest_neighbours
 from headway.llm.packing import pack_documents
 from headway.llm.token_counts import count_tokens
 from headway.llm.toxicity import score_toxicity, train_on
@@ -27,6 +28,11 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
 
 
+def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one, among all others."""
+    return nearest_neighbours(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0, 10)
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as token pieces packed into sequences of 2048."""
     return pack_documents(read_table(spark, tables_dir, "documents"), _tokenizer("word_bpe_49k.json"))
