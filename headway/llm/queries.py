@@ -13,6 +13,7 @@ from headway.llm.jaccard_join import near_duplicates
 from headway.llm.lines import drop_common_lines
 from headway.llm.neighbours import nearest_neighbours
 from headway.llm.packing import pack_documents
+from headway.llm.repeats import remove_repeats
 from headway.llm.token_counts import count_tokens
 from headway.llm.toxicity import score_toxicity, train_on
 from headway.sources.tables import read_table
@@ -50,6 +51,17 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 50 bytes and more that earlier documents hold."""
+    return remove_repeats(read_table(spark, tables_dir, "documents"), 50).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents placed in eight shards by key, and where they would be with a ninth."""
     tree = sharding.balanced_tree(8)
