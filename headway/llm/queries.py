@@ -13,6 +13,8 @@ from headway.llm.jaccard_join import near_duplicates
 from headway.llm.lines import drop_common_lines
 from headway.llm.neighbours import nearest_neighbours
 from headway.llm.packing import pack_documents
+from headway.llm.personal_data import find_personal_data
+from headway.llm.personal_data import train_on as train_personal_data
 from headway.llm.repeats import remove_repeats
 from headway.llm.token_counts import count_tokens
 from headway.llm.toxicity import score_toxicity, train_on
@@ -74,6 +76,29 @@ def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates(read_table(spark, tables_dir, "documents"))
 
 
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """E-mail addresses, IP addresses, card and phone numbers in each document: counts and positions.
+
+    Counts and ``base_sha256`` cover the pattern matches, ``spans`` also what the random field adds.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    found = find_personal_data(docs, train_personal_data(docs))
+    by_pattern = F.filter("spans", lambda s: s["by_pattern"])
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id",
+        *[
+            F.size(F.filter(by_pattern, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+            for kind in ("email", "ip", "card", "phone")
+        ],
+        F.sha2(written(by_pattern).cast("binary"), 256).alias("base_sha256"),
+        written(F.col("spans")).alias("spans"),
+    )
+
+
 def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Greedy word-piece counts of each document."""
     return count_tokens(read_table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
