@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from headway.llm.staging import Staging
 from headway.llm.words import mix, runs_of
 
-ANCHOR = 12
+ANCHOR = 8
 #: Bytes of text that are cut into segments at a time, and for which there is one bucket.
 STRETCH = 2_000_000
 BUCKET = 4_000_000
@@ -84,22 +84,27 @@ def find_repeats(segments: np.ndarray, text: np.ndarray, length: int) -> np.ndar
     """Runs of strings, as segments, that also occur in a document with a smaller id."""
     sizes = segments["strings"].astype(np.int64) + length - 1
     begins = np.cumsum(sizes) - sizes
-    at = _spread(begins, segments["strings"].astype(np.int64))
-    hashes = string_hashes(text, length)[at]
-    owner = np.repeat(np.arange(len(segments)), segments["strings"])
+    hashes = np.concatenate([
+        string_hashes(text[begins[some[0]] : begins[some[-1]] + sizes[some[-1]]], length)[
+            _spread(begins[some] - begins[some[0]], segments["strings"][some].astype(np.int64))
+        ]
+        for some in np.array_split(np.arange(len(segments)), min(len(segments), len(text) // 1_000_000 + 1))
+    ])  # some segments at a time, as hashing takes many times the memory of the text
+    owner = np.repeat(np.arange(len(segments), dtype=np.int32), segments["strings"])
     order = np.argsort(hashes)
     ordered = hashes[order]
     first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
     docs = segments["doc"][owner]
     least = np.repeat(np.minimum.reduceat(docs[order], first), np.diff(np.append(first, len(order))))
-    repeated = np.zeros(len(at), bool)
+    repeated = np.zeros(len(hashes), bool)
     repeated[order] = docs[order] > least
     edge = np.concatenate([[True], (repeated[1:] != repeated[:-1]) | (owner[1:] != owner[:-1])])
     starts = np.flatnonzero(edge)
-    counts = np.diff(np.append(starts, len(at)))
+    counts = np.diff(np.append(starts, len(hashes)))
     starts, counts = starts[repeated[starts]], counts[repeated[starts]]
     found = segments[owner[starts]].copy()
-    found["start"] += (at[starts] - begins[owner[starts]]).astype(np.int32)
+    before = np.cumsum(segments["strings"], dtype=np.int64) - segments["strings"]
+    found["start"] += (starts - before[owner[starts]]).astype(np.int32)
     found["strings"] = counts
     return found
 
@@ -126,10 +131,11 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     staging = Staging(docs.sparkSession, "repeats")
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(total / BUCKET))
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(partitions, math.ceil(total / BUCKET))
 
     def deal(rows: list[tuple[int, bytes]]) -> pa.RecordBatch:
-        """The segments of some texts by bucket (packed), and under bucket -1 those already known to be repeats."""
+        """The segments of some texts by bucket, packed; those already known to be repeats come without text, in buckets below 0."""
         rows.sort(key=lambda r: r[0])
         data = np.frombuffer(b"".join(t for _, t in rows), np.uint8)
         ends = np.cumsum([len(t) for _, t in rows])
@@ -145,14 +151,15 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         same = mix(whole[starts] + mix(whole[starts + counts - 1] + counts.astype(np.uint64))) if len(starts) else whole
         _, first, which = np.unique(same, return_index=True, return_inverse=True)
         known = segments["doc"] > segments["doc"][first][which] if len(starts) else np.zeros(0, bool)
-        bucket = np.where(known, -1, (mix(anchors) % np.uint64(buckets)).astype(np.int64))
+        bucket = np.where(known, -1 - rows[0][0] % buckets, (mix(anchors) % np.uint64(buckets)).astype(np.int64))
         order = np.argsort(bucket, kind="stable")
         edges = np.flatnonzero(np.concatenate([[True], np.diff(bucket[order]) != 0])) if len(order) else []
         packer = zstandard.ZstdCompressor(level=3)
         out = []
         for some in np.split(order, edges[1:]) if len(order) else []:
             text = b"" if bucket[some[0]] < 0 else data[_spread(starts[some], counts[some] + length - 1)].tobytes()
-            columns = b"".join(np.ascontiguousarray(segments[some][c]).tobytes() for c in _SEGMENT.names)
+            # Neighbours are much alike, so their differences pack well.
+            columns = b"".join(np.diff(segments[some][c], prepend=_SEGMENT[c].type(0)).tobytes() for c in _SEGMENT.names)
             out.append((int(bucket[some[0]]), len(some), packer.compress(columns + text)))
         return pa.RecordBatch.from_arrays(
             [pa.array([r[i] for r in out], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.binary()))], ["bucket", "n", "packed"]
@@ -177,7 +184,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         data, at = zstandard.ZstdDecompressor().decompress(packed), 0
         segments = np.zeros(n, _SEGMENT)
         for name in _SEGMENT.names:
-            segments[name] = np.frombuffer(data, _SEGMENT[name], n, at)
+            segments[name] = np.cumsum(np.frombuffer(data, _SEGMENT[name], n, at), dtype=_SEGMENT[name])
             at += n * _SEGMENT[name].itemsize
         return segments, np.frombuffer(data, np.uint8, offset=at)
 
@@ -187,18 +194,14 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
             [pa.array(found["doc"]), pa.array(found["text_id"]), pa.array(place)], ["doc_id", "text_id", "place"]
         )
 
-    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for n, packed in zip(batch["n"].to_pylist(), batch["packed"]):
-                yield as_rows(unpack(n, packed.as_py())[0])
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in runs_of(batches, "bucket"):
             own = table["bucket"].to_numpy()
             for rows in np.split(np.arange(len(own)), np.flatnonzero(np.diff(own)) + 1):
                 some = table.slice(rows[0], len(rows))
                 parts = [unpack(n, p.as_py()) for n, p in zip(some["n"].to_pylist(), some["packed"])]
-                yield as_rows(find_repeats(np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts]), length))
+                segments, text = (np.concatenate(p) for p in zip(*parts))
+                yield as_rows(segments if own[rows[0]] < 0 else find_repeats(segments, text, length))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -221,14 +224,13 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
                 ["doc_id", "n_bytes", "spans", "kept"],
             )
 
-    dealt = staging.write(texts.mapInArrow(cut, "bucket long, n long, packed binary"))
-    found = "doc_id long, text_id long, place long"
-    sorted_buckets = dealt.where("bucket >= 0").repartition("bucket").sortWithinPartitions("bucket")
     marks = staging.write(
-        sorted_buckets.mapInArrow(compare, found).union(dealt.where("bucket < 0").mapInArrow(known, found))
+        texts.mapInArrow(cut, "bucket long, n long, packed binary")
+        .repartition(max(partitions, buckets // 4), "bucket").sortWithinPartitions("bucket")
+        .mapInArrow(compare, "doc_id long, text_id long, place long")
         .groupBy("doc_id", "text_id").agg(F.collect_list("place").alias("places"))
     )
-    staging.drop(dealt)
+    staging.free_shuffles()
     size = F.octet_length("text").cast("long")
     text_id = F.shiftleft(F.crc32(F.col("text").cast("binary")), 32).bitwiseOR(size)
     return (

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import gc
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
 from headway.sources.tables import run_dir
@@ -35,3 +38,15 @@ class Staging:
         for table in tables:
             path = jvm.org.apache.hadoop.fs.Path(self._paths.pop(id(table)))
             path.getFileSystem(conf).delete(path, True)
+
+    def free_shuffles(self) -> None:
+        """Let Spark delete the shuffle files behind tables written so far, before the next large shuffle.
+
+        Spark deletes them once the objects that refer to them are collected
+        as garbage, which may otherwise take until long after the job.  Python
+        lets go of its references to them first, hence two turns.
+        """
+        for _ in range(2):
+            gc.collect()
+            self.spark.sparkContext._jvm.System.gc()
+            time.sleep(1.5)
