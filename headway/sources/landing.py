@@ -9,13 +9,17 @@ source lists the directories under a root and returns one row per file:
 and optionally its ``text``.
 
 Batch reads list and read one directory per task, on executors.  As a stream
-the offset is the latest modification time seen (microseconds): each
-micro-batch takes the files modified after the previous offset, so restarts
-on the same checkpoint re-read nothing.  Files must land with their final
-modification time (write, then move into place).
+the offset is a landing time: when a file came to stand where it is, which the
+file system notes by itself and which writers cannot set.  A file moved into
+place with an old modification time is therefore read like any other.  An
+offset is only used once the clock has passed it, so no later file can share
+it.  Restarts on the same checkpoint re-read nothing.  Write files elsewhere
+and move them into place, and leave them alone there: changing a landed file
+or its permissions lands it anew.
 
 Options: ``path`` (the root), ``depth`` (directory levels below the root that
-hold files, default 2, as in ``landing/<feed>/<file>``) and ``text``
+hold files, default 2, as in ``landing/<feed>/<file>``), ``directories``
+(comma-separated names of the directories to read, default all) and ``text``
 (``true`` to return contents, default ``true``).
 """
 
@@ -23,9 +27,13 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
+import time
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
+#: A landing time counts as passed this long after it; file systems note times a few milliseconds late.
+SETTLE_SECONDS = 0.1
+
 SCHEMA = "path STRING, file_name STRING, directory STRING, modified_at TIMESTAMP, size BIGINT, text STRING"
 
 
@@ -33,8 +41,8 @@ def _local(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
-def _directories(root: str, depth: int) -> list[str]:
-    """Directories exactly ``depth`` levels below ``root`` (those that hold the files)."""
+def _directories(root: str, depth: int, names: frozenset[str] = frozenset()) -> list[str]:
+    """Directories exactly ``depth`` levels below ``root`` (those that hold the files), of these names if any are given."""
     level = [root]
     for _ in range(depth):
         nxt = []
@@ -42,7 +50,7 @@ def _directories(root: str, depth: int) -> list[str]:
             with os.scandir(d) as it:
                 nxt.extend(sorted(e.path for e in it if e.is_dir()))
         level = nxt
-    return level
+    return [d for d in level if not names or os.path.basename(d) in names]
 
 
 def _files(directory: str):
@@ -64,53 +72,54 @@ def _row(root: str, entry, with_text: bool):
 
 
 class _DirectoryPartition(InputPartition):
-    def __init__(self, directory: str, after_us: int | None = None, upto_us: int | None = None):
+    def __init__(self, directory: str, after_ns: int | None = None, upto_ns: int | None = None):
         super().__init__(directory)
         self.directory = directory
-        self.after_us = after_us
-        self.upto_us = upto_us
+        self.after_ns = after_ns
+        self.upto_ns = upto_ns
 
 
 def _read_partition(root: str, partition: _DirectoryPartition, with_text: bool):
     for entry in _files(partition.directory):
-        mtime_us = entry.stat().st_mtime_ns // 1000
-        if partition.after_us is not None and mtime_us <= partition.after_us:
+        landed_ns = entry.stat().st_ctime_ns
+        if partition.after_ns is not None and landed_ns <= partition.after_ns:
             continue
-        if partition.upto_us is not None and mtime_us > partition.upto_us:
+        if partition.upto_ns is not None and landed_ns > partition.upto_ns:
             continue
         yield _row(root, entry, with_text)
 
 
 class _BatchReader(DataSourceReader):
-    def __init__(self, root: str, depth: int, with_text: bool):
-        self.root, self.depth, self.with_text = root, depth, with_text
+    def __init__(self, root: str, depth: int, with_text: bool, names: frozenset[str]):
+        self.root, self.depth, self.with_text, self.names = root, depth, with_text, names
 
     def partitions(self):
-        return [_DirectoryPartition(d) for d in _directories(self.root, self.depth)]
+        return [_DirectoryPartition(d) for d in _directories(self.root, self.depth, self.names)]
 
     def read(self, partition):
         yield from _read_partition(self.root, partition, self.with_text)
 
 
 class _StreamReader(DataSourceStreamReader):
-    def __init__(self, root: str, depth: int, with_text: bool):
-        self.root, self.depth, self.with_text = root, depth, with_text
+    def __init__(self, root: str, depth: int, with_text: bool, names: frozenset[str]):
+        self.root, self.depth, self.with_text, self.names = root, depth, with_text, names
 
     def initialOffset(self) -> dict:
-        return {"modified_us": -1}
+        return {"landed_ns": -1}
 
     def latestOffset(self) -> dict:
         latest = -1
-        for d in _directories(self.root, self.depth):
+        for d in _directories(self.root, self.depth, self.names):
             for entry in _files(d):
-                latest = max(latest, entry.stat().st_mtime_ns // 1000)
-        return {"modified_us": latest}
+                latest = max(latest, entry.stat().st_ctime_ns)
+        time.sleep(max(0.0, min(SETTLE_SECONDS, latest / 1e9 + SETTLE_SECONDS - time.time())))
+        return {"landed_ns": latest}
 
     def partitions(self, start: dict, end: dict):
-        after, upto = start["modified_us"], end["modified_us"]
+        after, upto = start["landed_ns"], end["landed_ns"]
         if upto <= after:
             return []
-        return [_DirectoryPartition(d, after, upto) for d in _directories(self.root, self.depth)]
+        return [_DirectoryPartition(d, after, upto) for d in _directories(self.root, self.depth, self.names)]
 
     def read(self, partition):
         yield from _read_partition(self.root, partition, self.with_text)
@@ -133,7 +142,8 @@ class LandingFiles(DataSource):
         root = _local(self.options["path"]).rstrip("/")
         depth = int(self.options.get("depth", "2"))
         with_text = self.options.get("text", "true").lower() == "true"
-        return root, depth, with_text
+        names = frozenset(n for n in self.options.get("directories", "").split(",") if n)
+        return root, depth, with_text, names
 
     def reader(self, schema) -> DataSourceReader:
         return _BatchReader(*self._settings())

@@ -6,6 +6,8 @@ paths are reported relative to it, as ``/landing/<data_id>/<file>``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -51,15 +53,18 @@ def start_bronze_stream(
     checkpoint: str,
     kind: str = "vehicle",
     trigger: dict | None = None,
+    feeds: Sequence[str] = (),
 ) -> StreamingQuery:
     """Stream new snapshot files into the append-only bronze table (Parquet).
 
+    ``feeds`` names the feeds (their directories) to read: all if none are
+    named, which suits an area that holds files of one ``kind`` only.
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (default
     ``availableNow``: process everything present, then stop).  The checkpoint
     records what was read, so a restart re-reads nothing.
     """
     register(spark)
-    files = spark.readStream.format("landing_files").option("depth", "2").load(storage_root)
+    files = spark.readStream.format("landing_files").option("depth", "2").option("directories", ",".join(feeds)).load(storage_root)
     writer = (parse_snapshot_files(files, kind).writeStream.format("parquet")
               .option("path", bronze_path).option("checkpointLocation", checkpoint)
               .outputMode("append"))

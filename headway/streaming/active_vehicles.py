@@ -16,6 +16,7 @@ Tables under ``state`` (partitioned by micro-batch id, rewritten on replay):
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -52,8 +53,9 @@ def process_batch(
     if marks is not None:
         prior = marks.where(F.col(BATCH) < batch_id).agg(F.max("max_event")).collect()[0][0]
 
+    # Only narrow columns go through the ordered step; the entities join the kept files afterwards.
     events = files.select(
-        "data_id", "file_name", "modified_at", "entity",
+        "data_id", "file_name", "modified_at",
         epoch_to_instant("header.timestamp").alias("event_time"),
     ).where(F.col("event_time").isNotNull())
     # Largest event time among files that landed earlier in this batch (day buckets of landing time).
@@ -67,7 +69,8 @@ def process_batch(
 
     window_start = F.timestamp_seconds(
         F.floor(F.unix_seconds("event_time") / window_seconds) * window_seconds)
-    seen = classified.where(~F.col("late")).select(
+    kept = classified.where(~F.col("late")).select("data_id", "file_name", "event_time")
+    seen = files.select("data_id", "file_name", "entity").join(kept, ["data_id", "file_name"]).select(
         "data_id", window_start.alias("window_start"),
         F.explode("entity.vehicle.vehicle.id").alias("vehicle_id"),
     ).where(F.col("vehicle_id").isNotNull()).distinct()
@@ -82,10 +85,11 @@ def process_batch(
 def start_active_vehicles(
     spark: SparkSession, storage_root: str, state: str, checkpoint: str,
     trigger: dict | None = None, window_seconds: int = 300, delay_seconds: int = 3600,
+    feeds: Sequence[str] = (),
 ) -> StreamingQuery:
-    """Stream landed vehicle snapshot files into the windowed distinct-vehicle tables."""
+    """Stream landed vehicle snapshot files (of ``feeds``, or of all directories) into the windowed distinct-vehicle tables."""
     register(spark)
-    files = spark.readStream.format("landing_files").option("depth", "2").load(storage_root)
+    files = spark.readStream.format("landing_files").option("depth", "2").option("directories", ",".join(feeds)).load(storage_root)
     parsed = _parsed_with_landing(files)
 
     def write(batch: DataFrame, batch_id: int) -> None:

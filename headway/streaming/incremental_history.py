@@ -21,6 +21,7 @@ the retry is idempotent.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -152,10 +153,13 @@ def _write_run(df: DataFrame, path: str, run: int, extra_partitions=()) -> None:
 
 def start_incremental_history(
     spark: SparkSession, storage_root: str, state: str, checkpoint: str,
-    trigger: dict | None = None, zone: str = DEFAULT_ZONE,
+    trigger: dict | None = None, zone: str = DEFAULT_ZONE, feeds: Sequence[str] = (),
 ):
     """Keep the vehicle history up to date from snapshot files as they land (a file stream).
 
+    ``feeds`` names the vehicle feeds to read; without it every directory
+    must hold vehicle files.
+
     Each micro-batch holds the files landed since the previous one; they are
     applied with :func:`apply_landed`, whose stored cursor stands for every
     earlier batch.  A replayed micro-batch finds its versions at or below the
@@ -164,7 +168,7 @@ def start_incremental_history(
     from headway.sources.landing import register
 
     register(spark)
-    files = spark.readStream.format("landing_files").option("depth", "2").load(storage_root)
+    files = spark.readStream.format("landing_files").option("depth", "2").option("directories", ",".join(feeds)).load(storage_root)
     snapshots = files.select(
         "path", "file_name", "modified_at",
         F.from_json("text", snapshot_schema("vehicle")).alias("__s"),

@@ -114,3 +114,29 @@ def test_windowed_vehicles_drop_late_files_whatever_the_batches(spark, tmp_path)
         (epoch + dt.timedelta(seconds=900), 2), (epoch + dt.timedelta(seconds=9000), 2),
         (epoch + dt.timedelta(seconds=6000), 1),
     }
+
+
+def test_bronze_stream_reads_files_that_land_later_with_older_or_equal_times(spark, tmp_path):
+    root, bronze, chk = (str(tmp_path / p) for p in ("storage", "bronze", "chk"))
+    land(root, "/landing/abcd-0001/100.json", vehicle_file(100, ["V1"]), 5_000)
+    snapshot_files.start_bronze_stream(spark, root, bronze, chk).awaitTermination()
+    land(root, "/landing/abcd-0001/050.json", vehicle_file(50, ["V1"]), 1_000)
+    land(root, "/landing/abcd-0001/101.json", vehicle_file(101, ["V1"]), 5_000)
+    land(root, "/elsewhere/102.json", vehicle_file(102, ["V1"]), 2_000)
+    os.rename(root + "/elsewhere/102.json", root + "/landing/abcd-0001/102.json")
+    snapshot_files.start_bronze_stream(spark, root, bronze, chk).awaitTermination()
+    names = sorted(r.file_name for r in snapshot_files.read_bronze(spark, bronze).collect())
+    assert names == ["050.json", "100.json", "101.json", "102.json"]
+
+
+def test_streams_read_only_the_chosen_feeds(spark, tmp_path):
+    root, bronze, chk = (str(tmp_path / p) for p in ("storage", "bronze", "chk"))
+    land(root, "/landing/abcd-0001/100.json", vehicle_file(100, ["V1"]), 1_000)
+    alert = {"header": {"timestamp": "100"}, "entity": [{"id": "a1", "alert": {"activePeriod": []}}]}
+    land(root, "/landing/efgh-0002/100.json", json.dumps(alert), 1_000)
+    snapshot_files.start_bronze_stream(spark, root, bronze, chk, feeds=["abcd-0001"]).awaitTermination()
+    assert [r.data_id for r in snapshot_files.read_bronze(spark, bronze).collect()] == ["abcd-0001"]
+    snapshot_files.start_bronze_stream(
+        spark, root, bronze + "-alerts", chk + "-alerts", kind="alert", feeds=["efgh-0002"]).awaitTermination()
+    rows = snapshot_files.read_bronze(spark, bronze + "-alerts", "alert").collect()
+    assert [(r.data_id, r.entity[0].id) for r in rows] == [("efgh-0002", "a1")]
