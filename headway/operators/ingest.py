@@ -45,7 +45,9 @@ def resolve_blob_id(meta_status: Column | str = "meta_status", meta_body: Column
     """
     status = F.col(meta_status) if isinstance(meta_status, str) else meta_status
     body = F.col(meta_body) if isinstance(meta_body, str) else meta_body
-    parsed = F.try_parse_json(body)
+    # As the only element of an array, so that text after the object is an error.
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    parsed = F.when(F.try_variant_get(listed, "$[1]", "variant").isNull(), F.try_variant_get(listed, "$[0]", "variant"))
     blob = F.try_variant_get(parsed, "$.blobId", "variant")
     is_string = F.schema_of_variant(blob) == F.lit("STRING")
     return F.when(
@@ -99,11 +101,11 @@ def _decode_batches(descriptor_set: bytes | None, flag: str | None, keep_content
             try:
                 message.ParseFromString(content)
             except Exception as exc:  # any parse failure marks the row undecodable
-                result = (False, None, None, None, f"{type(exc).__name__}: {exc}"[:500])
+                result = (False, None, None, None, f"{type(exc).__name__}: {exc}")
             else:
                 ts = None
                 if message.HasField("header") and message.header.HasField("timestamp"):
-                    ts = message.header.timestamp if message.header.timestamp <= _INT64_MAX else None
+                    ts = min(message.header.timestamp, _INT64_MAX)  # present, even if no long can hold it
                 text = json.dumps(message_to_dict(message)) if with_json else None
                 result = (True, ts, len(message.entity), text, None)
             cache[content] = result

@@ -49,6 +49,10 @@ def poll(pid, seq, blob, content, data_id="abcd-1234", meta_status=200, status=2
     (200, '{"blobId": 12}', None),
     (200, '{"blobId": "x"', None),
     (200, "<html>oops</html>", None),
+    (200, '{"blobId": "x"} <html>', None),
+    (200, '{"blobId": "x"}, {"blobId": "y"}', None),
+    (200, ' {"blobId": "x"}\n', "x"),
+    (200, '["x"]', None),
     (503, '{"blobId": "x"}', None),
     (None, None, None),
 ])
