@@ -154,7 +154,7 @@ def change_log(history: DataFrame, key_cols: Sequence[str], version_name: str =
 
 
 def integrity_violations(history: DataFrame, key_cols: Sequence[str]) -> DataFrame:
-    """One row per key and kind of defect: ``overlap``, ``multiple_open`` or ``empty_interval``."""
+    """One row per violation, with its key and kind: ``overlap``, ``multiple_open`` or ``empty_interval``."""
     w = Window.partitionBy(*key_cols).orderBy(START, END)
     staged = history.select(
         *key_cols, START, END,
@@ -176,4 +176,4 @@ def integrity_violations(history: DataFrame, key_cols: Sequence[str]) -> DataFra
     ).select(*key_cols, F.explode("__kinds").alias("kind"))
     open_twice = history.where(F.col(END).isNull()).groupBy(*key_cols).count().where(
         "count > 1").select(*key_cols, F.lit("multiple_open").alias("kind"))
-    return flagged.unionByName(open_twice).distinct()
+    return flagged.unionByName(open_twice)

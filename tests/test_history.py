@@ -164,3 +164,18 @@ def test_history_laws(spark, sf001):
         keys_snap = {(r.trip_id, r.vehicle_id) for r in rows.where(
             (F.col("data_id") == v.data_id) & (F.col("version") == v.version)).collect()}
         assert keys_hist == keys_snap
+
+
+def test_integrity_check_reports_each_planted_violation(spark):
+    from headway.operators.history import integrity_violations
+
+    at = [dt.datetime(2024, 1, 1, h) for h in range(8)]
+    rows = [
+        ("ok", at[0], at[1]), ("ok", at[1], None),
+        ("overlaps", at[0], at[3]), ("overlaps", at[1], at[4]), ("overlaps", at[2], at[5]),
+        ("empty", at[2], at[2]),
+        ("open", at[0], None), ("open", at[1], None),
+    ]
+    history = spark.createDataFrame(rows, f"key STRING, {START} TIMESTAMP, {END} TIMESTAMP")
+    found = sorted(tuple(r) for r in integrity_violations(history, ["key"]).collect())
+    assert found == [("empty", "empty_interval"), ("open", "multiple_open"), ("open", "overlap"), ("overlaps", "overlap"), ("overlaps", "overlap")]
