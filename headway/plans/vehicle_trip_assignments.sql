@@ -17,18 +17,18 @@ rows AS (
 ),
 o AS (
   SELECT r.*, v.prev_version,
-         lag(r.version) OVER w AS last_version_seen, lag(r.trip_id) OVER w AS last_trip
+         lag(r.version) OVER w AS last_version_seen
   FROM rows r JOIN versions v USING (data_id, version)
   WHERE r.vehicle_id IS NOT NULL
-  WINDOW w AS (PARTITION BY r.data_id, r.vehicle_id ORDER BY r.version, r.i)
+  WINDOW w AS (PARTITION BY r.data_id, r.vehicle_id, r.trip_id ORDER BY r.version, r.i)
 ),
 runs AS (
   SELECT *, sum(CASE WHEN last_version_seen IS NULL
-                       OR NOT (last_version_seen = version OR last_version_seen = prev_version)
-                       OR trip_id IS DISTINCT FROM last_trip THEN 1 ELSE 0 END)
-            OVER (PARTITION BY data_id, vehicle_id ORDER BY version, i ROWS UNBOUNDED PRECEDING) AS run
+                       OR NOT coalesce(last_version_seen = version OR last_version_seen = prev_version, false)
+                       THEN 1 ELSE 0 END)
+            OVER (PARTITION BY data_id, vehicle_id, trip_id ORDER BY version, i ROWS UNBOUNDED PRECEDING) AS run
   FROM o
 )
-SELECT data_id, vehicle_id, any_value(trip_id) AS trip_id, min(version) AS first_version,
+SELECT data_id, vehicle_id, trip_id, min(version) AS first_version,
        max(version) AS last_version, count(*) AS observations
-FROM runs GROUP BY data_id, vehicle_id, run
+FROM runs GROUP BY data_id, vehicle_id, trip_id, run

@@ -189,7 +189,8 @@ def vehicle_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vehicle_trip_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of consecutive feed versions in which a vehicle served the same trip.
 
-    Gaps and islands per vehicle.  A vehicle has about one row per snapshot of
+    Gaps and islands per vehicle and trip; a vehicle seen with two trips in one
+    version has a run for each.  A vehicle has about one row per snapshot of
     its feed, so its window partition holds only its own observations (a small
     share of the feed's rows, however large the feed); rows without a vehicle
     id are left out before the shuffle.
@@ -197,16 +198,15 @@ def vehicle_trip_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
     valid = valid_snapshots(read_snapshots(spark, tables_dir, "vehicle"))
     versions = version_table(valid).select("data_id", "version", "prev_version")
     rows = vehicle_observations(valid).where(F.col("vehicle_id").isNotNull()).select(
-        "data_id", "vehicle_id", "trip_id", "version", "pos")
+        "data_id", "vehicle_id", "trip_id", "version")
     rows = rows.join(versions, ["data_id", "version"], "inner")
-    w = Window.partitionBy("data_id", "vehicle_id").orderBy("version", "pos")
+    w = Window.partitionBy("data_id", "vehicle_id", "trip_id").orderBy("version")
     last_version = F.lag("version").over(w)
     consecutive = (last_version == F.col("version")) | (last_version == F.col("prev_version"))
-    opens = last_version.isNull() | ~consecutive | ~F.lag("trip_id").over(w).eqNullSafe(F.col("trip_id"))
+    opens = last_version.isNull() | ~consecutive
     runs = rows.withColumn("__opens", opens.cast("int")).withColumn(
         "__run", F.sum("__opens").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return runs.groupBy("data_id", "vehicle_id", "__run").agg(
-        F.first("trip_id").alias("trip_id"),
+    return runs.groupBy("data_id", "vehicle_id", "trip_id", "__run").agg(
         F.min("version").alias("first_version"),
         F.max("version").alias("last_version"),
         F.count(F.lit(1)).alias("observations"),
