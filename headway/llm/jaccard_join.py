@@ -24,7 +24,7 @@ from headway.llm.components import connected_components
 from headway.llm.staging import Staging
 from headway.llm.words import WordHasher, mix, ngrams, runs_of
 
-#: Coordinates of a sketch; each keeps one byte for comparing.
+#: Coordinates of a sketch, which keeps one byte of each.
 COORDINATES = 128
 #: Children that a bucket has on average.
 BRANCHES = 1.25
@@ -79,7 +79,8 @@ def link_in_buckets(path: np.ndarray, ids: np.ndarray, sketches: np.ndarray) ->
     """Candidate links within buckets (rows sorted by ``path``), all buckets at once.
 
     In each turn every bucket's first set is compared with the rest of the
-    bucket; then it leaves, with all that are settled by it.
+    bucket; then it leaves, with all that are settled by it.  With rows sorted
+    by id too, buckets that hold the same sets name the same few pivots.
     """
     left, right = [], []
     while len(path):
@@ -108,7 +109,7 @@ def _describe(docs: DataFrame, n: int, runs: int) -> DataFrame:
                 shingles = shingle_set(hasher.hashes(text.as_py() or ""), n)
                 values = sketch(shingles)
                 ids.append(set_id(shingles))
-                sketches.append(values.astype(np.uint32).tobytes())
+                sketches.append(values.astype(np.uint8).tobytes())
                 paths.append(_chosen(roots, np.broadcast_to(values, (runs, COORDINATES)))[1].astype(np.int64) if len(shingles) else [])
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(ids, pa.int64()), pa.array(sketches, pa.binary()), pa.array(paths, pa.list_(pa.int64()))],
@@ -121,7 +122,7 @@ def _describe(docs: DataFrame, n: int, runs: int) -> DataFrame:
 
 
 def _values(table: pa.Table, column: str) -> np.ndarray:
-    return np.frombuffer(b"".join(table[column].to_pylist()), np.uint32).reshape(-1, COORDINATES)
+    return np.frombuffer(b"".join(table[column].to_pylist()), np.uint8).reshape(-1, COORDINATES)
 
 
 def _candidates(sets: DataFrame, bucket_limit: int, staging: Staging) -> DataFrame:
@@ -130,7 +131,7 @@ def _candidates(sets: DataFrame, bucket_limit: int, staging: Staging) -> DataFra
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in runs_of(batches, "path"):
             a, b = link_in_buckets(
-                table["path"].to_numpy(), table["set_id"].to_numpy(), _values(table, "sketch").astype(np.uint8)
+                table["path"].to_numpy(), table["set_id"].to_numpy(), _values(table, "sketch")
             )
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
@@ -139,7 +140,7 @@ def _candidates(sets: DataFrame, bucket_limit: int, staging: Staging) -> DataFra
         for batch in batches:
             ids, pivots = batch["set_id"].to_numpy(), batch["pivot"].to_numpy()
             own, theirs = _values(batch, "sketch"), _values(batch, "pivot_sketch")
-            agree = (own.astype(np.uint8) == theirs.astype(np.uint8)).mean(1)
+            agree = (own == theirs).mean(1)
             linked, rest = (agree >= LINK) & (ids != pivots), np.flatnonzero(agree < SETTLED)
             row, child = _chosen(batch["path"].to_numpy().view(np.uint64)[rest], own[rest].astype(np.uint64))
             missing = np.zeros(linked.sum(), bool), np.ones(len(row), bool)
@@ -161,7 +162,7 @@ def _candidates(sets: DataFrame, bucket_limit: int, staging: Staging) -> DataFra
         )
         together = level.join(sizes.where(F.col("n") <= bucket_limit).select("path"), "path").join(sketches, "set_id")
         found = staging.write(
-            together.repartition("path").sortWithinPartitions("path").select("path", "set_id", "sketch")
+            together.repartition("path").sortWithinPartitions("path", "set_id").select("path", "set_id", "sketch")
             .mapInArrow(compare, "a long, b long").distinct()
         )
         edges = found if edges is None else edges.union(found)
