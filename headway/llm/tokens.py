@@ -7,7 +7,7 @@ from itertools import chain
 import numpy as np
 
 #: Entries that a cache holds before it is emptied, and the longest string it keeps.
-CACHE_ENTRIES = 300_000
+CACHE_ENTRIES = 150_000
 CACHE_CHARS = 48
 
 

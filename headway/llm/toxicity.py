@@ -35,7 +35,7 @@ DIMENSIONS = 16
 BUCKETS = 1 << 16
 BEGINNINGS = (4, 5, 6, 7)
 _SLOTS = sum(WIDTHS)
-_WORDS_KEPT = 100_000
+_WORDS_KEPT = 50_000
 
 
 def _features(word: str) -> list[int]:
@@ -185,13 +185,12 @@ def train_on(docs: DataFrame, labels: DataFrame, usable: Column, rows_per_label:
     The sample is drawn by a hash of doc_id and leaves out texts over
     ``max_chars``, which bounds what the application's main process holds.
     """
-    known = labels.where(usable & F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    rows = docs.select("doc_id", "text").where(F.length("text") <= max_chars).join(known, "doc_id").select("doc_id", "text", "toxic")
-    some = [
-        rows.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(rows_per_label).toPandas()
-        for label in (0, 1)
-    ]
-    return train([t for part in some for t in part["text"]], np.concatenate([part["toxic"].to_numpy(int) for part in some]))
+    known = labels.where(usable & F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct()
+    # The sample is drawn from the labels alone, so no texts move but those of its few thousand rows.
+    drawn = [known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows_per_label) for label in (0, 1)]
+    rows = docs.select("doc_id", "text").where(F.length("text") <= max_chars).join(F.broadcast(drawn[0].union(drawn[1])), "doc_id")
+    some = rows.select("doc_id", "text", "toxic").toPandas().sort_values(["doc_id", "text", "toxic"])
+    return train(some["text"].tolist(), some["toxic"].to_numpy(int))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
