@@ -85,15 +85,15 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = find_personal_data(docs, train_personal_data(docs))
     by_pattern = F.filter("spans", lambda s: s["by_pattern"])
 
+    def count(kind: str) -> Column:
+        return F.size(F.filter(by_pattern, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     def written(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     return found.select(
         "doc_id",
-        *[
-            F.size(F.filter(by_pattern, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-            for kind in ("email", "ip", "card", "phone")
-        ],
+        *[count(kind) for kind in ("email", "ip", "card", "phone")],
         F.sha2(written(by_pattern).cast("binary"), 256).alias("base_sha256"),
         written(F.col("spans")).alias("spans"),
     )
