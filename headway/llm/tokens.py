@@ -1,8 +1,11 @@
-"""Token ids of whole texts, with a cache of the pieces of text between spaces."""
+"""Token ids of whole texts, with a cache of the words that a tokenizer sees."""
 
 from __future__ import annotations
 
-from itertools import chain
+import json
+import re
+import unicodedata
+from itertools import chain, groupby
 
 import numpy as np
 
@@ -10,34 +13,68 @@ import numpy as np
 CACHE_ENTRIES = 150_000
 CACHE_CHARS = 48
 
+_beyond_latin = re.compile("[^\0-\xff]").search
+
+
+def _latin(category: str) -> str:
+    """The Latin-1 characters of a Unicode category."""
+    return "".join(c for c in map(chr, range(256)) if unicodedata.category(c).startswith(category))
+
 
 class CachedTokenizer:
-    """Token ids by a ``tokenizers`` file whose tokens never contain or depend on white space.
+    """Token ids by a ``tokenizers`` file that lower-cases a text and then keeps what a word pattern matches.
 
-    Such a tokenizer gives a text the ids of its space-separated strings, one
-    after another, so each distinct string is tokenized once per task instead
-    of once per occurrence.
+    Such a tokenizer gives a text the ids of its words, one after another, so
+    each distinct word is tokenized once per task instead of once per
+    occurrence.  Latin-1 strings are lower-cased and split here, by the file's
+    own pattern; the normal form of other strings depends on Unicode tables,
+    so they go through all steps of the tokenizer.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
-        self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[str, tuple[int, ...]] = {}
+        self._tokenizer, self._of_words = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        with open(path, encoding="utf-8") as file:
+            steps = json.load(file)
+        if {"type": "Lowercase"} not in steps["normalizer"]["normalizers"]:
+            raise ValueError("the tokenizer must lower-case its texts")
+        pattern = steps["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        for name, characters in (r"\p{L}", _latin("L")), (r"\p{N}", _latin("N")), (r"\s", "\t-\r \x85\xa0"):
+            pattern = pattern.replace(name, characters)
+        self._split = re.compile(pattern).findall
+        self._of_words.normalizer = normalizers.Sequence([])
+        self._of_words.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
+        self._known: dict[str, bytes] = {}
 
-    def _encode(self, strings: list[str]) -> list[tuple[int, ...]]:
-        return [tuple(e.ids) for e in self._tokenizer.encode_batch(strings, add_special_tokens=False)]
+    def _learn(self, words: list[str]) -> None:
+        """Tokenize lower-case Latin-1 words, all in one call."""
+        found = self._of_words.encode(" ".join(words), add_special_tokens=False)
+        ids = np.array(found.ids, np.uint32).tobytes()
+        ends = np.bincount(np.array(found.word_ids, np.int64), minlength=len(words)).cumsum() * 4
+        start = 0
+        for word, end in zip(words, ends.tolist()):
+            self._known[word] = ids[start:end]
+            start = end
 
     def ids(self, text: str) -> np.ndarray:
-        strings = text.replace("\n", " ").split(" ")
         known = self._known
         if len(known) > CACHE_ENTRIES:
             known.clear()
-        new = [s for s in set(strings) if s not in known]
-        found = dict(zip(new, self._encode(new)))
-        known.update((s, i) for s, i in found.items() if len(s) <= CACHE_CHARS)
-        if any(len(s) > CACHE_CHARS for s in new):
-            each = [found[s] if s in found else known[s] for s in strings]
+        if _beyond_latin(text):
+            runs = groupby(text.replace("\n", " ").split(" "), lambda s: _beyond_latin(s) is None)
+            words = list(chain.from_iterable(self._split(" ".join(run).lower()) if latin else run for latin, run in runs))
         else:
-            each = map(known.__getitem__, strings)
-        return np.fromiter(chain.from_iterable(each), np.uint32)
+            words = self._split(text.lower())
+        new = [w for w in set(words) if w not in known]
+        other = [w for w in new if _beyond_latin(w)] if _beyond_latin(text) else []
+        for word, found in zip(other, self._tokenizer.encode_batch_fast(other, add_special_tokens=False)):
+            known[word] = np.array(found.ids, np.uint32).tobytes()
+        self._learn([w for w in new if w not in known] if other else new)
+        ids = np.frombuffer(b"".join(map(known.__getitem__, words)), np.uint32)
+        for word in new:
+            if len(word) > CACHE_CHARS:
+                del known[word]
+        return ids
