@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
-from itertools import chain, groupby
+from itertools import groupby
 
 import numpy as np
 
@@ -39,6 +39,7 @@ class CachedTokenizer:
             steps = json.load(file)
         if {"type": "Lowercase"} not in steps["normalizer"]["normalizers"]:
             raise ValueError("the tokenizer must lower-case its texts")
+        self._special = [t["content"].lower() for t in steps["added_tokens"]]
         pattern = steps["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         for name, characters in (r"\p{L}", _latin("L")), (r"\p{N}", _latin("N")), (r"\s", "\t-\r \x85\xa0"):
             pattern = pattern.replace(name, characters)
@@ -49,6 +50,10 @@ class CachedTokenizer:
         )
         self._known: dict[str, bytes] = {}
 
+    def _is_plain(self, text: str) -> bool:
+        lower = text.lower()
+        return not _beyond_latin(text) and not any(token in lower for token in self._special)
+
     def _learn(self, words: list[str]) -> None:
         """Tokenize lower-case Latin-1 words, all in one call."""
         found = self._of_words.encode(" ".join(words), add_special_tokens=False)
@@ -63,16 +68,20 @@ class CachedTokenizer:
         known = self._known
         if len(known) > CACHE_ENTRIES:
             known.clear()
-        if _beyond_latin(text):
-            runs = groupby(text.replace("\n", " ").split(" "), lambda s: _beyond_latin(s) is None)
-            words = list(chain.from_iterable(self._split(" ".join(run).lower()) if latin else run for latin, run in runs))
-        else:
+        whole: set[str] = set()  # strings for the tokenizer as it is
+        if self._is_plain(text):
             words = self._split(text.lower())
+        else:
+            words = []
+            for plain, strings in groupby(text.replace("\n", " ").split(" "), self._is_plain):
+                some = self._split(" ".join(strings).lower()) if plain else list(strings)
+                words += some
+                whole.update(() if plain else some)
         new = [w for w in set(words) if w not in known]
-        other = [w for w in new if _beyond_latin(w)] if _beyond_latin(text) else []
+        self._learn([w for w in new if w not in whole])
+        other = [w for w in new if w in whole]
         for word, found in zip(other, self._tokenizer.encode_batch_fast(other, add_special_tokens=False)):
             known[word] = np.array(found.ids, np.uint32).tobytes()
-        self._learn([w for w in new if w not in known] if other else new)
         ids = np.frombuffer(b"".join(map(known.__getitem__, words)), np.uint32)
         for word in new:
             if len(word) > CACHE_CHARS:

@@ -14,5 +14,5 @@ def test_ids_equal_those_of_the_whole_text():
     latin = [f"{a}{chr(code)}{b}" for code in range(256) for a, b in (("", ""), ("a", "b"), ("1", "."), (".", "'s"))]
     draw = random.Random(3)
     mixed = ["".join(draw.choices("ab'sStT l.,-é中😀\n\t\x1c\x85\xa0²µß0İΣς́", k=draw.randint(0, 80))) for _ in range(2000)]
-    for text in [*latin, *mixed, "x" * 100_000, "we'll " * 1000]:
+    for text in [*latin, *mixed, "x" * 100_000, "we'll " * 1000, "a<|endoftext|>b <|ENDOFTEXT|> c"]:
         assert cached.ids(text).tolist() == plain.encode(text, add_special_tokens=False).ids
