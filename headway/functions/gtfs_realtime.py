@@ -38,6 +38,7 @@ ENUMS = {
         ("NO_SERVICE", 1), ("REDUCED_SERVICE", 2), ("SIGNIFICANT_DELAYS", 3), ("DETOUR", 4),
         ("ADDITIONAL_SERVICE", 5), ("MODIFIED_SERVICE", 6), ("OTHER_EFFECT", 7), ("UNKNOWN_EFFECT", 8),
         ("STOP_MOVED", 9), ("NO_EFFECT", 10), ("ACCESSIBILITY_ISSUE", 11)],
+    "Stop.WheelchairBoarding": [("UNKNOWN", 0), ("AVAILABLE", 1), ("NOT_AVAILABLE", 2)],
     "Alert.SeverityLevel": [("UNKNOWN_SEVERITY", 1), ("INFO", 2), ("WARNING", 3), ("SEVERE", 4)],
     "TripDescriptor.ScheduleRelationship": [
         ("SCHEDULED", 0), ("ADDED", 1), ("UNSCHEDULED", 2), ("CANCELED", 3), ("REPLACEMENT", 5),
@@ -58,7 +59,8 @@ MESSAGES = {
     "FeedEntity": [
         ("id", 1, "string", False), ("is_deleted", 2, "bool", False),
         ("trip_update", 3, "TripUpdate", False), ("vehicle", 4, "VehiclePosition", False),
-        ("alert", 5, "Alert", False)],
+        ("alert", 5, "Alert", False), ("shape", 6, "Shape", False), ("stop", 7, "Stop", False),
+        ("trip_modifications", 8, "TripModifications", False)],
     "TripUpdate": [
         ("trip", 1, "TripDescriptor", False),
         ("stop_time_update", 2, "TripUpdate.StopTimeUpdate", True),
@@ -105,7 +107,9 @@ MESSAGES = {
         ("description_text", 11, "TranslatedString", False),
         ("tts_header_text", 12, "TranslatedString", False),
         ("tts_description_text", 13, "TranslatedString", False),
-        ("severity_level", 14, "Alert.SeverityLevel", False)],
+        ("severity_level", 14, "Alert.SeverityLevel", False),
+        ("image", 15, "TranslatedImage", False), ("image_alternative_text", 16, "TranslatedString", False),
+        ("cause_detail", 17, "TranslatedString", False), ("effect_detail", 18, "TranslatedString", False)],
     "TimeRange": [("start", 1, "uint64", False), ("end", 2, "uint64", False)],
     "Position": [
         ("latitude", 1, "float", False), ("longitude", 2, "float", False),
@@ -114,7 +118,11 @@ MESSAGES = {
         ("trip_id", 1, "string", False), ("start_time", 2, "string", False),
         ("start_date", 3, "string", False),
         ("schedule_relationship", 4, "TripDescriptor.ScheduleRelationship", False),
-        ("route_id", 5, "string", False), ("direction_id", 6, "uint32", False)],
+        ("route_id", 5, "string", False), ("direction_id", 6, "uint32", False),
+        ("modified_trip", 7, "TripDescriptor.ModifiedTripSelector", False)],
+    "TripDescriptor.ModifiedTripSelector": [
+        ("modifications_id", 1, "string", False), ("affected_trip_id", 2, "string", False),
+        ("start_time", 3, "string", False), ("start_date", 4, "string", False)],
     "VehicleDescriptor": [
         ("id", 1, "string", False), ("label", 2, "string", False),
         ("license_plate", 3, "string", False),
@@ -125,6 +133,28 @@ MESSAGES = {
         ("stop_id", 5, "string", False), ("direction_id", 6, "uint32", False)],
     "TranslatedString": [("translation", 1, "TranslatedString.Translation", True)],
     "TranslatedString.Translation": [("text", 1, "string", False), ("language", 2, "string", False)],
+    "TranslatedImage": [("localized_image", 1, "TranslatedImage.LocalizedImage", True)],
+    "TranslatedImage.LocalizedImage": [
+        ("url", 1, "string", False), ("media_type", 2, "string", False), ("language", 3, "string", False)],
+    "Shape": [("shape_id", 1, "string", False), ("encoded_polyline", 2, "string", False)],
+    "Stop": [
+        ("stop_id", 1, "string", False), ("stop_code", 2, "TranslatedString", False),
+        ("stop_name", 3, "TranslatedString", False), ("tts_stop_name", 4, "TranslatedString", False),
+        ("stop_desc", 5, "TranslatedString", False), ("stop_lat", 6, "float", False),
+        ("stop_lon", 7, "float", False), ("zone_id", 8, "string", False),
+        ("stop_url", 9, "TranslatedString", False), ("parent_station", 11, "string", False),
+        ("stop_timezone", 12, "string", False), ("wheelchair_boarding", 13, "Stop.WheelchairBoarding", False),
+        ("level_id", 14, "string", False), ("platform_code", 15, "TranslatedString", False)],
+    "TripModifications": [
+        ("selected_trips", 1, "TripModifications.SelectedTrips", True), ("start_times", 2, "string", True),
+        ("service_dates", 3, "string", True), ("modifications", 4, "TripModifications.Modification", True)],
+    "TripModifications.SelectedTrips": [("trip_ids", 1, "string", True), ("shape_id", 2, "string", False)],
+    "TripModifications.Modification": [
+        ("start_stop_selector", 1, "StopSelector", False), ("end_stop_selector", 2, "StopSelector", False),
+        ("propagated_modification_delay", 3, "int32", False), ("replacement_stops", 4, "ReplacementStop", True),
+        ("service_alert_id", 5, "string", False), ("last_modified_time", 6, "uint64", False)],
+    "StopSelector": [("stop_sequence", 1, "uint32", False), ("stop_id", 2, "string", False)],
+    "ReplacementStop": [("travel_time_to_stop", 1, "int32", False), ("stop_id", 2, "string", False)],
 }
 
 PACKAGE = "transit_realtime"
@@ -203,7 +233,7 @@ _FIELD_HANDLERS: dict = {}
 
 def _handler(field):
     from google.protobuf.descriptor import FieldDescriptor as FD
-    from google.protobuf.internal.type_checkers import ToShortestFloat
+    from numpy import float32
 
     def special(value):
         if value != value:
@@ -214,7 +244,7 @@ def _handler(field):
 
     def as_float(value):
         s = special(value)
-        return s if s is not None else ToShortestFloat(value)
+        return s if s is not None else float(str(float32(value)))  # fewest digits that give the same float32
 
     def as_double(value):
         s = special(value)

@@ -130,24 +130,6 @@ def _decode_batches(descriptor_set: bytes | None, flag: str | None, keep_content
     return decode
 
 
-def spread_for_python(df: DataFrame) -> DataFrame:
-    """Spread rows evenly over shuffle partitions before a Python-heavy step.
-
-    Decoding in Python costs far more per byte than moving the bytes (roughly
-    2 MB/s per core against the shuffle's hundreds), and a landed table can
-    arrive as a few large row groups that would otherwise decode in a few
-    tasks.  Hashing on the poll id (unique per landed poll) over
-    ``spark.sql.shuffle.partitions`` partitions evens the work out (the
-    setting is sized to the data, as for any shuffle).  Streams are left
-    alone: their micro-batches are small.
-    """
-    if df.isStreaming:
-        return df
-    key = "poll_id" if "poll_id" in df.columns else df.columns[0]
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(partitions, F.col(key))
-
-
 def decode_feed(
     polls: DataFrame,
     descriptor_set: bytes | None = None,
@@ -166,12 +148,14 @@ def decode_feed(
     ``with_json=False`` the message is only parsed (``json`` stays null): most
     of the cost of decoding is building the JSON, which jobs that only need
     the outcome or the header time can skip.
+
+    Messages are decoded where they are read, so no blob is shuffled; set
+    ``spark.sql.files.maxPartitionBytes`` lower if too few tasks decode.
     """
     flag = None
     if only_where is not None:
         flag = "__decode"
         polls = polls.withColumn(flag, F.coalesce(only_where, F.lit(False)))
-    polls = spread_for_python(polls)
     fields = [f for f in polls.schema.fields if keep_content or f.name != "content"]
     schema = StructType(fields + DECODE_FIELDS)
     out = polls.mapInArrow(_decode_batches(descriptor_set, flag, keep_content, with_json), schema)
@@ -190,6 +174,25 @@ def with_outcome(polls: DataFrame, descriptor_set: bytes | None = None, with_jso
     return decoded.withColumn("stage", stage).withColumn("ok", F.col("stage").isNull()).drop("__pre")
 
 
+def narrow_outcome(polls: DataFrame, descriptor_set: bytes | None = None) -> DataFrame:
+    """The outcome of each poll without its bytes: messages are parsed, but no JSON is built."""
+    return with_outcome(polls, descriptor_set, with_json=False).select(
+        "poll_id", "data_id", "poll_seq", "polled_at", "blob_id", "stage", "ok",
+        F.coalesce("decode_error", "error").alias("detail"))
+
+
+def rejects_of(outcome: DataFrame) -> DataFrame:
+    """The failed polls of :func:`narrow_outcome`, once each."""
+    return outcome.where(~F.col("ok")).select(
+        "poll_id", "data_id", "poll_seq", "polled_at", "stage", "detail").dropDuplicates(["poll_id"])
+
+
+def records_of(contents: DataFrame, descriptor_set: bytes | None = None) -> DataFrame:
+    """Ingest records (``update_ts, data_id, blob_id, payload``) of kept polls with their ``content``."""
+    return ingest_envelope(tag_provenance(decode_feed(contents, descriptor_set))).select(
+        "update_ts", F.col("__payload_data_id").alias("data_id"), "blob_id", "payload")
+
+
 def changed_blobs(successful: DataFrame, bucket_width: int = SEQ_BUCKET_WIDTH) -> DataFrame:
     """Keep a successful poll when its blob id differs from the feed's previous successful poll.
 

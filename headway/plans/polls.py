@@ -117,41 +117,38 @@ def ingest_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
         "blob_id", "payload")
 
 
-def ingest_records(polls: DataFrame, bucket_width: int = ing.SEQ_BUCKET_WIDTH):
+def ingest_records(polls: DataFrame, bucket_width: int = ing.SEQ_BUCKET_WIDTH, descriptor_set: bytes | None = None):
     """The whole live chain over landed polls: ``(records, rejects)``.
 
     ``records`` has one row per accepted changed blob with a header timestamp;
-    ``rejects`` one row per failed poll with its stage.
+    ``rejects`` one row per failed poll with its stage.  ``descriptor_set`` is
+    a serialized ``FileDescriptorSet`` of the official message definition, to
+    use instead of the built-in layout.
 
     Building the message JSON is most of the cost of decoding, and only
     changed blobs need it.  So the first pass only parses, and its narrow
     outcome (ids, blob id, stage) is written once to the shared folder; the
     consecutive-blob test runs on those narrow rows; then only the kept polls'
-    bytes are decoded to JSON.  Copies of a landed poll share sequence number
-    and blob id, so the test keeps at most one of them.
+    bytes are decoded to JSON.  Copies of a landed poll are removed among the
+    kept ones only.
     """
-    outcome = materialize(ing.with_outcome(polls, with_json=False).select(
-        "poll_id", "data_id", "poll_seq", "polled_at", "blob_id", "stage", "ok",
-        F.coalesce("decode_error", "error").alias("detail")), "poll_outcomes")
-    kept = ing.changed_blobs(
-        outcome.where("ok").select("poll_id", "data_id", "poll_seq", "blob_id"), bucket_width)
-    contents = drop_copies(polls.select("poll_id", "content"), ["poll_id"]).join(kept, "poll_id", "inner")
-    decoded = ing.decode_feed(contents)
-    records = ing.ingest_envelope(ing.tag_provenance(decoded)).select(
-        "update_ts", F.col("__payload_data_id").alias("data_id"), "blob_id", "payload")
-    rejects = outcome.where(~F.col("ok")).select(
-        "poll_id", "data_id", "poll_seq", "polled_at", "stage", "detail").dropDuplicates(["poll_id"])
-    return records, rejects
-
-
-def ingest_feeds(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    outcome = materialize(ing.narrow_outcome(polls, descriptor_set), "poll_outcomes")
+    kept = materialize(ing.changed_blobs(
+        outcome.where("ok").select("poll_id", "data_id", "poll_seq", "blob_id"), bucket_width), "changed_blobs")
+    contents = drop_copies(polls.select("poll_id", "content").join(kept, "poll_id"), ["poll_id"])
+    return ing.records_of(contents, descriptor_set), ing.rejects_of(outcome)
+
+
+def ingest_feeds(
+    spark: SparkSession, tables_dir: str, target: str | None = None, descriptor_set: bytes | None = None
+) -> DataFrame:
     """End-to-end batch ingest: append accepted records to the ingest table and keep the rejects.
 
     Writes under ``target`` (default: a fresh folder under ``spark.checkpoint.dir``)
     and returns the ingest table as read back.
     """
     target = target or run_dir(spark, "ingest_feeds")
-    records, rejects = ingest_records(_polls(spark, tables_dir, distinct=False))
+    records, rejects = ingest_records(_polls(spark, tables_dir, distinct=False), descriptor_set=descriptor_set)
     batch_id = "full"
     _append(records, os.path.join(target, "ingest"), batch_id)
     write_rejects(rejects, os.path.join(target, "rejects"), batch_id)
@@ -161,14 +158,12 @@ def ingest_feeds(spark: SparkSession, tables_dir: str, target: str | None = None
 def append_ingest(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Append the envelope rows to a table partitioned by feed and read them back.
 
-    The batch is written twice under the same batch id to show that a retried
-    batch replaces its own files instead of adding rows.
+    Writing a batch again under its id replaces its files.
     """
     target = target or run_dir(spark, "append_ingest")
     env = ingest_envelope(spark, tables_dir).select("update_ts", "data_id", "blob_id", "payload")
     table = os.path.join(target, "ingest")
     _append(env, table, "batch-0")
-    _append(env, table, "batch-0")
     return read_ingest(spark, table)
 
 

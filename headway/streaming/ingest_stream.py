@@ -1,11 +1,10 @@
 """The live ingest as a Structured Streaming query over landed polls.
 
-Landed poll files are read as a stream.  Each micro-batch resolves blob ids
-and decodes on executors; the consecutive blob-id test runs in
-``applyInPandasWithState`` keyed by feed, whose state (last blob id and last
-``poll_seq``) lives in the query checkpoint.  Each micro-batch is appended to
-the ingest table once, under its batch id, so a replayed batch after a crash
+Landed poll files are read as a stream.  Each micro-batch is appended to the
+ingest table once, under its batch id, so a replayed batch after a crash
 replaces its own files and a restart writes nothing twice.
+:func:`changed_blob_stream` is the consecutive blob-id test alone, on narrow
+rows, with its state in the query checkpoint.
 """
 
 from __future__ import annotations
@@ -20,10 +19,14 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from headway.operators import ingest as ing
-from headway.sources.ingest_table import append_ingest, write_batch, write_rejects
+from headway.sources.ingest_table import BATCH_COLUMN, append_ingest, write_batch, write_rejects
 
 STATE_SCHEMA = "last_blob_id STRING, last_poll_seq BIGINT"
 
+LAST_POLL_SCHEMA = "data_id STRING, poll_seq BIGINT, blob_id STRING"
+
+REJECTED_SCHEMA = f"poll_id BIGINT, data_id STRING, {BATCH_COLUMN} STRING"
+
 POLL_SCHEMA = (
     "poll_id BIGINT, data_id STRING, poll_seq BIGINT, polled_at TIMESTAMP, meta_status INT, "
     "meta_body STRING, status INT, content BINARY, error STRING"
@@ -93,30 +96,57 @@ def start_changed_blobs(
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
+def changed_since(successful: DataFrame, last: DataFrame | None) -> DataFrame:
+    """:func:`headway.operators.ingest.changed_blobs` of a micro-batch, given each feed's last successful poll before it.
+
+    Polls at or below the feed's last ``poll_seq`` are ignored, so copies that
+    land again never count twice.
+    """
+    if last is None:
+        return ing.changed_blobs(successful)
+    known = last.select("data_id", F.col("poll_seq").alias("last_seq"))
+    fresh = successful.join(known, "data_id", "left").where(
+        F.col("last_seq").isNull() | (F.col("poll_seq") > F.col("last_seq"))).drop("last_seq")
+    before = last.withColumn("poll_id", F.lit(None).cast("bigint"))
+    return ing.changed_blobs(fresh.unionByName(before)).where("poll_id is not null")
+
+
 def start_ingest(
     spark: SparkSession, landing: str, ingest_path: str, rejects_path: str, checkpoint: str,
-    files_per_batch: int | None = FILES_PER_BATCH, trigger: dict | None = None,
+    files_per_batch: int | None = None, trigger: dict | None = None, descriptor_set: bytes | None = None,
 ) -> StreamingQuery:
     """The continuous ingest: landed polls to ingest-table rows, with rejects, in one query.
 
-    Failed polls ride through the per-feed state step without touching it and
-    are written to the rejects table; accepted polls become ingest records.
-    Both writes of a micro-batch use its batch id, so a replay rewrites them.
+    Each micro-batch takes the steps of the batch ingest: messages are parsed
+    once for their outcome, the consecutive-blob test runs on narrow rows, and
+    JSON is built for kept polls only.  The last successful poll of each feed
+    is a small table beside the checkpoint, written after the micro-batch's
+    records and rejects; a replayed micro-batch starts from the same table and
+    rewrites its own files.  A failed poll that lands again is rejected once.
+
     The default trigger processes everything available and stops; pass
     ``{"processingTime": "10 seconds"}`` to run on the poll cadence.
     """
-    staged = ing.with_outcome(read_polls_stream(spark, landing, files_per_batch))
-    columns = ["poll_id", "data_id", "poll_seq", "polled_at", "blob_id", "json", "stage", "ok",
-               F.coalesce("decode_error", "error").alias("detail")]
-    routed = changed_blob_stream(staged.select(*columns))
+
+    def last_polls(batch_id: int) -> str:
+        # Two folders in turn: a replay of this micro-batch still finds what the one before it left.
+        return f"{checkpoint}/last_polls/{batch_id % 2}"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        records = ing.ingest_envelope(ing.tag_provenance(batch.where("ok"))).select(
-            "update_ts", F.col("__payload_data_id").alias("data_id"), "blob_id", "payload")
-        append_ingest(records, ingest_path, str(batch_id))
-        rejects = batch.where(~F.col("ok")).select(
-            "poll_id", "data_id", "poll_seq", "polled_at", "stage", "detail").dropDuplicates(["poll_id"])
+        outcome = ing.narrow_outcome(batch, descriptor_set).persist()
+        ok = outcome.where("ok").select("poll_id", "data_id", "poll_seq", "blob_id")
+        last = spark.read.schema(LAST_POLL_SCHEMA).parquet(last_polls(batch_id - 1)) if batch_id else None
+        contents = batch.select("poll_id", "content").join(changed_since(ok, last), "poll_id").dropDuplicates(["poll_id"])
+        append_ingest(ing.records_of(contents, descriptor_set), ingest_path, str(batch_id))
+        rejects = ing.rejects_of(outcome)
+        if batch_id:
+            earlier = spark.read.schema(REJECTED_SCHEMA).parquet(rejects_path).where(F.col(BATCH_COLUMN) != str(batch_id))
+            rejects = rejects.join(earlier.select("poll_id"), "poll_id", "left_anti")
         write_rejects(rejects, rejects_path, str(batch_id))
+        seen = ok.drop("poll_id") if last is None else ok.drop("poll_id").unionByName(last)
+        newest = seen.groupBy("data_id").agg(F.max(F.struct("poll_seq", "blob_id")).alias("p"))
+        newest.select("data_id", "p.*").write.mode("overwrite").parquet(last_polls(batch_id))
+        outcome.unpersist()
 
-    return (routed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True})).start())
+    return (read_polls_stream(spark, landing, files_per_batch).writeStream.foreachBatch(write)
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())

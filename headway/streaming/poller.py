@@ -83,17 +83,19 @@ def start_poller(
     trigger: dict | None = None,
     transport: Callable | None = None,
     timeout_s: float = 10.0,
+    tasks: int | None = None,
 ) -> StreamingQuery:
     """Poll every feed once per micro-batch and land the responses.
 
     The default trigger runs one poll cycle and stops (``availableNow``);
     ``{"processingTime": "10 seconds"}`` polls continuously.  A replayed
-    micro-batch rewrites its own landing folder.
+    micro-batch rewrites its own landing folder.  Feeds are asked at the same
+    time, spread over ``tasks`` tasks if given, which suits large catalogs.
     """
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
 
     def poll(_: DataFrame, batch_id: int) -> None:
-        landed = poll_feeds(catalog, batch_id, transport=transport, timeout_s=timeout_s)
+        landed = poll_feeds(catalog, batch_id, transport=transport, timeout_s=timeout_s, tasks=tasks)
         landed.write.mode("overwrite").parquet(landed_batch_path(landing, batch_id))
 
     return (ticks.writeStream.foreachBatch(poll).option("checkpointLocation", checkpoint)

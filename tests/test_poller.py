@@ -7,10 +7,12 @@ from __future__ import annotations
 
 import json
 import os
+import time
 
 from pyspark.sql import functions as F
 
 from headway.functions.gtfs_realtime import feed_message_class
+from headway.sources.fetch import fetch_urls
 from headway.sources.ingest_table import read_ingest
 from headway.streaming.ingest_stream import start_ingest
 from headway.streaming.poller import landed_glob, start_poller
@@ -61,3 +63,14 @@ def test_poll_cycles_land_and_ingest_changed_blobs(spark, tmp_path):
     # b-1, b-1, b-2, b-1 writes b-1, b-2, b-1
     assert [b for b, _ in rows] == ["b-1", "b-1", "b-2"]
     assert spark.read.parquet(rejects).count() == len(cycles)
+
+
+def test_requests_of_one_task_overlap(spark):
+    def slow(url: str, timeout: float):
+        began = time.time()
+        time.sleep(2)
+        return 200, f"{began} {time.time()}".encode()
+
+    requests = spark.createDataFrame([(f"made-up://{i}",) for i in range(6)], "url string").coalesce(1)
+    spans = [tuple(map(float, r.content.split())) for r in fetch_urls(requests, transport=slow).collect()]
+    assert len(spans) == 6 and max(a for a, _ in spans) < min(b for _, b in spans)
