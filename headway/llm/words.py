@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from xxhash import xxh3_64_digest
 
 from headway.llm.tokens import CACHE_CHARS, CACHE_ENTRIES
 
@@ -24,23 +24,27 @@ class WordHasher:
     """64-bit hashes of a text's words: lower-case letters and digits of each space-separated string."""
 
     def __init__(self):
-        self._known: dict[str, int] = {}
+        self._known: dict[str, bytes] = {}
 
-    def _hash(self, string: str) -> int:
-        word = "".join(filter(str.isalnum, string.lower()))
-        value = int.from_bytes(hashlib.blake2b(word.encode(), digest_size=8).digest(), "little") or 1 if word else 0
-        if len(string) <= CACHE_CHARS:
-            self._known[string] = value
-        return value
+    @staticmethod
+    def _hash(string: str) -> bytes:
+        word = string.lower()
+        if not word.isalnum():
+            word = "".join(filter(str.isalnum, word))
+        return xxh3_64_digest(word.encode()) if word else b""
 
     def hashes(self, text: str) -> np.ndarray:
         known = self._known
         if len(known) > CACHE_ENTRIES:
             known.clear()
         strings = text.split()
-        each = [known[s] if s in known else self._hash(s) for s in strings]
-        found = np.array(each, np.uint64)
-        return found[found != 0]
+        new = [s for s in set(strings) if s not in known]
+        known.update(zip(new, map(self._hash, new)))
+        found = np.frombuffer(b"".join(map(known.__getitem__, strings)), "<u8")
+        for string in new:
+            if len(string) > CACHE_CHARS:
+                del known[string]
+        return found
 
 
 def ngrams(words: np.ndarray, n: int) -> np.ndarray:
