@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.functions.time import epoch_to_instant
+from headway.functions.time import DEFAULT_ZONE, epoch_to_instant, epoch_to_local
 from headway.operators import flatten as fl
 from headway.operators import history as hist
 from headway.operators.ordered import previous_in_order
@@ -250,3 +250,54 @@ def alert_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("visits"),
         F.count("__covered").alias("alerted_visits"),
     ).withColumn("share", F.col("alerted_visits") / F.col("visits"))
+
+
+def route_headways(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """How regularly each route serves each stop: time between consecutive arrivals, per local day.
+
+    The newest prediction of a trip's stop stands as its arrival.
+    ``mean_wait_s`` is what passengers who come at random wait on average: the
+    squared headways over twice their sum.
+    """
+    valid = valid_snapshots(read_table(spark, tables_dir, "trip_bursts"))
+    rows = fl.flatten_trip_updates(valid).where("trip_id is not null and stop_sequence is not null")
+    newest = rows.groupBy("data_id", "trip_id", "stop_sequence").agg(
+        F.max(F.struct("version", "arrival_time", "stop_id", "route_id")).alias("p"))
+    key = ["data_id", "route_id", "stop_id", "day"]
+    arrivals = newest.select("data_id", "p.*").where("arrival_time is not null and stop_id is not null").withColumn(
+        "day", epoch_to_local("arrival_time", zone).cast("date"))
+    # Hours as buckets: a missing route may hold a large share of a day's arrivals.
+    placed = previous_in_order(arrivals, key, "arrival_time", ["arrival_time"], F.floor(F.col("arrival_time") / 3600))
+    headway = F.col("arrival_time") - F.col("prev_arrival_time")
+    seconds = headway.cast("double")
+    return placed.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("arrivals"),
+        F.avg(headway).alias("mean_headway_s"),
+        F.max(headway).alias("max_headway_s"),
+        F.try_divide(F.sum(seconds * seconds), 2 * F.sum(seconds)).alias("mean_wait_s"),
+    )
+
+
+def ghost_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips that riders see predicted but that no vehicle reports serving, per agency, route and UTC hour.
+
+    Cancelled trips do not count, nor do hours without any vehicle file of the
+    agency.  Trips and vehicles meet in one aggregate by agency, hour and trip.
+    """
+    agencies = read_table(spark, tables_dir, "feed_catalog").select("data_id", "agency_id")
+    hour = epoch_to_instant(F.floor(F.col("version") / 3600) * 3600).alias("hour")
+    vehicles = valid_snapshots(read_table(spark, tables_dir, "vehicle_bursts"), distinct=False).join(agencies, "data_id")
+    trips = valid_snapshots(read_table(spark, tables_dir, "trip_bursts"), distinct=False).join(agencies, "data_id")
+    predicted = trips.select("agency_id", hour, F.explode("entity.tripUpdate.trip").alias("trip")).select(
+        "agency_id", "hour", F.col("trip.tripId").alias("trip_id"), F.struct(F.col("trip.routeId").alias("route_id")).alias("route"),
+        F.coalesce(F.col("trip.scheduleRelationship") == "CANCELED", F.lit(False)).alias("cancelled"), F.lit(False).alias("served"))
+    served = vehicles.select("agency_id", hour, F.explode("entity.vehicle.trip.tripId").alias("trip_id")).select(
+        "*", F.lit(None).cast(predicted.schema["route"].dataType).alias("route"), F.lit(False).alias("cancelled"), F.lit(True).alias("served"))
+    each = predicted.unionByName(served).where("trip_id is not null").groupBy("agency_id", "hour", "trip_id").agg(
+        F.collect_set("route").alias("routes"), F.max("cancelled").alias("cancelled"), F.max("served").alias("served"))
+    watched = vehicles.select("agency_id", hour).distinct()
+    counted = each.where(~F.col("cancelled")).join(watched, ["agency_id", "hour"], "left_semi").select(
+        "agency_id", "hour", F.explode("routes").alias("route"), "served")
+    return counted.groupBy("agency_id", F.col("route.route_id").alias("route_id"), "hour").agg(
+        F.count(F.lit(1)).alias("predicted"), F.count_if("served").alias("tracked"),
+        F.count_if(~F.col("served")).alias("ghosts"))

@@ -226,3 +226,29 @@ def test_changed_blobs_random_feeds_match_model(spark):
         got = ing.changed_blobs(successful, width).collect()
         assert len(got) == len(expected)
         assert {tuple(r) for r in got} == expected
+
+
+def _field(number: int, payload: bytes) -> bytes:
+    """A length-delimited protobuf field, written byte by byte."""
+    tag = number << 3 | 2
+    head = bytes([tag]) if tag < 128 else bytes([tag & 127 | 128, tag >> 7])
+    return head + bytes([len(payload)]) + payload
+
+
+def test_details_images_shapes_and_stops_stay_in_the_message(spark):
+    text = lambda s: _field(1, _field(1, s))
+    alert = _field(15, _field(1, _field(1, b"img") + _field(2, b"image/png"))) + _field(17, text(b"why")) + _field(18, text(b"what"))
+    entities = [
+        _field(1, b"a") + _field(5, alert),
+        _field(1, b"b") + _field(6, _field(1, b"shape")),
+        _field(1, b"c") + _field(7, _field(1, b"stop")),
+        _field(1, b"d") + _field(8, _field(1, _field(1, b"trip"))),
+    ]
+    content = b"".join(_field(2, e) for e in entities)
+    row = ing.decode_feed(spark.createDataFrame([(1, content)], "poll_id BIGINT, content BINARY")).first()
+    a, b, c, d = json.loads(row.json)["entity"]
+    assert a["alert"] == {
+        "image": {"localizedImage": [{"url": "img", "mediaType": "image/png"}]},
+        "causeDetail": {"translation": [{"text": "why"}]}, "effectDetail": {"translation": [{"text": "what"}]}}
+    assert b["shape"] == {"shapeId": "shape"} and c["stop"] == {"stopId": "stop"}
+    assert d["tripModifications"] == {"selectedTrips": [{"tripIds": ["trip"]}]}
