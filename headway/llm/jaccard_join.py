@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headway.llm.components import connected_components
+from headway.llm.idfilter import rows_maybe_in
 from headway.llm.staging import Staging
 from headway.llm.words import WordHasher, mix, ngrams, runs_of
 
@@ -75,26 +76,36 @@ def runs_for(recall: float, similarity: float, depth: int = 3) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - meets))
 
 
-def link_in_buckets(path: np.ndarray, ids: np.ndarray, sketches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Candidate links within buckets (rows sorted by ``path``), all buckets at once.
+def link_in_buckets(path: np.ndarray, ids: np.ndarray, ties: np.ndarray, sketches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Candidate links that connect similar sets within buckets (rows sorted by ``path``), all buckets at once.
 
     In each turn every bucket's first set is compared with the rest of the
-    bucket; then it leaves, with all that are settled by it.  With rows sorted
-    by id too, buckets that hold the same sets name the same few pivots.
+    bucket; then it leaves, with all that are settled by it.  Sets of equal
+    ``ties`` are connected already: a link between them would tell nothing
+    new, and a bucket where all ties are equal is done.  So a group of n
+    similar sets gives n - 1 links, not one for each pair.
     """
-    left, right = [], []
+    left, right = [ids[:0]], [ids[:0]]
     while len(path):
-        start = np.concatenate([[True], path[1:] != path[:-1]])
-        pivot = np.maximum.accumulate(np.where(start, np.arange(len(path)), 0))
+        first = np.flatnonzero(np.concatenate([[True], path[1:] != path[:-1]]))
+        group = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(path))))
+        open_ = (np.minimum.reduceat(ties, first) != np.maximum.reduceat(ties, first))[group]
+        if not open_.all():
+            path, ids, ties, sketches = path[open_], ids[open_], ties[open_], sketches[open_]
+            continue
+        pivot = first[group]
         agree = np.zeros(len(path))
         for some in np.array_split(np.arange(len(path)), len(path) // 65536 + 1):
             agree[some] = (sketches[some] == sketches[pivot[some]]).mean(1)
-        linked = (agree >= LINK) & ~start
-        left.append(ids[linked])
-        right.append(ids[pivot[linked]])
-        stay = ~start & (agree < SETTLED)
-        path, ids, sketches = path[stay], ids[stay], sketches[stay]
-    return (np.concatenate(left), np.concatenate(right)) if left else (ids, ids)
+        linked = agree >= LINK
+        fresh = linked & (ties != ties[pivot])
+        left.append(ids[fresh])
+        right.append(ids[pivot[fresh]])
+        least = np.minimum.reduceat(np.where(linked, ties, np.iinfo(np.int64).max), first)
+        ties = np.where(linked, least[group], ties)
+        stay = agree < SETTLED
+        path, ids, ties, sketches = path[stay], ids[stay], ties[stay], sketches[stay]
+    return np.concatenate(left), np.concatenate(right)
 
 
 def _describe(docs: DataFrame, n: int, runs: int) -> DataFrame:
@@ -126,43 +137,52 @@ def _values(table: pa.Table, column: str) -> np.ndarray:
 
 
 def _candidates(sets: DataFrame, bucket_limit: int, staging: Staging) -> DataFrame:
-    """Edges (a, b) between sets whose sketches agree, found bucket by bucket."""
+    """Edges (a, b) that connect sets whose sketches agree, found bucket by bucket.
+
+    Each set goes down the buckets with its ``tie``: itself at first, then the
+    tie of a pivot that it was linked to.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in runs_of(batches, "path"):
-            a, b = link_in_buckets(
-                table["path"].to_numpy(), table["set_id"].to_numpy(), _values(table, "sketch")
-            )
+            a, b = link_in_buckets(*(table[c].to_numpy() for c in ("path", "set_id", "tie")), _values(table, "sketch"))
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Compare sets of a large bucket with its pivot; those not settled by it go on to child buckets."""
+        """Compare sets of a large bucket with its pivot; those not settled by it go on to child buckets.
+
+        Rows without ``path`` are links (a, b), others a set ``a`` with its tie ``b``.
+        """
         for batch in batches:
-            ids, pivots = batch["set_id"].to_numpy(), batch["pivot"].to_numpy()
+            ids, ties, pivots, pivot_ties = (batch[c].to_numpy() for c in ("set_id", "tie", "pivot", "pivot_tie"))
             own, theirs = _values(batch, "sketch"), _values(batch, "pivot_sketch")
             agree = (own == theirs).mean(1)
-            linked, rest = (agree >= LINK) & (ids != pivots), np.flatnonzero(agree < SETTLED)
+            linked, rest = agree >= LINK, np.flatnonzero(agree < SETTLED)
+            fresh, ties = linked & (ties != pivot_ties), np.where(linked, pivot_ties, ties)
             row, child = _chosen(batch["path"].to_numpy().view(np.uint64)[rest], own[rest].astype(np.uint64))
-            missing = np.zeros(linked.sum(), bool), np.ones(len(row), bool)
+            links = int(fresh.sum())
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(np.concatenate([np.zeros(linked.sum(), np.int64), child.view(np.int64)]), mask=~np.concatenate(missing)),
-                    pa.array(np.concatenate([ids[linked], ids[rest[row]]])),
-                    pa.array(np.concatenate([pivots[linked], np.zeros(len(row), np.int64)])),
+                    pa.array(np.concatenate([np.zeros(links, np.int64), child.view(np.int64)]), mask=np.arange(links + len(row)) < links),
+                    pa.array(np.concatenate([ids[fresh], ids[rest[row]]])),
+                    pa.array(np.concatenate([pivots[fresh], ties[rest[row]]])),
                 ],
                 ["path", "a", "b"],
             )
 
     sketches = sets.select("set_id", "sketch")
-    edges, level = None, sets.select(F.explode("paths").alias("path"), "set_id")
+    edges, level = None, sets.select(F.explode("paths").alias("path"), "set_id", F.col("set_id").alias("tie"))
     while True:
         level = staging.write(level)
         sizes = staging.write(
-            level.groupBy("path").agg(F.count(F.lit(1)).alias("n"), F.min("set_id").alias("pivot")).where("n > 1")
+            level.groupBy("path")
+            .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("set_id", "tie")).alias("first"), F.min("tie").alias("low"), F.max("tie").alias("high"))
+            .where("low < high")
+            .select("path", "n", F.col("first.set_id").alias("pivot"), F.col("first.tie").alias("pivot_tie"))
         )
         together = level.join(sizes.where(F.col("n") <= bucket_limit).select("path"), "path").join(sketches, "set_id")
         found = staging.write(
-            together.repartition("path").sortWithinPartitions("path", "set_id").select("path", "set_id", "sketch")
+            together.repartition("path").sortWithinPartitions("path", "set_id").select("path", "set_id", "tie", "sketch")
             .mapInArrow(compare, "a long, b long").distinct()
         )
         edges = found if edges is None else edges.union(found)
@@ -172,11 +192,11 @@ def _candidates(sets: DataFrame, bucket_limit: int, staging: Staging) -> DataFra
         pivots = large.join(sketches.withColumnsRenamed({"set_id": "pivot", "sketch": "pivot_sketch"}), "pivot")
         went = staging.write(
             level.join(pivots, "path").join(sketches, "set_id")
-            .select("path", "set_id", "sketch", "pivot", "pivot_sketch")
+            .select("path", "set_id", "tie", "sketch", "pivot", "pivot_tie", "pivot_sketch")
             .mapInArrow(split, "path long, a long, b long")
         )
         edges = edges.union(went.where("path is null").select("a", "b"))
-        level = went.where("path is not null").select("path", F.col("a").alias("set_id"))
+        level = went.where("path is not null").select("path", F.col("a").alias("set_id"), F.col("b").alias("tie"))
 
 
 def compare_sets(sets: list[np.ndarray], similarity: float) -> np.ndarray:
@@ -242,8 +262,9 @@ def _verify(members: DataFrame, docs: DataFrame, n: int, similarity: float) -> D
 
     parts = F.col("parts")
     low, high = F.least("part", "other"), F.greatest("part", "other")
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
     return (
-        docs.select(F.col("doc_id").cast("long"), "text")
+        rows_maybe_in(texts, members, "doc_id")
         .join(members, "doc_id")
         .select("root", "parts", "part", "set_id", "copies", "text")
         .mapInArrow(shingles, "root long, parts long, part long, set_id long, copies long, shingles binary")

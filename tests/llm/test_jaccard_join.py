@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from headway.llm.jaccard_join import near_duplicates, runs_for
+from headway.llm.jaccard_join import link_in_buckets, near_duplicates, runs_for
 
 
 def _brute_force(rows):
@@ -71,3 +71,14 @@ def test_more_recall_takes_more_runs():
     assert runs_for(0.9, 0.8) < runs_for(0.999, 0.8)
     assert runs_for(0.999, 0.95) < runs_for(0.999, 0.8)
     assert np.isfinite(runs_for(0.9999, 0.8))
+
+
+def test_a_bucket_of_similar_sets_gives_one_link_less_than_sets():
+    rng = np.random.default_rng(1)
+    base = rng.integers(0, 256, 128, dtype=np.uint8)
+    sketches = np.array([np.where(rng.random(128) < 0.1, rng.integers(0, 256, 128), base) for _ in range(50)], np.uint8)
+    path, ids = np.repeat([7, 9], 25), np.tile(np.arange(25), 2)
+    a, b = link_in_buckets(path, ids, ids, sketches)
+    assert len(a) == 48
+    assert {x for x in a} | {x for x in b} == set(range(25))
+    assert len(link_in_buckets(path, ids, np.zeros(50, np.int64), sketches)[0]) == 0
