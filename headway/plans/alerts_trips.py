@@ -110,7 +110,9 @@ def alerted_stop_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Each visit and each informed entity is expanded into (kind, value) match
     keys, so "same stop or same route" is one equi-join on ``(agency, kind,
-    value)``: the visits are read once and no OR join is needed.
+    value, day)``: the visits are read once and no OR join is needed.  Alerts
+    have a row for each day of their periods that has visits at all, so a
+    visit never meets the alerts of other days, however long the history.
     """
     catalog = read_table(spark, tables_dir, "feed_catalog").select("data_id", "agency_id", "feed_name")
     trip_feeds = catalog.where(F.col("feed_name") == "trip_updates").select("data_id", "agency_id")
@@ -118,9 +120,12 @@ def alerted_stop_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("data_id").alias("alert_data_id"), "agency_id")
 
     key = ["data_id", "version", "trip_id", "stop_sequence"]
-    visits = fl.flatten_trip_updates(_valid(spark, tables_dir, "trip")).join(trip_feeds, "data_id", "inner")
+    day = F.floor(F.col("version") / 86_400)
+    trips = _valid(spark, tables_dir, "trip")
+    days = [row.day for row in trips.select(day.alias("day")).distinct().collect()]  # one value per calendar day
+    visits = fl.flatten_trip_updates(trips).join(trip_feeds, "data_id", "inner")
     visit_keys = visits.select(*key, "agency_id", _match_keys("stop_id", "route_id")).select(
-        *key, "agency_id", F.col("__m.kind").alias("kind"), F.col("__m.value").alias("value"),
+        *key, "agency_id", day.alias("day"), F.col("__m.kind").alias("kind"), F.col("__m.value").alias("value"),
     ).where(F.col("value").isNotNull())
 
     informed = fl.flatten_service_alerts(_valid(spark, tables_dir, "alert")).select(
@@ -132,14 +137,20 @@ def alerted_stop_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
         "agency_id", "alert_data_id", "alert_id", F.col("__m.kind").alias("kind"), F.col("__m.value").alias("value"),
     ).where(F.col("value").isNotNull()).distinct()
 
-    hits = visit_keys.join(alert_keys, ["agency_id", "kind", "value"]).select(*key, "alert_data_id", "alert_id")
+    def reached(instant: str, by_day):
+        return F.col(instant).isNull() | by_day(F.floor(F.unix_seconds(instant) / 86_400))
+
     periods = _active_periods(spark, tables_dir).withColumnRenamed("data_id", "alert_data_id")
+    active_days = F.filter(
+        F.lit(days).cast("array<bigint>"),
+        lambda d: reached("start_at", lambda first: first <= d) & reached("end_at", lambda last: d <= last))
+    active_keys = alert_keys.join(periods, ["alert_data_id", "alert_id"]).withColumn("day", F.explode(active_days))
     at = epoch_to_instant(F.col("version"))
     active = (
         (F.col("start_at").isNull() | (F.col("start_at") <= at))
         & (F.col("end_at").isNull() | (at < F.col("end_at")))
     )
-    matched = hits.join(periods, ["alert_data_id", "alert_id"]).where(active)
+    matched = visit_keys.join(active_keys, ["agency_id", "kind", "value", "day"]).where(active)
     return matched.select(*key, "alert_id").distinct()
 
 
