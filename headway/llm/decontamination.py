@@ -1,9 +1,11 @@
 """Finding benchmark items in training documents, edited copies included.
 
-Each stretch of a test item offers its rarest word n-gram of the corpus as a
-seed.  Documents that hold seeds are aligned with the item around them, word
-by word (Smith-Waterman), so a copy with words changed, dropped or added still
-scores by the share of the item that it holds.
+Every three words in a row of a test item are a seed, so a copy is found by any
+three words that its edits left together.  Passages around seeds are aligned
+with the item, word by word (Smith-Waterman), so a copy with words changed,
+dropped or added still scores by the share of the item that it holds.  Only
+passages that lack too many of the item's words to reach the wanted share are
+passed over.
 """
 
 from __future__ import annotations
@@ -18,9 +20,8 @@ from pyspark.sql import functions as F
 
 from headway.llm.words import WordHasher, ngrams
 
-#: Words of a seed, and words of an item from which one seed is taken.
+#: Words of a seed.
 SEED_WORDS = 3
-STRETCH = 6
 #: Items whose seeds and words travel to the executors at once, and the words they may have together.
 BLOCK_WORDS = 1_000_000
 
@@ -53,20 +54,41 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int, int]:
     return best
 
 
+class TextWords:
+    """The words of a text, sorted to tell whether a passage holds a word."""
+
+    def __init__(self, words: np.ndarray):
+        self.known, code = np.unique(words, return_inverse=True)
+        self.width = len(words) + 1
+        self.places = np.sort(code * self.width + np.arange(len(words)))
+
+    def holds(self, words: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """Whether each word stands at ``low`` or later, before ``high``."""
+        code = np.minimum(np.searchsorted(self.known, words), len(self.known) - 1)
+        held = np.flatnonzero(self.known[code] == words)
+        base = code[held] * self.width
+        following = np.searchsorted(self.places, base + low[held])
+        out = np.zeros(len(words), bool)
+        out[held] = np.append(self.places, np.iinfo(np.int64).max)[following] < base + high[held]
+        return out
+
+
 class Items:
     """A block of test items with their seeds, sorted for lookup."""
 
     def __init__(self, item_ids: list[int], words: list[np.ndarray]):
         self.item_ids, self.words = item_ids, words
-        grams = [ngrams(w, min(SEED_WORDS, len(w))) for w in words]
-        self.owner = np.repeat(np.arange(len(words)), [len(g) for g in grams])
-        self.place = np.concatenate([np.zeros(0, int), *(np.arange(len(g)) for g in grams)])
-        self.seeds = np.concatenate([np.zeros(0, np.uint64), *grams])
-        self._sort(np.ones(len(self.seeds), bool))
-
-    def _sort(self, keep: np.ndarray) -> None:
-        order = np.flatnonzero(keep)[np.argsort(self.seeds[keep], kind="stable")]
-        self.seeds, self.owner, self.place = self.seeds[order], self.owner[order], self.place[order]
+        self.lengths = np.array([len(w) for w in words])
+        self.begins = np.cumsum(self.lengths) - self.lengths
+        self.every_word = np.concatenate(words)
+        grams = [ngrams(w, SEED_WORDS) for w in words]
+        seeds = np.concatenate(grams)
+        order = np.argsort(seeds, kind="stable")
+        self.seeds = seeds[order]
+        self.owner = np.repeat(np.arange(len(words)), [len(g) for g in grams])[order]
+        self.place = np.concatenate([np.arange(len(g)) for g in grams])[order]
+        #: Words of the items that own the seeds before each seed.
+        self.effort = np.concatenate([[0], np.cumsum(self.lengths[self.owner])])
         self._maybe = np.zeros(1 << 20, bool)
         self._maybe[self.seeds >> np.uint64(44)] = True
 
@@ -78,37 +100,52 @@ class Items:
         held[held] = self.seeds[first[held]] == grams[at][held]
         return at[held], first[held]
 
-    def keep_rarest(self, frequency: dict[int, int]) -> None:
-        """Of each stretch of each item, keep the seed that the fewest documents hold."""
-        counts = np.array([frequency.get(int(s), 0) for s in self.seeds.view(np.int64)])
-        order = np.lexsort((self.place, counts, self.place // STRETCH, self.owner))
-        group = np.stack([self.owner[order], self.place[order] // STRETCH])
-        first = np.concatenate([[True], (group[:, 1:] != group[:, :-1]).any(0)])[: len(order)]
-        keep = np.zeros(len(self.seeds), bool)
-        keep[order[first]] = True
-        self._sort(keep)
-
-    def matches(self, words: np.ndarray) -> Iterator[tuple[int, float, int, int]]:
-        """Item number, share of the item held, and the words where it lies, for each item with a seed in the text."""
-        at, first = self.found(ngrams(words, SEED_WORDS))
-        if not len(at):
-            return
-        last = np.searchsorted(self.seeds, self.seeds[first], side="right")
+    def passages(self, at: np.ndarray, first: np.ndarray, last: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Items and the passages (begin, end) of a text of ``size`` words where seeds suggest them.
+
+        Seeds that suggest nearby places for the item share one passage.
+        """
         hit = np.repeat(np.arange(len(at)), last - first)
         entry = np.arange(len(hit)) - np.repeat(np.cumsum(last - first) - (last - first), last - first) + first[hit]
         owner, shift = self.owner[entry], at[hit] - self.place[entry]
         order = np.lexsort((shift, owner))
         owner, shift = owner[order], shift[order]
-        for rows in np.split(np.arange(len(owner)), np.flatnonzero(np.diff(owner)) + 1):
-            item = self.words[owner[rows[0]]]
-            slack = len(item) // 2 + 2
-            best = (0.0, 0, 0)
-            # Seeds that suggest nearby places for the item share one passage.
-            for near in np.split(shift[rows], np.flatnonzero(np.diff(shift[rows]) > slack) + 1):
-                low, high = max(0, near[0] - slack), near[-1] + len(item) + slack
-                score, begin, end = align(item, words[low:high])
-                best = max(best, (score, int(low + begin), int(low + end)))
-            yield int(owner[rows[0]]), best[0] / (MATCH * len(item)), best[1], best[2]
+        slack = self.lengths[owner] // 2 + 2
+        begins = np.flatnonzero(np.concatenate([[True], (np.diff(owner) > 0) | (np.diff(shift) > slack[1:])]))
+        ends = np.append(begins[1:], len(owner)) - 1
+        low = np.maximum(shift[begins] - slack[begins], 0)
+        return owner[begins], low, np.minimum(shift[ends] + (self.lengths[owner] + slack)[ends], size)
+
+    def most(self, item: np.ndarray, low: np.ndarray, high: np.ndarray, text: TextWords) -> np.ndarray:
+        """Scores that alignments of items with passages cannot exceed: item words that a passage lacks cannot match."""
+        lengths = self.lengths[item]
+        begins = np.cumsum(lengths) - lengths
+        of = np.repeat(np.arange(len(item)), lengths)
+        words = self.every_word[np.arange(len(of)) + (self.begins[item] - begins)[of]]
+        gain = np.where(text.holds(words, low[of], high[of]), MATCH, max(MISMATCH, GAP))
+        # The best run of item words: the total up to each word less the least total before it, passage by passage.
+        total, apart = np.cumsum(gain), of * (2 * MATCH * lengths.max())
+        least = np.minimum.accumulate(total - gain - apart) + apart
+        return np.maximum.reduceat(total - least, begins)
+
+    def matches(self, words: np.ndarray, min_share: float) -> Iterator[tuple[int, float, int, int]]:
+        """Item number, share of the item held, and the words where it lies, for each item held to ``min_share``."""
+        at, first = self.found(ngrams(words, SEED_WORDS))
+        if not len(at):
+            return
+        last = np.searchsorted(self.seeds, self.seeds[first], side="right")
+        text, best = TextWords(words), {}
+        # Phrases that many items share suggest many passages, so these are looked at in portions.
+        portion = np.cumsum(self.effort[last] - self.effort[first]) // BLOCK_WORDS
+        for some in np.split(np.arange(len(at)), np.flatnonzero(np.diff(portion)) + 1):
+            item, low, high = self.passages(at[some], first[some], last[some], len(words))
+            likely = self.most(item, low, high, text) / (MATCH * self.lengths[item]) >= min_share
+            for i, a, b in zip(item[likely].tolist(), low[likely].tolist(), high[likely].tolist()):
+                score, begin, end = align(self.words[i], words[a:b])
+                best[i] = max(best.get(i, (0.0, 0, 0)), (score, a + begin, a + end))
+        for i, (score, begin, end) in sorted(best.items()):
+            if score / (MATCH * len(self.words[i])) >= min_share:
+                yield i, score / (MATCH * len(self.words[i])), begin, end
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[Items]:
@@ -139,8 +176,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_share: float =
     texts, and items under three words, match nothing.
 
     The benchmark is handled in blocks of at most a million words, each
-    block small enough to be sent to every task; each takes two scans of the
-    documents, one to learn how rare its n-grams are.
+    block small enough to be sent to every task; each takes one scan of the
+    documents.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), "text")
@@ -149,28 +186,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_share: float =
     for items in _blocks(benchmark):
         sent = spark.sparkContext.broadcast(items)
 
-        def count(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            hasher, seeds = WordHasher(), np.unique(sent.value.seeds)
-            total = np.zeros(len(seeds), np.int64)
-            for batch in batches:
-                for text in batch["text"]:
-                    _, first = sent.value.found(ngrams(hasher.hashes(text.as_py() or ""), SEED_WORDS))
-                    total[np.searchsorted(seeds, sent.value.seeds[np.unique(first)])] += 1
-            held = total > 0
-            yield pa.RecordBatch.from_arrays([pa.array(seeds[held].view(np.int64)), pa.array(total[held])], ["seed", "n"])
-
-        frequency = texts.select("text").mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n")).toPandas()
-        items.keep_rarest(dict(zip(frequency["seed"].tolist(), frequency["n"].tolist())))
-        chosen = spark.sparkContext.broadcast(items)
-
-        def search(batches: Iterator[pa.RecordBatch], chosen=chosen) -> Iterator[pa.RecordBatch]:
-            hasher, block = WordHasher(), chosen.value
+        def search(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
+            hasher, block = WordHasher(), sent.value
             for batch in batches:
                 rows = [
                     (doc_id, block.item_ids[item], share, begin, end)
                     for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"])
-                    for item, share, begin, end in block.matches(hasher.hashes(text.as_py() or ""))
-                    if share >= min_share
+                    for item, share, begin, end in block.matches(hasher.hashes(text.as_py() or ""), min_share)
                 ]
                 yield pa.RecordBatch.from_pandas(
                     pd.DataFrame(rows, columns=["doc_id", "item_id", "score", "first_word", "end_word"]).astype({"score": float}),

@@ -5,6 +5,7 @@ import random
 import numpy as np
 
 from headway.llm.decontamination import align, find_contamination
+from headway.llm.words import WordHasher
 
 
 def _plain_alignment(item, passage):
@@ -45,3 +46,19 @@ def test_finds_copies_and_edited_copies(spark, documents, prose):
     assert all(r.score == 1 and r.end_word - r.first_word == len(dict(items)[r.item_id].split()) for r in found if r.doc_id and 200 <= r.doc_id < 300)
     assert find_contamination(documents([]), benchmark).count() == 0
     assert find_contamination(documents(rows), benchmark.limit(0)).count() == 0
+
+
+def test_heavily_edited_copies_are_found(spark, documents, prose):
+    rng = random.Random(8)
+    items = [(i, prose(rng.randint(15, 60))) for i in range(150)]
+    hasher, rows, expected = WordHasher(), [], set()
+    for i, text in items:
+        edited = " ".join(prose(1) if rng.random() < 0.25 else word for word in text.split())
+        rows += [(1000 + i, f"{prose(40)} {edited} {prose(40)}"), (2000 + i, text)]
+        expected.add((2000 + i, i))
+        item = hasher.hashes(text)
+        if align(item, hasher.hashes(rows[-2][1]))[0] >= 0.5 * len(item):
+            expected.add((1000 + i, i))
+    found = find_contamination(documents(rows), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert len(expected) > 200
+    assert {(r.doc_id, r.item_id) for r in found} == expected
