@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.llm.decontamination import find_contamination
@@ -22,6 +22,11 @@ from headway.operators.copies import drop_copies
 from headway.sources.tables import read_table
 
 
+def row_key() -> Column:
+    """Tells documents apart by id and text: ids may be missing, and different texts may share one."""
+    return F.xxhash64("doc_id", "text")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the toxicity classifier does not reject."""
     model = train_on(docs, read_table(spark, tables_dir, "labels"), ~held_out(F.col("doc_id")))
@@ -35,18 +40,24 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest doc_id."""
-    others = Staging(spark, "near-duplicates").write(
-        near_duplicates(docs).where("doc_id <> class_id").select("doc_id").distinct()
-    )
-    return drop_copies(docs.join(others, "doc_id", "left_anti").select(*docs.columns), ["doc_id"])
+    staging = Staging(spark, "near-duplicates")
+    alike = near_duplicates(docs.withColumn("doc_id", row_key())).where("n_links > 0")
+    alike = staging.write(alike.select(F.col("doc_id").alias("_row_key"), "class_id").distinct())
+    members = staging.write(docs.select(row_key().alias("_row_key"), "doc_id").join(alike, "_row_key"))
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "_row_key"))
+    kept = members.groupBy("class_id").agg(first.alias("first")).select("first._row_key")
+    others = staging.write(members.join(kept, "_row_key", "left_anti").select("_row_key").distinct())
+    keyed = docs.withColumn("_row_key", row_key())
+    return drop_copies(keyed.join(others, "_row_key", "left_anti"), ["_row_key"]).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     leaked = Staging(spark, "contaminated").write(
-        find_contamination(docs, read_table(spark, tables_dir, "benchmark")).select("doc_id").distinct()
+        find_contamination(docs.withColumn("doc_id", row_key()), read_table(spark, tables_dir, "benchmark"))
+        .select(F.col("doc_id").alias("_row_key")).distinct()
     )
-    return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)
+    return docs.withColumn("_row_key", row_key()).join(leaked, "_row_key", "left_anti").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
