@@ -29,7 +29,10 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_MENTION = re.compile(r"[^\s,;]*[0-9@][^\s,;]*")
+#: Digit groups joined as in phone numbers, up to the end of a word, or else one word.
+_MENTION = re.compile(
+    r"(?<![^\s,;])(?:\(?[0-9]+(?:(?:\) ?| \(|[ .-])[0-9]+)+(?=[.!?:)\"']*(?:[\s,;]|$))|[^\s,;]*[0-9@][^\s,;]*)"
+)
 _LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
 
 
@@ -82,13 +85,17 @@ def mentions_of(text: str, spans: list[tuple[int, int, int]]) -> list[Mention]:
             out.append(Mention(a, b, text[a:b], kind))
             free = b
     fixed, at = sorted(out, key=lambda m: m.start), 0
-    for m in _MENTION.finditer(text):
+    m = _MENTION.search(text)
+    while m:
         a, b = m.span()
         while at < len(fixed) and fixed[at].end <= a:
             at += 1
-        if at == len(fixed) or fixed[at].start >= b:
-            word = m[0].rstrip(".!?:)\"'")
+        if at < len(fixed) and fixed[at].start < b:  # only digit groups before the match are a mention of their own
+            b = text.rfind(" ", a, fixed[at].start)
+        if b > a:
+            word = text[a:b].rstrip(".!?:)\"'")
             out.append(Mention(a, a + len(word), word, NONE))
+        m = _MENTION.search(text, b if b > a else fixed[at].end)
     return sorted(out, key=lambda m: m.start)
 
 
@@ -97,7 +104,7 @@ def shape(mention: str) -> np.ndarray:
     digits = sum(map(str.isdigit, mention))
     letters = sum(map(str.isalpha, mention))
     return np.array(
-        [1, "@" in mention, mention.count(".") == 3, "+" in mention, "-" in mention, "(" in mention, digits > 12, 7 <= digits <= 12,
+        [1, "@" in mention, mention.count(".") == 3, "+" in mention, "-" in mention or " " in mention, "(" in mention, digits > 12, 7 <= digits <= 12,
          digits < 7, letters > 0, letters > digits, len(mention) > 24],
         float,
     )

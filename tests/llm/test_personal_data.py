@@ -3,7 +3,7 @@
 import random
 import re
 
-from headway.llm.personal_data import KINDS, find_personal_data, luhn, pattern_spans, train
+from headway.llm.personal_data import KINDS, find_personal_data, luhn, mentions_of, pattern_spans, train
 
 PLAIN = [
     r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -49,8 +49,18 @@ def test_repeated_number_without_its_code_is_added(documents, prose):
     assert len(out) == len(rows)
     spans = {r.doc_id: [(s.kind, s.text, s.by_pattern) for s in r.spans] for r in out}
     assert spans[1] == [("phone", "+1 (403) 555-0188", True), ("phone", "403-555-0188", False)]
+    for repeated in ("403 555 0188", "(403) 555-0188"):
+        again = f"{prose(9)} call +1 (403) 555-0188 {prose(200)} or {repeated}, room 1200 {prose(3)}"
+        (row,) = find_personal_data(documents([(1, again)]), field).collect()
+        assert [s.text for s in row.spans] == ["+1 (403) 555-0188", repeated]
     assert spans[2] == spans[3] == spans[5] == spans[6] == []
     assert spans[None] == [("email", "x@y.example", True)]
     assert find_personal_data(documents([]), field).count() == 0
     added = [s for r in find_personal_data(documents(list(enumerate(texts))), field).collect() for s in r.spans if not s.by_pattern]
     assert len(added) < 3 and set(KINDS) == {"email", "ip", "card", "phone"}
+
+
+def test_mentions_take_in_digit_groups():
+    text = "12 apples, 403 555 0188 10.0.0.1 (403) 555-0188. 5 2nd <a@b.example> 1-2x"
+    found = [m.text for m in mentions_of(text, pattern_spans(text))]
+    assert found == ["12", "403 555 0188", "10.0.0.1", "(403) 555-0188", "5", "2nd", "a@b.example", "1-2x"]
