@@ -201,8 +201,9 @@ def find_personal_data(docs: DataFrame, field: SkipChainField) -> DataFrame:
 
     Positions count code points, the end is exclusive.  Spans come by kind
     (email, ip, card, phone) and start; ``by_pattern`` tells matches from what
-    the field added.  Null and empty texts have none; repeated rows are each
-    searched.
+    the field added.  It only looks at texts with a match, since elsewhere an
+    open mention repeats nothing and has but its shape.  Null and empty texts
+    have none; repeated rows are each searched.
     """
     span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("text", pa.string()), ("by_pattern", pa.bool_())])
 
