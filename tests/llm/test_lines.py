@@ -18,8 +18,9 @@ def test_equals_plain_counting(documents, prose):
         lines = (text or "").split("\n")
         kept = [x for x in lines if seen[_key(x)] < 10]
         expected.append((i, text if len(kept) == len(lines) else "\n".join(kept), len(lines), len(lines) - len(kept)))
-    out = drop_common_lines(documents(rows), 10)
-    got = [(r.doc_id, r.text, r.n_lines, r.n_dropped) for r in out.collect()]
-    assert sorted(got, key=repr) == sorted(expected, key=repr)
-    assert {c for c in documents(rows).columns} < set(out.columns)
+    for broadcast_lines in (100, 0):  # sent to every task, or only to the texts that hold them
+        out = drop_common_lines(documents(rows), 10, broadcast_lines)
+        got = [(r.doc_id, r.text, r.n_lines, r.n_dropped) for r in out.collect()]
+        assert sorted(got, key=repr) == sorted(expected, key=repr)
+        assert {c for c in documents(rows).columns} < set(out.columns)
     assert drop_common_lines(documents([]), 10).count() == 0
