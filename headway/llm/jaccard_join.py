@@ -308,6 +308,7 @@ def near_duplicates(
         .join(copies.select(F.col("set_id").alias("node"), F.col("first_doc").alias("doc_id"), "copies"), "node")
         .withColumnRenamed("node", "set_id")
     )
+    staging.drop_all_but(described, copies, members)
     compared = staging.write(_verify(members, docs, n, similarity))
     links = compared.groupBy("set_id").agg(F.sum("links").alias("links"), F.min("least").alias("least"))
     across = connected_components(compared.where("parts > 1").select(F.col("set_id").alias("a"), F.col("least").alias("b")), staging)
@@ -317,7 +318,7 @@ def near_duplicates(
         .withColumn("class", F.coalesce("root", "least", "set_id"))
     )
     named = classes.groupBy("class").agg(F.min("first_doc").alias("class_id"))
-    result = staging.write(
-        classes.join(named, "class").select("set_id", "class_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
-    )
-    return described.select("doc_id", "set_id").join(result, "set_id").select("doc_id", "class_id", "n_links")
+    linked = classes.join(named, "class").select("set_id", "class_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
+    result = staging.write(described.select("doc_id", "set_id").join(linked, "set_id").select("doc_id", "class_id", "n_links"))
+    staging.drop_all_but(result)
+    return result

@@ -22,13 +22,14 @@ class Staging:
         self.spark = spark
         self.job = job
         self._paths: dict[int, str] = {}
+        self._keep: list[DataFrame] = []
 
     def write(self, df: DataFrame) -> DataFrame:
         path = run_dir(self.spark, self.job)
         df.write.parquet(path)
         table = self.spark.read.schema(df.schema).parquet(path)
         self._paths[id(table)] = path
-        self._keep = [*getattr(self, "_keep", []), table]
+        self._keep.append(table)
         return table
 
     def drop(self, *tables: DataFrame) -> None:
@@ -39,6 +40,10 @@ class Staging:
             path = jvm.org.apache.hadoop.fs.Path(self._paths.pop(id(table)))
             path.getFileSystem(conf).delete(path, True)
 
+    def drop_all_but(self, *kept: DataFrame) -> None:
+        """Delete everything written so far except the folders behind ``kept``."""
+        self.drop(*[t for t in self._keep if id(t) in self._paths and all(t is not k for k in kept)])
+
     def free_shuffles(self) -> None:
         """Let Spark delete the shuffle files behind tables written so far, before the next large shuffle.
 
