@@ -47,6 +47,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "_row_key"))
     kept = members.groupBy("class_id").agg(first.alias("first")).select("first._row_key")
     others = staging.write(members.join(kept, "_row_key", "left_anti").select("_row_key").distinct())
+    staging.drop_all_but(others)
     keyed = docs.withColumn("_row_key", row_key())
     return drop_copies(keyed.join(others, "_row_key", "left_anti"), ["_row_key"]).select(*docs.columns)
 
