@@ -11,11 +11,14 @@ from headway.llm import sharding
 from headway.llm.decontamination import find_contamination
 from headway.llm.jaccard_join import near_duplicates
 from headway.llm.lines import drop_common_lines
+from headway.llm.manifest import build_manifest, folded, row_digest
 from headway.llm.neighbours import nearest_neighbours
 from headway.llm.packing import pack_documents
 from headway.llm.personal_data import find_personal_data
 from headway.llm.personal_data import train_on as train_personal_data
+from headway.llm.ranked_search import rank_documents
 from headway.llm.repeats import remove_repeats
+from headway.llm.swap_packing import pack_whole_documents
 from headway.llm.token_counts import count_tokens
 from headway.llm.toxicity import score_toxicity, train_on
 from headway.sources.tables import read_table
@@ -114,3 +117,32 @@ def common_lines_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark items found in documents, edited copies included."""
     return find_contamination(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def whole_documents_packed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in as few sequences of 2048 tokens as possible, cut only where they are longer."""
+    return pack_whole_documents(read_table(spark, tables_dir, "documents"), _tokenizer("word_bpe_49k.json"))
+
+
+def verified_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's leaf, roots and proof in a manifest by source, and whether a damaged copy passes it.
+
+    In the copy that is verified, half of the documents (by a checksum of
+    their id) have lost their line breaks; those that had any must fail.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    damaged = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    text = F.when(damaged, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    others = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    rows = docs.select("doc_id", "source", row_digest([*others, F.col("text")]).alias("leaf"), row_digest([*others, text]).alias("received"))
+    proven = build_manifest(rows, "source", ["doc_id"]).withColumn("folded_root", folded(F.col("received"), F.col("proof")))
+    proof = F.array_join(F.transform("proof", lambda run: F.concat(run["left"], run["right"])), "")
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(proof.cast("binary"), 256).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def documents_for_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifty documents that share most with each benchmark item."""
+    return rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
