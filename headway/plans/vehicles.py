@@ -13,11 +13,11 @@ from headway.operators import history as hist
 from headway.operators.flatten import FLAT_POSITION_COLUMNS, flatten_vehicle_positions as _flatten
 from headway.operators.flatten import vehicle_observations
 from headway.operators.ordered import next_in_order
+from headway.operators.places import great_circle_m
 from headway.operators.snapshots import DAY_SECONDS, valid_snapshots, version_table
 from headway.sources.tables import read_snapshots
 
 VEHICLE_KEYS = ["trip_id", "vehicle_id"]
-EARTH_RADIUS_M = 6_371_008.8
 STALE_AFTER_S = 120
 
 
@@ -147,13 +147,6 @@ def position_staleness(spark: SparkSession, tables_dir: str, zone: str = DEFAULT
     )
 
 
-def _great_circle_m(lat1, lon1, lat2, lon2):
-    p1, p2 = F.radians(lat1), F.radians(lat2)
-    dphi, dlmb = p2 - p1, F.radians(lon2) - F.radians(lon1)
-    a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
-    return F.lit(2 * EARTH_RADIUS_M) * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
-
-
 def _position_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One position per (feed, vehicle, position epoch); the greatest latitude, then longitude, wins."""
     rows = _distinct_vehicle_rows(spark, tables_dir).where(
@@ -178,7 +171,7 @@ def _consecutive_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vehicle_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distance (haversine) and speed of each vehicle between consecutive observed positions."""
     pairs = _consecutive_points(spark, tables_dir)
-    meters = _great_circle_m(
+    meters = great_circle_m(
         F.col("a.vehicle_latitude"), F.col("a.vehicle_longitude"),
         F.col("b.vehicle_latitude"), F.col("b.vehicle_longitude"))
     return pairs.select(
