@@ -18,7 +18,7 @@ from headway.operators.copies import drop_copies
 from headway.operators.flatten import vehicle_position_columns
 from headway.operators.ordered import previous_in_order
 from headway.schemas import snapshot_schema
-from headway.sources.ingest_table import append_ingest as _append, read_ingest, write_rejects
+from headway.sources.ingest_table import IngestTable, append_ingest as _append, read_ingest, write_rejects
 from headway.sources.tables import materialize, read_table, run_dir
 
 POLL_COLUMNS = [
@@ -167,6 +167,25 @@ def append_ingest(spark: SparkSession, tables_dir: str, target: str | None = Non
     return read_ingest(spark, table)
 
 
+def compact_ingest_table(
+    spark: SparkSession, tables_dir: str, target: str | None = None, target_bytes: int = 128 << 20
+) -> DataFrame:
+    """Ingest day by day, then merge the small files that this leaves; per feed what the table holds and in how many files."""
+    table = IngestTable(spark, os.path.join(target or run_dir(spark, "compact_ingest"), "ingest"))
+    records = materialize(ingest_records(_polls(spark, tables_dir, distinct=False))[0], "ingest_records")
+    day = F.floor(F.unix_seconds("update_ts") / 86_400)
+    for (number,) in records.select(day).distinct().collect():  # one value per calendar day
+        table.append(records.where(day.eqNullSafe(F.lit(number))), f"day-{number}")
+    before = materialize(table.files().groupBy("data_id").agg(F.count(F.lit(1)).alias("files_before")), "files_before")
+    table.compact(target_bytes)
+    after = table.files().groupBy("data_id").agg(F.count(F.lit(1)).alias("files_after"))
+    entities = F.coalesce(F.size(F.try_variant_get("payload", "$.entity", "array<variant>")), F.lit(0))
+    held = table.read().groupBy("data_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(F.greatest(entities, F.lit(0))).alias("entities"), F.max("update_ts").alias("last_update"))
+    return held.join(before, "data_id").join(after, "data_id").select(
+        "data_id", "rows", "entities", "last_update", "files_before", "files_after")
+
+
 def poll_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed and UTC day: polls by outcome (``ok`` or the failing stage)."""
     staged = outcomes(spark, tables_dir, distinct=False).select(
