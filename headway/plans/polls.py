@@ -12,13 +12,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headway.functions.paths import file_version
 from headway.functions.time import DEFAULT_ZONE
 from headway.operators import ingest as ing
 from headway.operators.copies import drop_copies
 from headway.operators.flatten import vehicle_position_columns
 from headway.operators.ordered import previous_in_order
 from headway.schemas import snapshot_schema
+from headway.sources.catalog import feed_locations
 from headway.sources.ingest_table import IngestTable, append_ingest as _append, read_ingest, write_rejects
+from headway.sources.snapshot_files import read_landing_files, write_landing_files
 from headway.sources.tables import materialize, read_table, run_dir
 
 POLL_COLUMNS = [
@@ -117,6 +120,14 @@ def ingest_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
         "blob_id", "payload")
 
 
+def _accepted(polls: DataFrame, bucket_width: int, descriptor_set: bytes | None) -> tuple[DataFrame, DataFrame]:
+    """Contents of the polls that brought a changed blob, and the outcome of all polls."""
+    outcome = materialize(ing.narrow_outcome(polls, descriptor_set), "poll_outcomes")
+    kept = materialize(ing.changed_blobs(
+        outcome.where("ok").select("poll_id", "data_id", "poll_seq", "blob_id"), bucket_width), "changed_blobs")
+    return drop_copies(polls.select("poll_id", "content").join(kept, "poll_id"), ["poll_id"]), outcome
+
+
 def ingest_records(polls: DataFrame, bucket_width: int = ing.SEQ_BUCKET_WIDTH, descriptor_set: bytes | None = None):
     """The whole live chain over landed polls: ``(records, rejects)``.
 
@@ -132,10 +143,7 @@ def ingest_records(polls: DataFrame, bucket_width: int = ing.SEQ_BUCKET_WIDTH, d
     bytes are decoded to JSON.  Copies of a landed poll are removed among the
     kept ones only.
     """
-    outcome = materialize(ing.narrow_outcome(polls, descriptor_set), "poll_outcomes")
-    kept = materialize(ing.changed_blobs(
-        outcome.where("ok").select("poll_id", "data_id", "poll_seq", "blob_id"), bucket_width), "changed_blobs")
-    contents = drop_copies(polls.select("poll_id", "content").join(kept, "poll_id"), ["poll_id"])
+    contents, outcome = _accepted(polls, bucket_width, descriptor_set)
     return ing.records_of(contents, descriptor_set), ing.rejects_of(outcome)
 
 
@@ -186,6 +194,28 @@ def compact_ingest_table(
         "data_id", "rows", "entities", "last_update", "files_before", "files_after")
 
 
+def export_snapshot_files(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
+    """Write each ingested message as ``<root_dir>/<header timestamp>.json`` below ``base``, and list the files there.
+
+    So the jobs over snapshot files also run on what the live ingest brings.
+    Of several messages of a feed with one header timestamp, the last polled
+    stands.  Running again leaves the files as they are.
+    """
+    base = base or os.path.join(run_dir(spark, "export_snapshots"), "storage")
+    contents, _ = _accepted(_polls(spark, tables_dir, distinct=False), ing.SEQ_BUCKET_WIDTH, None)
+    messages = materialize(ing.tag_provenance(ing.decode_feed(contents)).where("header_timestamp is not null").select(
+        "data_id", "header_timestamp", "poll_seq", F.col("tagged_json").alias("text")), "exported_messages")
+    key = ["data_id", "header_timestamp"]
+    last = messages.groupBy(*key).agg(F.max("poll_seq").alias("poll_seq"))
+    folders = feed_locations(read_table(spark, tables_dir, "feed_catalog")).select("data_id", "root_dir")
+    path = F.concat("root_dir", F.lit("/"), F.col("header_timestamp").cast("string"), F.lit(".json"))
+    write_landing_files(messages.join(last, [*key, "poll_seq"]).join(folders, "data_id").select(path.alias("path"), "text"), base)
+    entities = F.size(F.try_variant_get(F.try_parse_json("text"), "$.entity", "array<variant>"))
+    return read_landing_files(spark, base).select(
+        "path", F.col("directory").alias("data_id"), file_version("file_name").alias("version"),
+        F.get_json_object("text", "$.blob_id").alias("blob_id"), F.greatest(F.coalesce(entities, F.lit(0)), F.lit(0)).cast("long").alias("entities"))
+
+
 def poll_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed and UTC day: polls by outcome (``ok`` or the failing stage)."""
     staged = outcomes(spark, tables_dir, distinct=False).select(

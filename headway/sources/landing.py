@@ -17,6 +17,12 @@ it.  Restarts on the same checkpoint re-read nothing.  Write files elsewhere
 and move them into place, and leave them alone there: changing a landed file
 or its permissions lands it anew.
 
+As a sink (append mode, columns ``path`` and ``text``) it writes one file per
+row at ``path`` below the root.  A file is written beside the landing area and
+moved into place once it is complete, so readers never see half a file.  A file
+that already holds the same text is left alone, so writing rows again lands
+nothing anew.  A failed job leaves whole files only, and its rerun the rest.
+
 Options: ``path`` (the root), ``depth`` (directory levels below the root that
 hold files, default 2, as in ``landing/<feed>/<file>``), ``directories``
 (comma-separated names of the directories to read, default all) and ``text``
@@ -27,9 +33,13 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
+import shutil
 import time
+import uuid
+from dataclasses import dataclass
 
-from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
+from pyspark.sql.datasource import (
+    DataSource, DataSourceReader, DataSourceStreamReader, DataSourceWriter, InputPartition, WriterCommitMessage)
 
 #: A landing time counts as passed this long after it; file systems note times a few milliseconds late.
 SETTLE_SECONDS = 0.1
@@ -128,6 +138,50 @@ class _StreamReader(DataSourceStreamReader):
         pass
 
 
+@dataclass
+class _Landed(WriterCommitMessage):
+    """What a task did: files it moved into place, and files that were there already."""
+
+    written: int
+    unchanged: int
+
+
+class _FileWriter(DataSourceWriter):
+    def __init__(self, root: str):
+        self.root = root
+        self.unfinished = f"{root}.unfinished-{uuid.uuid4().hex}"  # beside the root: moving must not copy
+
+    def write(self, rows):
+        os.makedirs(self.unfinished, exist_ok=True)
+        landed = _Landed(0, 0)
+        for row in rows:
+            target = os.path.normpath(f"{self.root}/{row['path']}")
+            if not target.startswith(self.root + os.sep):
+                raise ValueError(f"path {row['path']!r} leaves the landing area")
+            text = (row["text"] or "").encode("utf-8")
+            if os.path.exists(target):
+                with open(target, "rb") as fh:
+                    if fh.read() == text:
+                        landed.unchanged += 1
+                        continue
+            part = os.path.join(self.unfinished, uuid.uuid4().hex)
+            with open(part, "wb") as fh:
+                fh.write(text)
+                fh.flush()
+                os.fsync(fh.fileno())
+            os.makedirs(os.path.dirname(target), exist_ok=True)
+            os.replace(part, target)
+            landed.written += 1
+        return landed
+
+    def commit(self, messages) -> None:
+        shutil.rmtree(self.unfinished, ignore_errors=True)
+
+    def abort(self, messages) -> None:
+        """Files in place are whole and stay; what was being written goes."""
+        shutil.rmtree(self.unfinished, ignore_errors=True)
+
+
 class LandingFiles(DataSource):
     """Data source ``landing_files`` (register with ``spark.dataSource.register(LandingFiles)``)."""
 
@@ -151,6 +205,14 @@ class LandingFiles(DataSource):
     def streamReader(self, schema) -> DataSourceStreamReader:
         return _StreamReader(*self._settings())
 
+    def writer(self, schema, overwrite: bool) -> DataSourceWriter:
+        if overwrite:
+            raise ValueError("landing_files only adds files: use append mode")
+        missing = {"path", "text"} - set(schema.names)
+        if missing:
+            raise ValueError(f"landing_files needs the columns path and text; missing: {', '.join(sorted(missing))}")
+        return _FileWriter(self._settings()[0])
+
 
 def register(spark) -> None:
     """Make ``spark.read.format("landing_files")`` and ``readStream`` available in this session."""

@@ -35,6 +35,18 @@ def list_snapshots(spark: SparkSession, storage_root: str, catalog: DataFrame |
     return listed.join(feeds, "data_id", "left").select("path", "file_name", "data_id", "feed")
 
 
+def read_landing_files(spark: SparkSession, storage_root: str) -> DataFrame:
+    """Every landed file with its text (see :mod:`headway.sources.landing` for the columns)."""
+    register(spark)
+    return spark.read.format("landing_files").option("depth", "2").load(storage_root)
+
+
+def write_landing_files(files: DataFrame, storage_root: str) -> None:
+    """Write each row of ``files`` (path, text) as a file below the root; no reader sees half of one."""
+    register(files.sparkSession)
+    files.select("path", "text").write.format("landing_files").mode("append").save(storage_root)
+
+
 def parse_snapshot_files(files: DataFrame, kind: str = "vehicle") -> DataFrame:
     """Landed file rows to bronze rows: the whole file parsed with the fixed feed layout.
 
