@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 from headway.functions.gtfs_realtime import PACKAGE, file_descriptor_set
 from headway.functions.time import epoch_to_instant, epoch_to_micros
@@ -162,6 +162,41 @@ def decode_feed(
     return out.drop(flag) if flag else out
 
 
+def encode_feed(messages: DataFrame, json_col: str = "json", descriptor_set: bytes | None = None) -> DataFrame:
+    """Add ``content``: each message's JSON as the bytes of a GTFS-Realtime ``FeedMessage``, the reverse of :func:`decode_feed`.
+
+    The JSON is that of the protobuf mapping (camelCase names, 64-bit integers
+    as strings or numbers, enums by name).  Null JSON gives null bytes.  JSON
+    that is no such message gives null and the reason in ``encode_error``.
+    """
+    layout = descriptor_set or file_descriptor_set()
+
+    def encode(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+        from google.protobuf import json_format
+
+        from headway.functions.gtfs_realtime import feed_message_class
+
+        message_class = feed_message_class(layout)
+        for batch in batches:
+            contents, errors = [], []
+            for text in batch.column(json_col).to_pylist():
+                content = error = None
+                if text is not None:
+                    try:
+                        content = json_format.Parse(text, message_class()).SerializeToString()
+                    except json_format.ParseError as exc:
+                        error = str(exc)
+                contents.append(content)
+                errors.append(error)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(contents, pa.binary()), pa.array(errors, pa.string())],
+                names=[*batch.schema.names, "content", "encode_error"])
+
+    fields = [StructField("content", BinaryType()), StructField("encode_error", StringType())]
+    return messages.mapInArrow(encode, StructType([*messages.schema.fields, *fields]))
+
+
 def with_outcome(polls: DataFrame, descriptor_set: bytes | None = None, with_json: bool = True) -> DataFrame:
     """Resolve the blob id, decode where the earlier stages passed, and name the failing stage.
 

@@ -16,7 +16,7 @@ from headway.functions.paths import file_version
 from headway.functions.time import DEFAULT_ZONE
 from headway.operators import ingest as ing
 from headway.operators.copies import drop_copies
-from headway.operators.flatten import vehicle_position_columns
+from headway.operators.flatten import first_translation, vehicle_position_columns
 from headway.operators.ordered import previous_in_order
 from headway.schemas import snapshot_schema
 from headway.sources.catalog import feed_locations
@@ -273,6 +273,41 @@ def positions_from_payload(records: DataFrame, zone: str = DEFAULT_ZONE) -> Data
         "data_id", "blob_id", *vehicle_position_columns(F.col("__e"), F.col("__ts"), zone))
 
 
+_TEXTS = "struct<translation: array<struct<text: string, language: string>>>"
+
+# What :func:`entities_of` reads of an entity; a field's presence tells the entity's kind.
+_ENTITY = (
+    f"struct<id: string, alert: struct<causeDetail: {_TEXTS}, effectDetail: {_TEXTS}, "
+    "image: struct<localizedImage: array<struct<url: string>>>>, "
+    "shape: struct<shapeId: string>, stop: struct<stopId: string>, "
+    "tripModifications: struct<selectedTrips: array<struct<tripIds: array<string>>>>, "
+    "vehicle: struct<stopId: string>, tripUpdate: struct<timestamp: string>>"
+)
+
+
+def entities_of(records: DataFrame, language: str = "en") -> DataFrame:
+    """One row per entity of the ingested payloads: its kind, and what it tells or points to.
+
+    ``cause_<language>`` and ``effect_<language>`` are the first detail text of
+    an alert in that language.  ``ref`` is an alert's first image, the id of a
+    shape or stop, or the first trip that modifications select.
+    """
+    e = F.col("e")
+    kinds = ["alert", "shape", "stop", "tripModifications", "vehicle", "tripUpdate"]
+    first_trips = F.get(e["tripModifications"]["selectedTrips"], F.lit(0))["tripIds"]
+    exploded = records.select(
+        "data_id", F.try_variant_get("payload", "$.header.timestamp", "long").alias("version"),
+        F.explode(F.try_variant_get("payload", "$.entity", f"array<{_ENTITY}>")).alias("e"))
+    return exploded.select(
+        "data_id", "version", e["id"].alias("entity_id"),
+        F.coalesce(*[F.when(e[kind].isNotNull(), kind) for kind in kinds]).alias("kind"),
+        first_translation(e["alert"]["causeDetail"], language).alias(f"cause_{language}"),
+        first_translation(e["alert"]["effectDetail"], language).alias(f"effect_{language}"),
+        F.coalesce(
+            F.get(e["alert"]["image"]["localizedImage"], F.lit(0))["url"], e["shape"]["shapeId"], e["stop"]["stopId"],
+            F.get(first_trips, F.lit(0))).alias("ref"))
+
+
 def feed_ingest_lag(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
     """How old a feed's message is when it is polled: poll time minus header time, per feed and UTC day.
 
