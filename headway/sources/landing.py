@@ -48,7 +48,8 @@ SCHEMA = "path STRING, file_name STRING, directory STRING, modified_at TIMESTAMP
 
 
 def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+    """A path of the mounted file system, without the ``file:`` scheme and the slashes that may follow it."""
+    return "/" + path[len("file:"):].lstrip("/") if path.startswith("file:") else path
 
 
 def _directories(root: str, depth: int, names: frozenset[str] = frozenset()) -> list[str]:
@@ -148,8 +149,8 @@ class _Landed(WriterCommitMessage):
 
 class _FileWriter(DataSourceWriter):
     def __init__(self, root: str):
-        self.root = root
-        self.unfinished = f"{root}.unfinished-{uuid.uuid4().hex}"  # beside the root: moving must not copy
+        self.root = os.path.normpath(root)
+        self.unfinished = f"{self.root}.unfinished-{uuid.uuid4().hex}"  # beside the root: moving must not copy
 
     def write(self, rows):
         os.makedirs(self.unfinished, exist_ok=True)

@@ -51,7 +51,7 @@ def test_a_failed_write_leaves_whole_files_only(spark, tmp_path):
     with pytest.raises(Exception, match="leaves the landing area"):
         write_landing_files(rows.union(spark.createDataFrame([("/../out.json", "y")], rows.schema)).coalesce(1), base)
     assert all(r.text == dict(files)[r.path] for r in read_landing_files(spark, base).collect())
-    write_landing_files(rows, base)
+    write_landing_files(rows, f"file://{base}/")
     assert {r.path: r.text for r in read_landing_files(spark, base).collect()} == dict(files)
     assert os.listdir(tmp_path) == ["storage"]
     write_landing_files(spark.createDataFrame([("/landing/f/3.json", "é")], rows.schema), base)
