@@ -47,7 +47,7 @@ SETTLE_SECONDS = 0.1
 SCHEMA = "path STRING, file_name STRING, directory STRING, modified_at TIMESTAMP, size BIGINT, text STRING"
 
 
-def _local(path: str) -> str:
+def local_path(path: str) -> str:
     """A path of the mounted file system, without the ``file:`` scheme and the slashes that may follow it."""
     return "/" + path[len("file:"):].lstrip("/") if path.startswith("file:") else path
 
@@ -194,7 +194,7 @@ class LandingFiles(DataSource):
         return SCHEMA
 
     def _settings(self):
-        root = _local(self.options["path"]).rstrip("/")
+        root = local_path(self.options["path"]).rstrip("/")
         depth = int(self.options.get("depth", "2"))
         with_text = self.options.get("text", "true").lower() == "true"
         names = frozenset(n for n in self.options.get("directories", "").split(",") if n)
