@@ -16,6 +16,7 @@ merge or nothing of it.  One process at a time may compact a table.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -26,6 +27,7 @@ from headway.schemas import INGEST_DDL
 INGEST_COLUMNS = ["update_ts", "data_id", "blob_id", "payload"]
 BATCH_COLUMN = "ingest_batch"
 MERGES = "_merges"
+REJECT_DAY = "polled_day"
 
 
 @contextmanager
@@ -185,6 +187,21 @@ class IngestTable:
             fs.delete(folder, True)
 
 
+def reject_day(polled_at: str = "polled_at") -> Column:
+    """The UTC day of a poll as a number, by which rejects are filed; -1 if the poll has no time."""
+    return F.coalesce(F.floor(F.unix_seconds(polled_at) / 86_400), F.lit(-1)).alias(REJECT_DAY)
+
+
 def write_rejects(rejects: DataFrame, path: str, batch_id: str) -> None:
-    """Rejected polls with the failing stage, kept as a table rather than log lines."""
-    write_batch(rejects, path, batch_id)
+    """Rejected polls with the failing stage, kept as a table by day and feed rather than log lines."""
+    write_batch(rejects.select("*", reject_day()), path, batch_id, (REJECT_DAY, "data_id"))
+
+
+def rejected_on(spark: SparkSession, path: str, days: Iterable[int]) -> DataFrame:
+    """Ids and batches of the polls rejected on some days; files of other days are not even listed."""
+    schema = f"poll_id BIGINT, {BATCH_COLUMN} STRING"
+    folders = [_hadoop_path(spark, path, f"{REJECT_DAY}={day}") for day in days]
+    stored = [str(folder) for folder, fs in folders if fs.exists(folder)]
+    if not stored:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*stored).select("poll_id", BATCH_COLUMN)

@@ -19,13 +19,12 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from headway.operators import ingest as ing
-from headway.sources.ingest_table import BATCH_COLUMN, append_ingest, write_batch, write_rejects
+from headway.sources.ingest_table import BATCH_COLUMN, append_ingest, reject_day, rejected_on, write_batch, write_rejects
 
 STATE_SCHEMA = "last_blob_id STRING, last_poll_seq BIGINT"
 
 LAST_POLL_SCHEMA = "data_id STRING, poll_seq BIGINT, blob_id STRING"
 
-REJECTED_SCHEMA = f"poll_id BIGINT, data_id STRING, {BATCH_COLUMN} STRING"
 
 POLL_SCHEMA = (
     "poll_id BIGINT, data_id STRING, poll_seq BIGINT, polled_at TIMESTAMP, meta_status INT, "
@@ -140,7 +139,9 @@ def start_ingest(
         append_ingest(ing.records_of(contents, descriptor_set), ingest_path, str(batch_id))
         rejects = ing.rejects_of(outcome)
         if batch_id:
-            earlier = spark.read.schema(REJECTED_SCHEMA).parquet(rejects_path).where(F.col(BATCH_COLUMN) != str(batch_id))
+            # A poll that lands again carries its old time, so only rejects of these days can be the same.
+            days = [row[0] for row in rejects.select(reject_day()).distinct().collect()]
+            earlier = rejected_on(spark, rejects_path, days).where(F.col(BATCH_COLUMN) != str(batch_id))
             rejects = rejects.join(earlier.select("poll_id"), "poll_id", "left_anti")
         write_rejects(rejects, rejects_path, str(batch_id))
         seen = ok.drop("poll_id") if last is None else ok.drop("poll_id").unionByName(last)
