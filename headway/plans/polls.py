@@ -12,14 +12,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.functions.paths import file_version
+from headway.functions import paths
 from headway.functions.time import DEFAULT_ZONE
 from headway.operators import ingest as ing
 from headway.operators.copies import drop_copies
 from headway.operators.flatten import first_translation, vehicle_position_columns
 from headway.operators.ordered import previous_in_order
 from headway.schemas import snapshot_schema
-from headway.sources.catalog import feed_locations
+from headway.sources import catalog
 from headway.sources.ingest_table import IngestTable, append_ingest as _append, read_ingest, write_rejects
 from headway.sources.snapshot_files import read_landing_files, write_landing_files
 from headway.sources.tables import materialize, read_table, run_dir
@@ -207,12 +207,12 @@ def export_snapshot_files(spark: SparkSession, tables_dir: str, base: str | None
         "data_id", "header_timestamp", "poll_seq", F.col("tagged_json").alias("text")), "exported_messages")
     key = ["data_id", "header_timestamp"]
     last = messages.groupBy(*key).agg(F.max("poll_seq").alias("poll_seq"))
-    folders = feed_locations(read_table(spark, tables_dir, "feed_catalog")).select("data_id", "root_dir")
+    folders = catalog.feed_locations(read_table(spark, tables_dir, "feed_catalog")).select("data_id", "root_dir")
     path = F.concat("root_dir", F.lit("/"), F.col("header_timestamp").cast("string"), F.lit(".json"))
     write_landing_files(messages.join(last, [*key, "poll_seq"]).join(folders, "data_id").select(path.alias("path"), "text"), base)
     entities = F.size(F.try_variant_get(F.try_parse_json("text"), "$.entity", "array<variant>"))
     return read_landing_files(spark, base).select(
-        "path", F.col("directory").alias("data_id"), file_version("file_name").alias("version"),
+        "path", F.col("directory").alias("data_id"), paths.file_version("file_name").alias("version"),
         F.get_json_object("text", "$.blob_id").alias("blob_id"), F.greatest(F.coalesce(entities, F.lit(0)), F.lit(0)).cast("long").alias("entities"))
 
 
