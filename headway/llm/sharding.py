@@ -1,11 +1,14 @@
 """Placing documents into shards by a hierarchical weighted hash tree.
 
-A shard is found by descending region, rack and shard levels.  At each level
-every child draws ``-ln(u) / weight`` with ``u`` hashed from the document key
-and the child's name, and the smallest draw wins.  A child wins in proportion
-to its weight, and a draw depends on nothing but its own child, so when
-weights change, rows move only into or out of the subtrees whose weights
-changed.  Everything is built-in column expressions.
+A shard is found by descending region, rack and shard levels; at each level the
+child with the smallest draw wins.  A shard draws ``-ln(u) / weight`` with ``u``
+hashed from the document key and the shard's name.  A rack or region draws the
+smallest of what its shards draw, which is distributed as one draw with their
+summed weight: each child wins in proportion to its weight.  When a subtree
+gains weight, the rows it wins thereby are those of the shards that gained, so
+rows move only into or out of shards whose weights changed, and a tree built
+for n shards places rows as one that grew to n.  Everything is built-in column
+expressions.
 """
 
 from __future__ import annotations
@@ -45,16 +48,17 @@ def balanced_tree(shards: int, per_rack: int = 2, racks_per_region: int = 2) ->
 
 
 def with_new_shard(tree: Node, shard: int, weight: float = 1.0) -> Node:
-    """``tree`` and one more shard in a region of its own.
-
-    No old subtree changes its weight, so rows move only into the new shard.
-    """
+    """``tree`` and one more shard in a region of its own; rows move only into the new shard."""
     leaf = Node(f"shard-{shard}", shard=shard, own_weight=weight)
     region = Node(f"region-of-shard-{shard}", (Node(f"rack-of-shard-{shard}", (leaf,)),))
     return Node(tree.name, (*tree.children, region))
 
 
 def _draw(key: Column, node: Node) -> Column:
+    """The smallest draw of the shards below ``node`` that have a weight."""
+    if node.children:
+        draws = [_draw(key, c) for c in node.children if c.weight > 0]
+        return F.least(*draws) if len(draws) > 1 else draws[0]
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(node.name), key), 11)  # 53 random bits
     return -F.log((bits + F.lit(0.5)) / F.lit(2.0**53)) / F.lit(float(node.weight))
 

@@ -25,15 +25,24 @@ def test_new_shard_only_receives(spark):
     assert set(counts) == set(range(8)) and max(counts.values()) < 1.15 * min(counts.values())
 
 
-def test_weight_change_moves_rows_only_into_heavier_subtree(spark):
+def test_trees_of_any_size_agree_as_if_grown(spark):
+    trees = [balanced_tree(n) for n in range(1, 13)]
+    grown = trees[0]
+    for n in range(1, 12):
+        grown = with_new_shard(grown, n)
+    for r in _places(spark, *trees, grown, n=5000):
+        for n in range(1, 12):
+            assert r[n] in (r[n - 1], n)
+        assert r[12] == r[11]
+
+
+def test_weight_change_moves_rows_only_into_heavier_shard(spark):
     def tree(weight):
         racks = [Node(f"rack-{r}", (Node(f"s{2 * r}", shard=2 * r, own_weight=weight if r == 0 else 1.0), Node(f"s{2 * r + 1}", shard=2 * r + 1))) for r in range(4)]
         return Node("root", (Node("west", tuple(racks[:2])), Node("east", tuple(racks[2:]))))
 
     for r in _places(spark, tree(1.0), tree(3.0)):
-        if r.t0 != r.t1:
-            # Rows enter the region, the rack or the shard that grew; never the other region or rack.
-            assert r.t1 in (0, 1) or (r.t0 in (4, 5, 6, 7) and r.t1 in (2, 3))
+        assert r.t1 in (r.t0, 0)
 
 
 def test_slots_are_gapless_with_odd_rows(documents):
