@@ -6,7 +6,8 @@ repeated without its country code.  The mentions of a document form a chain;
 mentions that repeat or end alike are linked however far apart they stand.
 Loopy message passing over chain and skip links then gives each open mention
 the label that fits its own shape, its neighbours and its repetitions, while
-pattern matches keep theirs.  All weights are learned from pattern matches.
+pattern matches keep theirs.  A mention is added only under the kind of a match
+that it is linked to.  All weights are learned from pattern matches.
 """
 
 from __future__ import annotations
@@ -100,12 +101,13 @@ def mentions_of(text: str, spans: list[tuple[int, int, int]]) -> list[Mention]:
 
 
 def shape(mention: str) -> np.ndarray:
-    """What a mention looks like: digits, separators, letters."""
-    digits = sum(map(str.isdigit, mention))
+    """What a mention looks like: digits, separators, letters, and a card number's check digit."""
+    number = "".join(filter(str.isdecimal, mention))
+    digits = len(number)
     letters = sum(map(str.isalpha, mention))
     return np.array(
         [1, "@" in mention, mention.count(".") == 3, "+" in mention, "-" in mention or " " in mention, "(" in mention, digits > 12, 7 <= digits <= 12,
-         digits < 7, letters > 0, letters > digits, len(mention) > 24],
+         digits < 7, letters > 0, letters > digits, len(mention) > 24, 13 <= digits <= 19 and luhn(number)],
         float,
     )
 
@@ -127,6 +129,16 @@ def links_of(mentions: list[Mention]) -> tuple[list[tuple[int, int]], list[tuple
     return [(i, i + 1) for i in range(len(mentions) - 1)], sorted(skip)
 
 
+def supported_kinds(mentions: list[Mention]) -> list[set[int]]:
+    """For each mention, the kinds of the pattern matches that share a link key with it."""
+    kinds: dict[str, set[int]] = {}
+    for m in mentions:
+        if m.label != NONE:
+            for key in _link_keys(m.text):
+                kinds.setdefault(key, set()).add(m.label)
+    return [set().union(*(kinds.get(key, ()) for key in _link_keys(m.text))) for m in mentions]
+
+
 @dataclass
 class SkipChainField:
     """Log potentials: label by shape, label by neighbouring label, label by linked label."""
@@ -162,7 +174,7 @@ class SkipChainField:
 
 def train(texts: list[str], steps: int = 200) -> SkipChainField:
     """Learn each kind of potential by itself from the labels that patterns give."""
-    features, labels = [np.zeros(12)], [NONE]
+    features, labels = [np.zeros(len(shape("")))], [NONE]
     counts = {"chain": np.ones((len(LABELS), len(LABELS))), "skip": np.ones((len(LABELS), len(LABELS))) * 0.1 + np.eye(len(LABELS))}
     for text in texts:
         mentions = mentions_of(text, pattern_spans(text))
@@ -191,9 +203,14 @@ def train(texts: list[str], steps: int = 200) -> SkipChainField:
 
 
 def train_on(docs: DataFrame, rows: int = 2000, max_chars: int = 20_000) -> SkipChainField:
-    """Train on at most ``rows`` documents that hold a digit or an at sign, drawn by a hash of the text."""
-    some = docs.select("text").where(F.col("text").rlike("[0-9@]") & (F.length("text") <= max_chars)).orderBy(F.xxhash64("text"), "text").limit(rows)
-    return train([r["text"] for r in some.toLocalIterator()])
+    """Train on at most ``rows`` different texts that hold a digit or an at sign, drawn by a hash of the text.
+
+    The draw is made on the hashes alone; only the chosen texts are moved.
+    """
+    able = docs.where((F.length("text") <= max_chars) & F.col("text").rlike("[0-9@]")).select(F.xxhash64("text").alias("drawn"), "text")
+    last = able.select("drawn").distinct().orderBy("drawn").limit(rows).agg(F.max("drawn")).first()[0]
+    chosen = able.where(F.col("drawn") <= F.lit(last)).groupBy("drawn").agg(F.min("text").alias("text"))
+    return train([r["text"] for r in chosen.orderBy("drawn").toLocalIterator()])
 
 
 def find_personal_data(docs: DataFrame, field: SkipChainField) -> DataFrame:
@@ -203,7 +220,7 @@ def find_personal_data(docs: DataFrame, field: SkipChainField) -> DataFrame:
     (email, ip, card, phone) and start; ``by_pattern`` tells matches from what
     the field added.  It only looks at texts with a match, since elsewhere an
     open mention repeats nothing and has but its shape.  Null and empty texts
-    have none; repeated rows are each searched.
+    have none; repeated rows are each searched; an empty table gives no rows.
     """
     span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("text", pa.string()), ("by_pattern", pa.bool_())])
 
@@ -214,8 +231,8 @@ def find_personal_data(docs: DataFrame, field: SkipChainField) -> DataFrame:
         if any(m.label == NONE for m in mentions):
             every += [
                 (label, m.start, m.end, False)
-                for m, label in zip(mentions, field.label(mentions))
-                if m.label == NONE and label != NONE and m.end > m.start
+                for m, label, kinds in zip(mentions, field.label(mentions), supported_kinds(mentions))
+                if m.label == NONE and label in kinds and m.end > m.start
             ]
         return [{"kind": KINDS[k], "start": a, "end": b, "text": text[a:b], "by_pattern": p} for k, a, b, p in sorted(every)]
 

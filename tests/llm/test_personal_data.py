@@ -3,7 +3,7 @@
 import random
 import re
 
-from headway.llm.personal_data import KINDS, find_personal_data, luhn, mentions_of, pattern_spans, train
+from headway.llm.personal_data import KINDS, find_personal_data, luhn, mentions_of, pattern_spans, train, train_on
 
 PLAIN = [
     r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -60,6 +60,23 @@ def test_repeated_number_without_its_code_is_added(documents, prose):
     assert len(added) < 3 and set(KINDS) == {"email", "ip", "card", "phone"}
 
 
+def test_failed_card_numbers_are_not_added(documents, prose):
+    rng = random.Random(11)
+
+    def card(valid):
+        while True:
+            number = str(rng.randint(4 * 10**15, 5 * 10**15 - 1))
+            if luhn(number) == valid:
+                return number
+
+    texts = [f"{prose(8)} {card(True)} {prose(8)} {card(False)} {prose(4)} a{i}@mail.example.com +1 (403) 555-{i:04}" for i in range(200)]
+    field = train_on(documents(list(enumerate(texts)) + [(None, texts[0])] * 50 + [(1, None)]), rows=150)
+    again = [f"{t} {prose(9)} 403-555-{i:04}" for i, t in enumerate(texts)]
+    out = find_personal_data(documents(list(enumerate(again))), field).collect()
+    assert [[s.text for s in r.spans if not s.by_pattern] for r in sorted(out)] == [[f"403-555-{i:04}"] for i in range(200)]
+    assert find_personal_data(documents([(1, "4111111111111112")]), train_on(documents([]))).first().spans == []
+
+
 def test_mentions_take_in_digit_groups():
     text = "12 apples, 403 555 0188 10.0.0.1 (403) 555-0188. 5 2nd <a@b.example> 1-2x"
     found = [m.text for m in mentions_of(text, pattern_spans(text))]
