@@ -20,6 +20,7 @@ from headway.operators.flatten import first_translation, vehicle_position_column
 from headway.operators.ordered import previous_in_order
 from headway.schemas import snapshot_schema
 from headway.sources import catalog
+from headway.sources.blob_archive import BLOB_KEY, BlobArchive
 from headway.sources.ingest_table import IngestTable, append_ingest as _append, read_ingest, write_rejects
 from headway.sources.snapshot_files import read_landing_files, write_landing_files
 from headway.sources.tables import materialize, read_table, run_dir
@@ -194,6 +195,25 @@ def compact_ingest_table(
         "data_id", "rows", "entities", "last_update", "files_before", "files_after")
 
 
+def blob_archive(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Archive every published message once; per blob, the polls that name it, the downloads it took and what is stored.
+
+    A blob is downloaded until a poll brings usable content, and never after
+    that.  ``bytes`` and ``sha256`` are read back from the archive, null if no
+    poll brought any.  Archiving the same polls again changes nothing.
+    """
+    archive = BlobArchive(spark, target or os.path.join(run_dir(spark, "blob_archive"), "blobs"))
+    archive.store(_polls(spark, tables_dir, distinct=False))
+    naming = resolve_blob(spark, tables_dir).where("blob_id is not null")
+    stored = archive.read().select(
+        *BLOB_KEY, F.struct("poll_seq", "poll_id").alias("brought_by"),
+        F.octet_length("content").cast("bigint").alias("bytes"), F.sha2("content", 256).alias("sha256"))
+    needed = F.col("brought_by").isNull() | (F.struct("poll_seq", "poll_id") <= F.col("brought_by"))
+    return naming.join(stored, BLOB_KEY, "left").groupBy(*BLOB_KEY).agg(
+        F.count(F.lit(1)).alias("polls"), F.count_if(needed).alias("downloads"),
+        F.max("bytes").alias("bytes"), F.max("sha256").alias("sha256"))
+
+
 def export_snapshot_files(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
     """Write each ingested message as ``<root_dir>/<header timestamp>.json`` below ``base``, and list the files there.
 

@@ -65,7 +65,7 @@ def append_ingest(records: DataFrame, path: str, batch_id: str) -> None:
     write_batch(records.select(*INGEST_COLUMNS), path, batch_id)
 
 
-def _hadoop_path(spark: SparkSession, *parts: str):
+def hadoop_path(spark: SparkSession, *parts: str):
     """A path and its file system, wherever the table is stored."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path("/".join(parts))
     return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -73,7 +73,7 @@ def _hadoop_path(spark: SparkSession, *parts: str):
 
 def _last_merge(spark: SparkSession, path: str) -> tuple[int, DataFrame | None]:
     """Number and record (``data_id, ingest_batch, counts``) of the last complete merge."""
-    pattern, fs = _hadoop_path(spark, path, MERGES, "*", "_SUCCESS")
+    pattern, fs = hadoop_path(spark, path, MERGES, "*", "_SUCCESS")
     numbers = [int(found.getPath().getParent().getName()) for found in fs.globStatus(pattern) or []]
     if not numbers:
         return 0, None
@@ -183,7 +183,7 @@ class IngestTable:
 
     def _delete_replaced(self) -> None:
         for data_id, batch in self.replaced().where(F.col(BATCH_COLUMN).isin(*self._own_batches)).toLocalIterator():
-            folder, fs = _hadoop_path(self.spark, self.path, f"data_id={data_id}", f"{BATCH_COLUMN}={batch}")
+            folder, fs = hadoop_path(self.spark, self.path, f"data_id={data_id}", f"{BATCH_COLUMN}={batch}")
             fs.delete(folder, True)
 
 
@@ -200,7 +200,7 @@ def write_rejects(rejects: DataFrame, path: str, batch_id: str) -> None:
 def rejected_on(spark: SparkSession, path: str, days: Iterable[int]) -> DataFrame:
     """Ids and batches of the polls rejected on some days; files of other days are not even listed."""
     schema = f"poll_id BIGINT, {BATCH_COLUMN} STRING"
-    folders = [_hadoop_path(spark, path, f"{REJECT_DAY}={day}") for day in days]
+    folders = [hadoop_path(spark, path, f"{REJECT_DAY}={day}") for day in days]
     stored = [str(folder) for folder, fs in folders if fs.exists(folder)]
     if not stored:
         return spark.createDataFrame([], schema)

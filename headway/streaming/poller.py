@@ -8,7 +8,8 @@ on executors (one failing feed never stops the others), and lands the raw
 responses in the ``feed_polls`` layout under ``<landing>/batch-<n>/``.  The
 ingest stream (:mod:`headway.streaming.ingest_stream`) reads them from there;
 landing first means nothing is lost when a later step fails, since blob ids
-rotate and cannot be fetched again.
+rotate and cannot be fetched again.  With ``pauses``, failing feeds are asked
+again after growing pauses (:mod:`headway.streaming.backoff`).
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from pyspark.sql.streaming import StreamingQuery
 from headway.operators.ingest import resolve_blob_id
 from headway.sources.catalog import blob_url_for
 from headway.sources.fetch import fetch_urls
+from headway.sources.ingest_table import hadoop_path
+from headway.streaming.backoff import DUE_SCHEMA, Pauses, next_due
 
 LANDED_COLUMNS = [
     "poll_id", "data_id", "poll_seq", "polled_at", "meta_status", "meta_body", "status", "content", "error",
@@ -84,6 +87,7 @@ def start_poller(
     transport: Callable | None = None,
     timeout_s: float = 10.0,
     tasks: int | None = None,
+    pauses: Pauses | None = None,
 ) -> StreamingQuery:
     """Poll every feed once per micro-batch and land the responses.
 
@@ -91,12 +95,30 @@ def start_poller(
     ``{"processingTime": "10 seconds"}`` polls continuously.  A replayed
     micro-batch rewrites its own landing folder.  Feeds are asked at the same
     time, spread over ``tasks`` tasks if given, which suits large catalogs.
+    With ``pauses``, a tick leaves out feeds that are not due yet; when each
+    is due lies beside the checkpoint.
     """
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
 
+    def due_times(batch_id: int) -> str:
+        # Two folders in turn: a replay of this micro-batch still finds what the one before it left.
+        return f"{checkpoint}/due_times/{batch_id % 2}"
+
+    def due_before(batch_id: int) -> DataFrame:
+        folder, fs = hadoop_path(spark, due_times(batch_id - 1))
+        if batch_id and fs.exists(folder):
+            return spark.read.schema(DUE_SCHEMA).parquet(str(folder))
+        return spark.createDataFrame([], DUE_SCHEMA)  # the first cycle, or the first with pauses
+
     def poll(_: DataFrame, batch_id: int) -> None:
-        landed = poll_feeds(catalog, batch_id, transport=transport, timeout_s=timeout_s, tasks=tasks)
-        landed.write.mode("overwrite").parquet(landed_batch_path(landing, batch_id))
+        feeds, landed_path = catalog, landed_batch_path(landing, batch_id)
+        if pauses:
+            due = due_before(batch_id)
+            feeds = catalog.join(due.where(F.col("due_at") > F.current_timestamp()), "data_id", "left_anti")
+        landed = poll_feeds(feeds, batch_id, transport=transport, timeout_s=timeout_s, tasks=tasks)
+        landed.write.mode("overwrite").parquet(landed_path)
+        if pauses:
+            next_due(spark.read.schema(landed.schema).parquet(landed_path), due, pauses).write.mode("overwrite").parquet(due_times(batch_id))
 
     return (ticks.writeStream.foreachBatch(poll).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())

@@ -5,6 +5,7 @@ Feed documents, blob ids and messages below are made up for the tests.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 import time
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 from headway.functions.gtfs_realtime import feed_message_class
 from headway.sources.fetch import fetch_urls
 from headway.sources.ingest_table import read_ingest
-from headway.streaming.ingest_stream import start_ingest
+from headway.streaming.backoff import DUE_SCHEMA, Pauses, next_due
+from headway.streaming.ingest_stream import POLL_SCHEMA, start_ingest
 from headway.streaming.poller import landed_glob, start_poller
 
 
@@ -65,6 +67,34 @@ def test_poll_cycles_land_and_ingest_changed_blobs(spark, tmp_path):
     assert spark.read.parquet(rejects).count() == len(cycles)
 
 
+def test_failing_feeds_wait_while_others_are_asked(spark, tmp_path):
+    server, landing, chk = (str(tmp_path / name) for name in ("server", "landing", "chk"))
+    catalog = spark.createDataFrame(
+        [(d, f"file://{server}/{d}/meta.json", f"file://{server}/{d}/files/{{blob_id}}") for d in ("good-0001", "gone-0002")],
+        "data_id STRING, metadata_url STRING, blob_url_template STRING")
+    publish(server, "good-0001", "b-1", 100)
+    asked = []
+    for number in range(3):
+        start_poller(spark, catalog, landing, chk, pauses=Pauses(3600, 3600)).awaitTermination()
+        asked.append(sorted(r.data_id for r in spark.read.parquet(f"{landing}/batch-{number:012d}").collect()))
+    assert asked == [["gone-0002", "good-0001"], ["good-0001"], ["good-0001"]]
+
+
+def test_pauses_double_and_end_with_an_answer(spark):
+    pauses, start = Pauses(20, 600), dt.datetime(2026, 3, 8, 9, tzinfo=dt.timezone.utc)
+    due = spark.createDataFrame([("calm-0003", 2, start)], DUE_SCHEMA)
+    found = []
+    for number in range(8):
+        ok = number == 6
+        poll = (1, "made-0001", number, start, 200, '{"blobId":"b"}', 200 if ok else 500, feed_bytes(1) if ok else None, None)
+        due = spark.createDataFrame(next_due(spark.createDataFrame([poll], POLL_SCHEMA), due, pauses).collect(), DUE_SCHEMA)
+        rows = {r.data_id: (r.failures, r.wait) for r in due.select("data_id", "failures", (F.unix_seconds("due_at") - int(start.timestamp())).alias("wait")).collect()}
+        assert rows["calm-0003"] == (2, 0)
+        found.append(rows["made-0001"])
+        assert rows["made-0001"][1] == pauses.after(rows["made-0001"][0])
+    assert found == [(1, 20), (2, 40), (3, 80), (4, 160), (5, 320), (6, 600), (0, 0), (1, 20)]
+
+
 def test_requests_of_one_task_overlap(spark):
     def slow(url: str, timeout: float):
         began = time.time()
