@@ -12,10 +12,12 @@ from headway.functions.time import DEFAULT_ZONE, epoch_to_instant
 from headway.operators import history as hist
 from headway.operators.flatten import FLAT_POSITION_COLUMNS, flatten_vehicle_positions as _flatten
 from headway.operators.flatten import vehicle_observations
+from headway.operators.intervals import FiledHistory
 from headway.operators.ordered import next_in_order
 from headway.operators.places import great_circle_m
 from headway.operators.snapshots import DAY_SECONDS, valid_snapshots, version_table
-from headway.sources.tables import read_snapshots
+from headway.plans.alerts_trips import alert_active_periods
+from headway.sources.tables import materialize, read_snapshots, read_table, run_dir
 
 VEHICLE_KEYS = ["trip_id", "vehicle_id"]
 STALE_AFTER_S = 120
@@ -80,7 +82,6 @@ def vehicle_position_history(
     if table is None:
         return history
     from headway.sources.history_table import create_history_table, write_history
-    from headway.sources.tables import run_dir
 
     create_history_table(spark, table, location or run_dir(spark, "vehicle_position_history"))
     write_history(history, table)
@@ -106,8 +107,43 @@ def scd2_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("data_id", "vehicle_id", *attrs, hist.START, hist.END)
 
 
-def history_as_of(spark: SparkSession, tables_dir: str, instant: str | None = None) -> DataFrame:
-    """State of every vehicle key at ``instant`` (default: the latest version of any feed)."""
+def file_history(spark: SparkSession, tables_dir: str, path: str | None = None) -> FiledHistory:
+    """Store the vehicle history by time below ``path`` (default: a fresh folder under the shared folder)."""
+    filed = FiledHistory(spark, path or run_dir(spark, "filed_history"))
+    filed.write(vehicle_history(spark, tables_dir, "all"))
+    return filed
+
+
+def fleet_at_alert_start(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each agency's vehicles were when each of its alerts took effect.
+
+    The history is filed by time once; each distinct start of an agency is
+    looked up in it once, however many alerts begin then.
+    """
+    catalog = read_table(spark, tables_dir, "feed_catalog").select("data_id", "agency_id", "feed_name")
+    fleets = catalog.where("feed_name = 'vehicle_positions'").select("agency_id", "data_id")
+    starts = materialize(
+        alert_active_periods(spark, tables_dir).where("start_at is not null")
+        .join(catalog.drop("feed_name"), "data_id")
+        .select(F.col("data_id").alias("alert_feed"), "alert_id", "start_at", "agency_id"), "alert_starts")
+    asked = starts.select("agency_id", "start_at").distinct().join(fleets, "agency_id")
+    fleet = file_history(spark, tables_dir).at_each(asked, "start_at", ["data_id"])
+    return starts.join(fleet, ["agency_id", "start_at"]).select(
+        "alert_feed", "alert_id", "start_at", "data_id", *VEHICLE_KEYS,
+        "vehicle_latitude", "vehicle_longitude", F.col(hist.START).alias("seen_at"))
+
+
+def history_as_of(
+    spark: SparkSession, tables_dir: str, instant: str | None = None, filed: FiledHistory | None = None
+) -> DataFrame:
+    """State of every vehicle key at ``instant`` (default: the latest version of any feed).
+
+    With a ``filed`` history (:func:`file_history`) and an instant, only the
+    part of it around that instant is read.
+    """
+    if filed and instant is not None:
+        return filed.as_of(instant).select(
+            "data_id", "trip_id", "vehicle_id", "vehicle_latitude", "vehicle_longitude", hist.START)
     history = vehicle_history(spark, tables_dir, "all")
     if instant is None:
         valid = valid_snapshots(read_snapshots(spark, tables_dir, "vehicle"), distinct=False)
