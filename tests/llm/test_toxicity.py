@@ -5,6 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from headway.llm import toxicity
 from headway.llm.toxicity import score_toxicity, train, train_on
 
 
@@ -34,3 +35,26 @@ def test_held_out_accuracy(spark, documents, prose):
 def test_without_both_labels_nothing_is_toxic(documents):
     model = train([], np.zeros(0, int))
     assert score_toxicity(documents([(1, "a b c")]), model).first().toxicity < 0.01
+
+
+def test_every_labelled_text_teaches(spark, documents, prose):
+    """Only long texts, which the first few thousand rows leave out, hold the second insult."""
+    rows = []
+    for i in range(1200):
+        toxic = i % 3 == 0
+        word = ("foulness" if i % 2 else "vileperson") if toxic else prose(1)  # made up for the test
+        rows.append((i, f"{prose(30)} {word} {prose(30 if i % 2 else 4200)}"))
+    assert all((len(text) > 20_000) == (i % 2 == 0) for i, text in rows)
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(1200)], "doc_id long, toxic int")
+    model = train_on(documents(rows), labels, F.lit(True))
+    fresh = documents([(i, f"{prose(40)} vileperson {prose(20)}" if i < 50 else prose(61)) for i in range(100)])
+    right = [(r.toxicity >= 0.5) == (r.doc_id < 50) for r in score_toxicity(fresh, model).collect()]
+    assert np.mean(right) > 0.95
+
+
+def test_a_long_text_is_scored_in_pieces_like_a_whole(monkeypatch, prose):
+    texts = [prose(n) for n in (1, 2, 50, 333)] + ["", " "]
+    model = toxicity.ToxicityModel.start(1)
+    whole, _ = model.logits(texts)
+    monkeypatch.setattr(toxicity, "_PIECE_WORDS", 7)
+    assert np.array_equal(model.logits(texts)[0], whole)
