@@ -252,3 +252,24 @@ def test_details_images_shapes_and_stops_stay_in_the_message(spark):
         "causeDetail": {"translation": [{"text": "why"}]}, "effectDetail": {"translation": [{"text": "what"}]}}
     assert b["shape"] == {"shapeId": "shape"} and c["stop"] == {"stopId": "stop"}
     assert d["tripModifications"] == {"selectedTrips": [{"tripIds": ["trip"]}]}
+
+
+def test_decoded_messages_leave_in_small_batches(monkeypatch):
+    """A task never holds the JSON of all messages that it reads at once."""
+    import pyarrow as pa
+
+    def message(i):
+        m = feed_message_class()()
+        m.header.timestamp = i
+        for k in range(20):
+            m.entity.add(id=f"{i}-{k}")
+        return m.SerializeToString()
+
+    contents = [message(i) if i % 7 else None for i in range(300)] + [b"no message, made up for the test"]
+    batch = pa.RecordBatch.from_pydict({"poll_id": list(range(301)), "content": contents})
+    whole = pa.Table.from_batches(ing._decode_batches(None, None, True)(iter([batch])))
+    monkeypatch.setattr(ing, "DECODE_BATCH_BYTES", 4000)
+    monkeypatch.setattr(ing, "DECODE_CACHE_BYTES", 2000)
+    small = list(ing._decode_batches(None, None, True)(iter([batch])))
+    assert pa.Table.from_batches(small).combine_chunks().equals(whole.combine_chunks())
+    assert max(sum(len(t or "") for t in b.column("json").to_pylist()) for b in small) < 5000
