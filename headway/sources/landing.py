@@ -44,6 +44,9 @@ from pyspark.sql.datasource import (
 #: A landing time counts as passed this long after it; file systems note times a few milliseconds late.
 SETTLE_SECONDS = 0.1
 
+#: Files are handed to Spark in batches of about this size, however many a directory holds.
+BATCH_BYTES = 8 << 20
+
 SCHEMA = "path STRING, file_name STRING, directory STRING, modified_at TIMESTAMP, size BIGINT, text STRING"
 
 
@@ -90,6 +93,28 @@ class _DirectoryPartition(InputPartition):
         self.upto_ns = upto_ns
 
 
+def _in_batches(rows):
+    """The rows as Arrow batches of about ``BATCH_BYTES``; Spark itself would count rows only, however long."""
+    import pyarrow as pa
+
+    schema = pa.schema([
+        ("path", pa.string()), ("file_name", pa.string()), ("directory", pa.string()),
+        ("modified_at", pa.timestamp("us", "UTC")), ("size", pa.int64()), ("text", pa.string())])
+
+    def batch(held):
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), schema)], schema=schema)
+
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += 256 + len(row[-1] or "")
+        if size >= BATCH_BYTES:
+            yield batch(held)
+            held, size = [], 0
+    if held:
+        yield batch(held)
+
+
 def _read_partition(root: str, partition: _DirectoryPartition, with_text: bool):
     for entry in _files(partition.directory):
         landed_ns = entry.stat().st_ctime_ns
@@ -108,7 +133,7 @@ class _BatchReader(DataSourceReader):
         return [_DirectoryPartition(d) for d in _directories(self.root, self.depth, self.names)]
 
     def read(self, partition):
-        yield from _read_partition(self.root, partition, self.with_text)
+        yield from _in_batches(_read_partition(self.root, partition, self.with_text))
 
 
 class _StreamReader(DataSourceStreamReader):
@@ -133,7 +158,7 @@ class _StreamReader(DataSourceStreamReader):
         return [_DirectoryPartition(d, after, upto) for d in _directories(self.root, self.depth, self.names)]
 
     def read(self, partition):
-        yield from _read_partition(self.root, partition, self.with_text)
+        yield from _in_batches(_read_partition(self.root, partition, self.with_text))
 
     def commit(self, end: dict) -> None:
         pass

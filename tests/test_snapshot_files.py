@@ -140,3 +140,17 @@ def test_streams_read_only_the_chosen_feeds(spark, tmp_path):
         spark, root, bronze + "-alerts", chk + "-alerts", kind="alert", feeds=["efgh-0002"]).awaitTermination()
     rows = snapshot_files.read_bronze(spark, bronze + "-alerts", "alert").collect()
     assert [(r.data_id, r.entity[0].id) for r in rows] == [("efgh-0002", "a1")]
+
+
+def test_a_large_directory_is_read_in_small_batches(tmp_path, monkeypatch):
+    from headway.sources import landing
+
+    folder = tmp_path / "landing" / "f"
+    folder.mkdir(parents=True)
+    for i in range(50):
+        (folder / f"{i}.json").write_text(str(i) * 500)
+    monkeypatch.setattr(landing, "BATCH_BYTES", 5000)
+    reader = landing.LandingFiles({"path": str(tmp_path)}).reader(None)
+    batches = [b for part in reader.partitions() for b in reader.read(part)]
+    assert max(b.num_rows for b in batches) <= 7
+    assert {r["file_name"]: r["text"] for b in batches for r in b.to_pylist()} == {f"{i}.json": str(i) * 500 for i in range(50)}
