@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
+from array import array
+from functools import lru_cache
 from itertools import groupby
 
 import numpy as np
@@ -25,16 +27,17 @@ class CachedTokenizer:
     """Token ids by a ``tokenizers`` file that lower-cases a text and then keeps what a word pattern matches.
 
     Such a tokenizer gives a text the ids of its words, one after another, so
-    each distinct word is tokenized once per task instead of once per
+    each distinct word is tokenized once instead of once per
     occurrence.  Latin-1 strings are lower-cased and split here, by the file's
     own pattern; the normal form of other strings depends on Unicode tables,
     so they go through all steps of the tokenizer.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer, normalizers, pre_tokenizers
+        from tokenizers import Tokenizer, pre_tokenizers
 
-        self._tokenizer, self._of_words = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        self._tokenizer = Tokenizer.from_file(path)
+        self._model = self._tokenizer.model
         with open(path, encoding="utf-8") as file:
             steps = json.load(file)
         if {"type": "Lowercase"} not in steps["normalizer"]["normalizers"]:
@@ -44,10 +47,8 @@ class CachedTokenizer:
         for name, characters in (r"\p{L}", _latin("L")), (r"\p{N}", _latin("N")), (r"\s", "\t-\r \x85\xa0"):
             pattern = pattern.replace(name, characters)
         self._split = re.compile(pattern).findall
-        self._of_words.normalizer = normalizers.Sequence([])
-        self._of_words.pre_tokenizer = pre_tokenizers.Sequence(
-            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
-        )
+        to_symbols = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self._symbols = {code: to_symbols(chr(code))[0][0] for code in range(256)}
         self._known: dict[str, bytes] = {}
 
     def _is_plain(self, text: str) -> bool:
@@ -55,14 +56,10 @@ class CachedTokenizer:
         return not _beyond_latin(text) and not any(token in lower for token in self._special)
 
     def _learn(self, words: list[str]) -> None:
-        """Tokenize lower-case Latin-1 words, all in one call."""
-        found = self._of_words.encode(" ".join(words), add_special_tokens=False)
-        ids = np.array(found.ids, np.uint32).tobytes()
-        ends = np.bincount(np.array(found.word_ids, np.int64), minlength=len(words)).cumsum() * 4
-        start = 0
-        for word, end in zip(words, ends.tolist()):
-            self._known[word] = ids[start:end]
-            start = end
+        """Tokenize lower-case Latin-1 words by the model alone, which needs no offsets or other marks."""
+        for word in words:
+            found = self._model.tokenize(word.translate(self._symbols))
+            self._known[word] = array("I", [token.id for token in found]).tobytes()
 
     def ids(self, text: str) -> np.ndarray:
         known = self._known
@@ -87,3 +84,9 @@ class CachedTokenizer:
             if len(word) > CACHE_CHARS:
                 del known[word]
         return ids
+
+
+@lru_cache(maxsize=1)
+def cached_tokenizer(path: str) -> CachedTokenizer:
+    """The process's own tokenizer: tasks that follow one another share the file once read and the words seen."""
+    return CachedTokenizer(path)

@@ -5,7 +5,7 @@ import random
 
 from tokenizers import Tokenizer
 
-from headway.llm.tokens import CachedTokenizer
+from headway.llm.tokens import CachedTokenizer, cached_tokenizer
 
 
 def test_ids_equal_those_of_the_whole_text():
@@ -16,3 +16,11 @@ def test_ids_equal_those_of_the_whole_text():
     mixed = ["".join(draw.choices("ab'sStT l.,-é中😀\n\t\x1c\x85\xa0²µß0İΣς́", k=draw.randint(0, 80))) for _ in range(2000)]
     for text in [*latin, *mixed, "x" * 100_000, "we'll " * 1000, "a<|endoftext|>b <|ENDOFTEXT|> c"]:
         assert cached.ids(text).tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
+def test_tasks_of_a_process_share_the_words_they_have_seen():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    first = cached_tokenizer(path)
+    first.ids("a word seen before")
+    assert cached_tokenizer(path) is first
+    assert "seen" in cached_tokenizer(path)._known
