@@ -7,7 +7,9 @@ All work on valid versions of distinct files (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from headway.functions.time import DEFAULT_ZONE, epoch_to_instant, epoch_to_local
@@ -211,7 +213,13 @@ def alert_lifetimes(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("last_version") == F.col("__latest")).alias("current"))
 
 
-def prediction_accuracy_by_horizon(spark: SparkSession, tables_dir: str, bucket_minutes: int = 5) -> DataFrame:
+# Predictions that one task compares with their final ones: it holds them all in memory to sort them.
+PREDICTIONS_PER_TASK = 500_000
+
+
+def prediction_accuracy_by_horizon(
+    spark: SparkSession, tables_dir: str, bucket_minutes: int = 5, per_task: int = PREDICTIONS_PER_TASK
+) -> DataFrame:
     """How far earlier arrival predictions were from the last one, by how long before arrival they were made.
 
     For each (trip, stop) the prediction of the highest version is taken as
@@ -222,14 +230,19 @@ def prediction_accuracy_by_horizon(spark: SparkSession, tables_dir: str, bucket_
     error, the 90th percentile of the absolute error (the smallest value whose
     cumulative share reaches 0.9; exact, with memory bounded by the distinct
     error values of a bucket), and the share predicted earlier than the final time.
+
+    Predictions are dealt by trip and stop to as many tasks as their number
+    asks for, about ``per_task`` each, so no task grows with the archive.
     """
-    rows = fl.flatten_trip_updates(_valid(spark, tables_dir, "trip"), with_positions=True).where(
-        F.col("arrival_time").isNotNull())
     key = ["data_id", "trip_id", "stop_sequence"]
+    rows = fl.flatten_trip_updates(_valid(spark, tables_dir, "trip"), with_positions=True).where(
+        "arrival_time is not null and trip_id is not null and stop_sequence is not null").select(
+        *key, "version", "entity_pos", "stop_pos", "arrival_time")
+    tasks = max(1, math.ceil(rows.count() / per_task))
     order = F.struct(F.col("version"), -F.col("entity_pos"), -F.col("stop_pos"))
-    final = rows.groupBy(*key).agg(
-        F.max_by(F.struct("version", "arrival_time"), order).alias("__final"))
-    joined = rows.join(final, key).where(F.col("version") < F.col("__final.version"))
+    final = F.max_by(F.struct("version", "arrival_time"), order).over(Window.partitionBy(*key))
+    joined = rows.repartition(tasks, *key).withColumn("__final", final).where(
+        F.col("version") < F.col("__final.version"))
     horizon = F.col("__final.arrival_time") - F.col("version")
     error = F.col("arrival_time") - F.col("__final.arrival_time")
     staged = joined.where(horizon >= 0).select(

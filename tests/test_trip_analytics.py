@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 from collections import defaultdict
 
 import pytest
@@ -85,3 +86,9 @@ def test_prediction_accuracy_on_built_snapshots(spark, tmp_path):
     # Final arrival 2200 (version 1800).  Version 1000: horizon 1200 s (20 min), error -200;
     # version 1400: horizon 800 s (bucket 10 min), error -100.
     assert got == {20: (1, 200.0, 200, 1.0), 10: (1, 100.0, 100, 1.0)}
+
+    # More predictions than one task should hold are dealt to more tasks, with the same result.
+    dealt = alerts_trips.prediction_accuracy_by_horizon(spark, str(tmp_path), per_task=1)
+    assert re.search(r"RepartitionByExpression \[.*\], 3\b", dealt._jdf.queryExecution().optimizedPlan().toString())
+    assert {r.horizon_min: (r.predictions, r.mean_abs_error_s, r.p90_abs_error_s, r.early_share)
+            for r in dealt.collect()} == got
